@@ -59,7 +59,7 @@ def conform(
     ``missing_text`` additionally turns that exact sentinel into NULL.
     """
     require_columns(df, schema, table)
-    cols = []
+    cols = {}
     for f in schema.fields:
         c = strict_cast(df, f.name, f.dataType, table)
         if isinstance(f.dataType, T.StringType):
@@ -68,11 +68,10 @@ def conform(
             if missing_text is not None:
                 c = sentinel_to_null(c, missing_text)
             c = c.alias(f.name)
-        cols.append(c)
+        cols[f.name] = c
     if keep_extra:
-        declared = set(schema.fieldNames())
-        cols += [F.col(f"`{c}`") for c in df.columns if c not in declared]
-    return df.select(*cols)
+        return df.select(*[cols.get(c, F.col(f"`{c}`")) for c in df.columns])
+    return df.select(*cols.values())
 
 
 def load_order_lines(raw: DataFrame) -> DataFrame:
@@ -96,7 +95,7 @@ def load_crosswalk(raw: DataFrame) -> DataFrame:
 
 
 def load_indicators(raw: DataFrame) -> DataFrame:
-    """Site results: declared columns checked and typed, values untouched, extra columns kept."""
+    """Site results: declared columns checked and typed, values untouched, other columns kept in place."""
     return conform(raw, schemas.INDICATORS, "indicators", keep_extra=True)
 
 
