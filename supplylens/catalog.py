@@ -232,6 +232,14 @@ def facility_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.facility_name_collisions(load_stock(spark, folder))
 
 
+def approx_facilities_reporting(spark: SparkSession, folder: str) -> DataFrame:
+    return reporting.approx_facilities_reporting(load_stock(spark, folder))
+
+
+def approx_sites_per_unit(spark: SparkSession, folder: str) -> DataFrame:
+    return reporting.approx_sites_per_unit(load_indicators(spark, folder))
+
+
 def stock_reporting_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.stock_reporting_audit_job(
         spark,

@@ -17,16 +17,22 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters stripped from both ends of text cells: space, tab, newline, carriage
+# return, form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def trim_blank(c: ColumnOrName) -> Column:
-    """Strip leading and trailing white space; text that is then empty becomes NULL."""
-    stripped = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    return F.when(stripped == "", F.lit(None).cast("string")).otherwise(stripped)
+    """Strip leading and trailing white space; text that is then empty becomes NULL.
+
+    A character-set trim, not a regular expression, so it stays cheap inside generated code.
+    """
+    return F.nullif(F.trim(_col(c), F.lit(WHITESPACE)), F.lit(""))
 
 
 def sentinel_to_null(c: ColumnOrName, sentinel: str = "NA") -> Column:
     """NULL where the text equals the sentinel exactly, else the value."""
-    col = _col(c)
-    return F.when(col == sentinel, F.lit(None).cast("string")).otherwise(col)
+    return F.nullif(_col(c), F.lit(sentinel))
 
 
 def extract_pattern(c: ColumnOrName, pattern: str) -> Column:

@@ -6,8 +6,10 @@ product vocabularies, converts both to months of treatment and reports the gap p
 year and country.
 
 Shuffles: the order and plan sides are each aggregated to (year, country, product) before
-they meet, so the only joins are between small aggregates and the fixed-size crosswalk,
-which is broadcast after a bounded size check.
+they meet, so the only joins are between small aggregates and the fixed-size crosswalk.
+Broadcasting is left to Spark's size check (file statistics at planning, actual sizes
+under adaptive execution), which broadcasts the crosswalk and the aggregates while they
+are below the threshold and falls back to a shuffle join beyond it.
 """
 
 from __future__ import annotations
@@ -28,7 +30,6 @@ from ..functions import (
 )
 from ..operators import (
     anti_join,
-    broadcast_if_small,
     clean_names,
     count_distinct_null_as_value,
     filter_not_in,
@@ -118,7 +119,7 @@ def append_kit_orders(orders: DataFrame, kit_orders: DataFrame | None = None) ->
 def order_arv_totals(orders: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Ordered ARV packs per (FY label, country, product) for products the crosswalk knows."""
     arv = orders.filter(F.col("item_tracer_category").contains(presets.ARV_MARKER))
-    known = semi_join(arv, broadcast_if_small(crosswalk), "product_name")
+    known = semi_join(arv, crosswalk, "product_name")
     return known.groupBy("fiscal_year_funding", "country", "product_name").agg(
         sum_or_zero("ordered_quantity").alias("ordered_quantity"),
         F.count(F.lit(1)).alias("lines"),
@@ -128,7 +129,7 @@ def order_arv_totals(orders: DataFrame, crosswalk: DataFrame) -> DataFrame:
 def unmatched_order_products(orders: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Scoped ARV order lines whose product the crosswalk lacks, per (FY label, country, product)."""
     arv = orders.filter(F.col("item_tracer_category").contains(presets.ARV_MARKER))
-    unknown = anti_join(arv, broadcast_if_small(crosswalk), "product_name")
+    unknown = anti_join(arv, crosswalk, "product_name")
     return unknown.groupBy("fiscal_year_funding", "country", "product_name").agg(
         F.count(F.lit(1)).alias("lines"),
         sum_or_zero("ordered_quantity").alias("ordered_quantity"),
@@ -155,7 +156,7 @@ def aliased_arv_plan(plan: DataFrame) -> DataFrame:
 
 def plan_arv_totals(plan: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Planned ARV packs per (cycle, country, item) for items the crosswalk knows, with the FY funded."""
-    known = semi_join(aliased_arv_plan(plan), broadcast_if_small(crosswalk), "commodity_item")
+    known = semi_join(aliased_arv_plan(plan), crosswalk, "commodity_item")
     totals = known.groupBy("planning_cycle", "country", "commodity_item").agg(
         sum_or_zero("item_quantity").alias("item_quantity")
     )
@@ -170,7 +171,7 @@ def plan_arv_totals(plan: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 def unmatched_plan_items(plan: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """ARV plan rows whose aliased item no crosswalk row maps to, per (cycle, country, item)."""
-    unknown = anti_join(aliased_arv_plan(plan), broadcast_if_small(crosswalk), "commodity_item")
+    unknown = anti_join(aliased_arv_plan(plan), crosswalk, "commodity_item")
     return unknown.groupBy("planning_cycle", "country", "commodity_item").agg(
         F.count(F.lit(1)).alias("lines"),
         sum_or_zero("item_quantity").alias("item_quantity"),
@@ -187,7 +188,7 @@ def plan_order_detail(orders: DataFrame, plan: DataFrame, crosswalk: DataFrame)
     left-match plan totals on FY label, country and planned item with NULL equal to NULL.
     Orders without a plan keep NULL planned columns; plans without orders do not appear.
     """
-    xw = broadcast_if_small(crosswalk.select("product_name", "commodity_item"))
+    xw = crosswalk.select("product_name", "commodity_item")
     ordered = order_arv_totals(orders, crosswalk).drop("lines")
     ordered = left_join_mapped(ordered, xw, "product_name", "left")
     planned = plan_arv_totals(plan, crosswalk).select(

@@ -13,7 +13,7 @@ from .. import schemas
 
 def trimmed(name: str, missing_text: bool = False) -> str:
     """SQL for a text column with surrounding white space removed and empty text as NULL."""
-    expr = f"nullif(regexp_replace({name}, '^\\s+|\\s+$', '', 'g'), '')"
+    expr = f"nullif(trim({name}, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '')"
     if missing_text:
         expr = f"nullif({expr}, 'NA')"
     return f"{expr} AS {name}"

@@ -302,3 +302,30 @@ def facility_name_collisions(stock: DataFrame) -> DataFrame:
 def window_presence_count(period_col: str, window: Sequence[str]):
     """Rows whose period is one of the window months (the trailing-period total)."""
     return count_in(period_col, window)
+
+
+# ---------------------------------------------------------------- approximate monitoring
+
+# HyperLogLog++ relative standard deviation: well inside a 5% error budget, and each
+# group's sketch stays a few kilobytes however many rows it summarises.
+APPROX_RSD = 0.01
+
+
+def approx_facilities_reporting(stock: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+    """Estimated distinct non-NULL facility names and exact row count per country and month.
+
+    Sketches merge across partitions, so no exact distinct (and no shuffle of facility
+    names) is needed; only one small sketch per group and partition moves.
+    """
+    return stock.groupBy("country", "period").agg(
+        F.approx_count_distinct("facility", rsd=rsd).alias("facilities_est"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
+def approx_sites_per_unit(indicators: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+    """Estimated distinct non-NULL site uids and exact row count per operating unit and quarter."""
+    return indicators.groupBy("operatingunit", "period").agg(
+        F.approx_count_distinct("orgunituid", rsd=rsd).alias("sites_est"),
+        F.count(F.lit(1)).alias("rows"),
+    )
