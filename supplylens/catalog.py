@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from .plans import demand, jobs, procurement, reporting
 from .sources import files, tables
 from .session import run_folder
+from .streaming import shipments_stream
+from .streaming import stock_streams as streams
 
 
 def _load(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -270,3 +272,33 @@ def demand_supply_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 def gap_series(spark: SparkSession, folder: str) -> DataFrame:
     return demand.gap_series(demand_supply_gap(spark, folder))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def stock_stream_distinct_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the stock table file of ``folder`` through the deduplicating stream; return its output."""
+    run = run_folder(spark, "stock_stream_distinct_records")
+    streams.stock_stream_distinct_records(
+        spark, folder, f"{run}/out", f"{run}/checkpoint", file_glob="stock.parquet"
+    )
+    return streams.read_distinct_records(spark, f"{run}/out")
+
+
+def stock_stream_reporting_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the stock table file of ``folder`` through the reporting-count stream; return its totals."""
+    run = run_folder(spark, "stock_stream_reporting_counts")
+    streams.stock_stream_reporting_counts(
+        spark, folder, f"{run}/out", f"{run}/checkpoint", file_glob="stock.parquet"
+    )
+    return streams.read_reporting_counts(spark, f"{run}/out")
+
+
+def shipments_stream_supply(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the shipments table file of ``folder`` through the supply stream; return its table."""
+    run = run_folder(spark, "shipments_stream_supply")
+    shipments_stream.shipments_stream_supply(
+        spark, folder, f"{run}/out", f"{run}/checkpoint", file_glob="shipments.parquet"
+    )
+    return shipments_stream.read_stream_supply(spark, f"{run}/out")

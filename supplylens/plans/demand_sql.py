@@ -48,6 +48,7 @@ SQL = {
     "shipment_fiscal_quarters": SHIPMENT_FISCAL_QUARTERS_SQL,
     "expected_demand": EXPECTED_DEMAND_SQL,
     "shipped_supply": SHIPPED_SUPPLY_SQL,
+    "shipments_stream_supply": SHIPPED_SUPPLY_SQL,
     "demand_supply_gap": DEMAND_SUPPLY_GAP_SQL,
     "gap_series": GAP_SERIES_SQL,
 }
