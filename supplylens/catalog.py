@@ -51,6 +51,11 @@ def load_shipments(spark: SparkSession, folder: str) -> DataFrame:
     return _load(spark, folder, "shipments")
 
 
+def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The Parquet table files present in ``folder``, from file metadata only."""
+    return files.discover_files(spark, folder, r"\.parquet$")
+
+
 # ---------------------------------------------------------------- procurement
 
 

@@ -45,3 +45,34 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared working folder."""
     return f"{shared_root(spark)}/supplylens/{job}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make an imported package importable on the executors' Python workers.
+
+    Zips the package folder once per session and adds it with ``addPyFile``, so code
+    shipped to workers (Arrow-batched decoders, for instance) can import it even where
+    the package is not installed on the cluster.
+    """
+    import importlib
+    import os
+    import zipfile
+
+    module = importlib.import_module(package) if isinstance(package, str) else package
+    name = module.__name__.split(".")[0]
+    sc = spark.sparkContext
+    shipped = getattr(sc, "_supplylens_shipped", set())
+    if name in shipped:
+        return
+    root = os.path.dirname(importlib.import_module(name).__file__)
+    archive = os.path.join(tempfile.mkdtemp(prefix="supplylens-ship-"), f"{name}.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, dirs, names in os.walk(root):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for fname in names:
+                if fname.endswith(".py"):
+                    full = os.path.join(base, fname)
+                    zf.write(full, os.path.join(name, os.path.relpath(full, root)))
+    sc.addPyFile(archive)
+    shipped.add(name)
+    sc._supplylens_shipped = shipped
