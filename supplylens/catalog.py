@@ -211,6 +211,18 @@ def facilities_reporting(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.facilities_reporting(load_stock(spark, folder))
 
 
+def facilities_reporting_by_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    return reporting.facilities_reporting_by_pivot(load_stock(spark, folder))
+
+
+def id_completeness_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The identifier completeness report written as headed CSV to this run's folder and read back."""
+    report = id_completeness(spark, folder)
+    path = f"{run_folder(spark, 'id_completeness_report')}/id_completeness"
+    files.write_report(report, path)
+    return files.read_report(spark, path, report.schema)
+
+
 def facilities_reporting_long(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.facilities_reporting_long(load_stock(spark, folder))
 

@@ -14,17 +14,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import presets
 from ..functions import month_labels, percent_label, trailing_months
 from ..operators import (
     anti_join,
+    bigger_than_zero,
     count_distinct_null_as_value,
     count_in,
     find_duplicates,
     flag,
     left_join_mapped,
+    pivot_presence,
     promote_hierarchy,
+    summarize_by_type,
+    transform_by_type,
 )
 
 RECORD = list(presets.STOCK_RECORD_COLUMNS)
@@ -329,3 +334,18 @@ def approx_sites_per_unit(indicators: DataFrame, rsd: float = APPROX_RSD) -> Dat
         F.approx_count_distinct("orgunituid", rsd=rsd).alias("sites_est"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def facilities_reporting_by_pivot(stock: DataFrame, periods: Sequence[str] | None = None) -> DataFrame:
+    """Monthly reporters computed the spreadsheet way: one presence column per month, then totals.
+
+    Each (country, facility) gets a 0/1 column per month, every month column is turned
+    into a reporting flag and the flags are summed per country. Gives the same table as
+    :func:`facilities_reporting`; useful when the wide presence table is wanted as well.
+    """
+    months = list(periods or month_labels(presets.REPORTING_FIRST_MONTH, presets.REPORTING_LAST_MONTH))
+    presence = pivot_presence(stock.select("country", "facility", "period"), ["country", "facility"], "period", months)
+    flags = transform_by_type(
+        presence, lambda t: isinstance(t, T.IntegerType), lambda c: bigger_than_zero(c).cast("long"), ["country", "facility"]
+    )
+    return summarize_by_type(flags.drop("facility"), ["country"])
