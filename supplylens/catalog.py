@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .plans import demand, jobs, procurement, reporting
 from .sources import files, tables
-from .session import run_folder
+from .session import output_folder, run_folder
 from .streaming import shipments_stream
 from .streaming import stock_streams as streams
 
@@ -64,8 +64,8 @@ def standardize_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_standardized_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Standardised orders written to a staging folder of this run and read back."""
-    path = f"{run_folder(spark, 'staged_orders')}/standardized_orders"
+    """Standardised orders written to their staging folder (replacing an earlier copy) and read back."""
+    path = f"{output_folder(spark, 'staged_orders', folder)}/standardized_orders"
     return files.stage_table(standardize_orders(spark, folder), path)
 
 
@@ -160,7 +160,7 @@ def procurement_reconciliation_job(spark: SparkSession, folder: str) -> DataFram
         tables.read_table(spark, folder, "order_lines"),
         tables.read_table(spark, folder, "supply_plan"),
         tables.read_table(spark, folder, "crosswalk"),
-        run_folder(spark, "procurement_reconciliation"),
+        output_folder(spark, "procurement_reconciliation", folder),
     )
 
 
@@ -216,9 +216,9 @@ def facilities_reporting_by_pivot(spark: SparkSession, folder: str) -> DataFrame
 
 
 def id_completeness_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The identifier completeness report written as headed CSV to this run's folder and read back."""
+    """The identifier completeness report written as headed CSV (replacing an earlier copy) and read back."""
     report = id_completeness(spark, folder)
-    path = f"{run_folder(spark, 'id_completeness_report')}/id_completeness"
+    path = f"{output_folder(spark, 'reports', folder)}/id_completeness"
     files.write_report(report, path)
     return files.read_report(spark, path, report.schema)
 
@@ -264,7 +264,7 @@ def stock_reporting_audit_job(spark: SparkSession, folder: str) -> DataFrame:
         spark,
         tables.read_table(spark, folder, "indicators"),
         tables.read_table(spark, folder, "stock"),
-        run_folder(spark, "stock_reporting_audit"),
+        output_folder(spark, "stock_reporting_audit", folder),
     )
 
 

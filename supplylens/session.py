@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -36,9 +37,13 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if master.startswith("local"):
-        return tempfile.mkdtemp(prefix="supplylens-")
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        local = getattr(sc, "_supplylens_local_root", None)
+        if local is None:
+            local = tempfile.mkdtemp(prefix="supplylens-")
+            sc._supplylens_local_root = local
+        return local
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
@@ -47,6 +52,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/supplylens/{job}/{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The fixed output folder of ``job`` for one input folder, reused (and replaced) by reruns."""
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/supplylens/{job}/{digest}"
+
+
 def ship_package(spark: SparkSession, package) -> None:
     """Make an imported package importable on the executors' Python workers.
 

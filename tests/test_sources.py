@@ -113,3 +113,12 @@ def test_jobs_write_and_replace(spark, scratch):
     for report in ("site_match_rate", "id_completeness", "facilities_reporting", "silent_facilities", "silent_facility_rate"):
         header = spark.read.text(f"{audit}/{report}").first()[0]
         assert header.split(",")[0] in ("operatingunit", "country")
+
+
+def test_staging_twice_keeps_one_copy(spark):
+    from supplylens import catalog
+
+    n = tables.load(spark, folder("sf0.001"), "order_lines").count()
+    catalog.stage_standardized_orders(spark, folder("sf0.001")).count()
+    again = catalog.stage_standardized_orders(spark, folder("sf0.001"))
+    assert again.count() == n
