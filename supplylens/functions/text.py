@@ -107,8 +107,8 @@ def percent_label(part: ColumnOrName, whole: ColumnOrName) -> Column:
     k = _col(part).cast("long")
     n = _col(whole).cast("long")
     scaled = k * F.lit(1000)
-    q = F.floor(scaled / n).cast("long")
-    r = scaled - q * n
+    r = F.pmod(scaled, n)
+    q = ((scaled - r) / n).cast("long")
     bump = (r * 2 > n) | ((r * 2 == n) & (F.pmod(q, F.lit(2)) == 1))
     tenths = q + F.when(bump, F.lit(1)).otherwise(F.lit(0))
     units = F.floor(tenths / 10).cast("long").cast("string")

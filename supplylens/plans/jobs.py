@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..operators import sort_rows
 from ..sources import files, tables
 from . import procurement, reporting
 
@@ -53,7 +54,7 @@ def procurement_reconciliation_job(
     out = f"{out_dir}/planned_vs_procured"
     gap.write.mode("overwrite").parquet(out)
     written = spark.read.schema(PLANNED_VS_PROCURED_SCHEMA).parquet(out)
-    return procurement.sort_rows(written, ["Country", "FiscalYear"])
+    return sort_rows(written, ["Country", "FiscalYear"])
 
 
 def stock_reporting_audit_job(
