@@ -36,19 +36,23 @@ def procurement_reconciliation_job(
     supply_plan: DataFrame,
     crosswalk: DataFrame,
     out_dir: str,
+    kit_orders: DataFrame | None = None,
 ) -> DataFrame:
     """Raw order, plan and crosswalk tables to the yearly planned-versus-procured gap.
 
-    Loads the three inputs with their declared schemas, stages the standardised order
-    table under ``out_dir/staged`` and writes the gap table to ``out_dir/planned_vs_procured``,
+    Loads the inputs with their declared schemas, stages the standardised order table
+    under ``out_dir/staged`` and writes the gap table to ``out_dir/planned_vs_procured``,
     each replacing an earlier copy. Returns the written gap table sorted by country and year.
-    Kit orders are left out.
+    Kit orders are left out unless ``kit_orders`` is given; they are appended to the scoped
+    orders, although kit lines never carry an ARV tracer category.
     """
     orders_raw = tables.load_order_lines(order_lines)
     plan = procurement.prepare_plan(tables.load_supply_plan(supply_plan))
     xw = tables.load_crosswalk(crosswalk)
     staged = files.stage_table(procurement.standardize_orders(orders_raw), f"{out_dir}/staged/standardized_orders")
     orders = procurement.prepare_orders(staged)
+    if kit_orders is not None:
+        orders = procurement.append_kit_orders(orders, tables.load_kit_orders(kit_orders))
     detail = procurement.plan_order_detail(orders, plan, xw)
     gap = procurement.planned_vs_procured(detail)
     out = f"{out_dir}/planned_vs_procured"
