@@ -22,7 +22,6 @@ from ..operators import (
     anti_join,
     bigger_than_zero,
     count_distinct_null_as_value,
-    count_in,
     find_duplicates,
     flag,
     left_join_mapped,
@@ -304,11 +303,6 @@ def facility_name_collisions(stock: DataFrame) -> DataFrame:
     return out.filter(F.col("codes") >= 2)
 
 
-def window_presence_count(period_col: str, window: Sequence[str]):
-    """Rows whose period is one of the window months (the trailing-period total)."""
-    return count_in(period_col, window)
-
-
 # ---------------------------------------------------------------- approximate monitoring
 
 # HyperLogLog++ relative standard deviation: well inside a 5% error budget, and each

@@ -123,3 +123,27 @@ def test_typed_transforms(spark):
     assert tuple(present.first()) == ("z", 0, 1, True)
     summed = summarize_by_type(present, ["c"])
     assert summed.columns == ["c", "m1", "m2"]
+
+
+def test_broadcast_if_small_checks_size(spark):
+    from supplylens.operators import broadcast_if_small
+
+    small = spark.range(10)
+    big = spark.range(1000)
+    def plan(df):
+        return spark.range(5).join(df, "id")._jdf.queryExecution().optimizedPlan().toString()
+
+    assert "broadcast" in plan(broadcast_if_small(small, max_rows=100)).lower()
+    assert "strategy=broadcast" not in plan(broadcast_if_small(big, max_rows=100)).lower()
+
+
+def test_left_join_aggregate(spark):
+    from supplylens.operators import left_join_aggregate
+
+    left = spark.createDataFrame([("a",), (None,), ("c",)], "k string")
+    right = spark.createDataFrame([("a", 1.0), ("a", 2.0), (None, 5.0)], "k string, q double")
+    got = sorted(
+        (tuple(r) for r in left_join_aggregate(left, right, "k", [sum_or_zero("q").alias("q")]).collect()),
+        key=str,
+    )
+    assert got == sorted([("a", 3.0), (None, 5.0), ("c", None)], key=str)
