@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from .. import presets, schemas
 from ..functions import fiscal_quarter, lookup_values, months_of_treatment, shipment_months
 from ..operators import sum_or_zero
+from .stock_streams import use_disk_backed_state
 
 SUPPLY_SCHEMA = T.StructType([
     T.StructField("country", T.StringType()),
@@ -37,6 +38,7 @@ def shipments_stream_supply(
     batch writes the same table again. A shipment received long ago adds to its own
     quarter whenever it arrives.
     """
+    use_disk_backed_state(spark)
     reader = spark.readStream.schema(schemas.SHIPMENTS).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
