@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import presets, schemas
-from ..functions.text import sentinel_to_null, trim_blank
 
 
 def table_path(folder: str, name: str) -> str:
@@ -44,6 +43,26 @@ def strict_cast(df: DataFrame, name: str, dtype: T.DataType, table: str) -> Colu
     return F.when(col.isNotNull() & converted.isNull(), F.raise_error(message)).otherwise(converted).alias(name)
 
 
+# The white space trimmed from text cells, as a Spark SQL string literal.
+_WHITESPACE_SQL = "'\\u0020\\u0009\\u000A\\u000D\\u000C\\u000B'"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _cast_sql(df: DataFrame, name: str, dtype: T.DataType, table: str) -> str:
+    col = _quoted(name)
+    if df.schema[name].dataType == dtype:
+        return col
+    target = dtype.simpleString()
+    message = f"{table}.{name}: value cannot be read as {target}".replace("'", "\\'")
+    return (
+        f"CASE WHEN {col} IS NOT NULL AND try_cast({col} AS {target}) IS NULL "
+        f"THEN raise_error('{message}') ELSE try_cast({col} AS {target}) END"
+    )
+
+
 def conform(
     df: DataFrame,
     schema: T.StructType,
@@ -56,22 +75,23 @@ def conform(
     """Check and cast ``df`` to ``schema``, optionally cleaning its text cells.
 
     ``trim_text`` strips surrounding white space and turns empty text into NULL;
-    ``missing_text`` additionally turns that exact sentinel into NULL.
+    ``missing_text`` additionally turns that exact sentinel into NULL. The projection is
+    sent to Spark as one list of SQL expressions.
     """
     require_columns(df, schema, table)
-    cols = {}
+    exprs = {}
     for f in schema.fields:
-        c = strict_cast(df, f.name, f.dataType, table)
+        sql = _cast_sql(df, f.name, f.dataType, table)
         if isinstance(f.dataType, T.StringType):
             if trim_text:
-                c = trim_blank(c)
+                sql = f"nullif(trim(BOTH {_WHITESPACE_SQL} FROM {sql}), '')"
             if missing_text is not None:
-                c = sentinel_to_null(c, missing_text)
-            c = c.alias(f.name)
-        cols[f.name] = c
+                sentinel = missing_text.replace("'", "\\'")
+                sql = f"nullif({sql}, '{sentinel}')"
+        exprs[f.name] = f"{sql} AS {_quoted(f.name)}"
     if keep_extra:
-        return df.select(*[cols.get(c, F.col(f"`{c}`")) for c in df.columns])
-    return df.select(*cols.values())
+        return df.selectExpr(*[exprs.get(c, _quoted(c)) for c in df.columns])
+    return df.selectExpr(*exprs.values())
 
 
 def load_order_lines(raw: DataFrame) -> DataFrame:
