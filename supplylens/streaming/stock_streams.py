@@ -92,12 +92,16 @@ DELTA_SCHEMA = T.StructType([
 ])
 
 
-def _earlier_batches(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+def _earlier_presence(spark: SparkSession, presence_dir: str, months: DataFrame, batch_id: int) -> DataFrame:
+    """Triples recorded by earlier batches, read only for the months this batch touches."""
     try:
-        df = spark.read.parquet(path)
+        stored = spark.read.parquet(presence_dir)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return df.filter(F.col("batch_id") < batch_id).select(*schema.fieldNames())
+        return spark.createDataFrame([], PRESENCE_SCHEMA)
+    stored = stored.filter(F.col("batch_id") < batch_id).select(
+        "country", F.col("period").cast("string").alias("period"), "facility"
+    )
+    return stored.join(F.broadcast(months), stored["period"].eqNullSafe(months["month"]), "left_semi")
 
 
 def _update_reporting_counts(out_dir: str):
@@ -105,14 +109,25 @@ def _update_reporting_counts(out_dir: str):
         spark = batch.sparkSession
         presence_dir = f"{out_dir}/presence"
         delta_dir = f"{out_dir}/deltas"
-        seen = _earlier_batches(spark, presence_dir, PRESENCE_SCHEMA, batch_id)
         presence = batch.select("country", "period", "facility").distinct()
+        months = presence.select(F.col("period").alias("month")).distinct()
+        seen = _earlier_presence(spark, presence_dir, months, batch_id)
         new = anti_join(presence, seen, ["country", "period", "facility"])
-        new.write.mode("overwrite").parquet(f"{presence_dir}/batch_id={batch_id}")
+        (
+            new.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("period", "batch_id")
+            .parquet(presence_dir)
+        )
+        added = (
+            spark.read.parquet(presence_dir)
+            .filter(F.col("batch_id") == batch_id)
+            .select("country", F.col("period").cast("string").alias("period"), "facility")
+            .groupBy("country", "period")
+            .agg(F.count(F.lit(1)).alias("facilities"))
+        )
         rows = batch.groupBy("country", "period").agg(F.count(F.lit(1)).alias("rows"))
-        added = spark.read.schema(PRESENCE_SCHEMA).parquet(f"{presence_dir}/batch_id={batch_id}").groupBy(
-            "country", "period"
-        ).agg(F.count(F.lit(1)).alias("facilities"))
         delta = _combine_increments(rows, added)
         delta.write.mode("overwrite").parquet(f"{delta_dir}/batch_id={batch_id}")
         totals = reporting_counts_from_deltas(spark, out_dir)
@@ -152,7 +167,8 @@ def stock_stream_reporting_counts(
 
     Each micro-batch records the (country, month, facility) triples it is first to see and
     its row counts as increments under its batch number, then rewrites the small totals
-    table ``out_dir/counts``. Increments are written by batch number and new triples are
+    table ``out_dir/counts``. Stored triples are partitioned by month, so a batch reads only
+    the months it touches. Increments are written by batch number and new triples are
     judged only against earlier batches, so replaying a batch after a restart rewrites the
     same files instead of counting twice. A late month simply adds to its own group.
     """
