@@ -11,7 +11,7 @@ import argparse
 import inspect
 
 from . import catalog
-from .session import build_session
+from .session import build_session, input_bytes, size_shuffle
 
 
 def _queries() -> dict:
@@ -30,6 +30,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="output format")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--master", help="Spark master, for example local[*]")
+    parser.add_argument(
+        "--shuffle-partitions", type=int,
+        help="shuffle partition count (default: sized from the bytes stored under the folder)",
+    )
     args = parser.parse_args(argv)
     queries = _queries()
     if args.list:
@@ -40,6 +44,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.query not in queries:
         parser.error(f"unknown query {args.query!r}")
     spark = build_session(master=args.master)
+    if args.shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(args.shuffle_partitions))
+    else:
+        size_shuffle(spark, input_bytes(spark, args.folder))
     result = queries[args.query](spark, args.folder)
     if args.out:
         writer = result.write.mode("overwrite")

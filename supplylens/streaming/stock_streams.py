@@ -14,10 +14,13 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from .. import presets, schemas
-from ..operators import anti_join
+from ..operators import anti_join, broadcast_if_small
 
 RECORD = list(presets.STOCK_RECORD_COLUMNS)
 
+# Month labels of one batch up to which they are broadcast to the stored-presence scan.
+MAX_BROADCAST_MONTHS = 10_000
+
 # Keyed state that outgrows executor memory must live in RocksDB rather than on the JVM heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -101,7 +104,10 @@ def _earlier_presence(spark: SparkSession, presence_dir: str, months: DataFrame,
     stored = stored.filter(F.col("batch_id") < batch_id).select(
         "country", F.col("period").cast("string").alias("period"), "facility"
     )
-    return stored.join(F.broadcast(months), stored["period"].eqNullSafe(months["month"]), "left_semi")
+    # A batch touches a few months; broadcasting them lets the join prune the stored
+    # month partitions. The count guards the broadcast, and a larger set is shuffled.
+    months = broadcast_if_small(months, MAX_BROADCAST_MONTHS)
+    return stored.join(months, stored["period"].eqNullSafe(months["month"]), "left_semi")
 
 
 def _update_reporting_counts(out_dir: str):
