@@ -207,6 +207,10 @@ def stock_duplicate_rate_by_source(spark: SparkSession, folder: str) -> DataFram
     return reporting.stock_duplicate_rate_by_source(load_stock(spark, folder))
 
 
+def stock_status(spark: SparkSession, folder: str) -> DataFrame:
+    return reporting.stock_status(load_stock(spark, folder))
+
+
 def facilities_reporting(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.facilities_reporting(load_stock(spark, folder))
 

@@ -176,6 +176,45 @@ def stock_duplicate_rate_by_source(stock: DataFrame) -> DataFrame:
     return counts.withColumn("repeat_percentage", percent_label("repeats", "rows"))
 
 
+def stock_status_of(soh: str = "soh", mos: str = "mos", min_months: float = presets.STOCK_MIN_MONTHS,
+                    max_months: float = presets.STOCK_MAX_MONTHS):
+    """Status of one stock record from its stock on hand and months of stock.
+
+    Nothing on hand is a stock-out whatever the months of stock say. Otherwise the months of
+    stock are placed against the min-max plan (the bounds themselves are adequate). A
+    missing or NaN value where it is needed gives ``unknown``.
+    """
+    on_hand, months = F.col(soh), F.col(mos)
+    return (
+        F.when(on_hand.isNull() | F.isnan(on_hand), "unknown")
+        .when(on_hand <= 0, "stocked_out")
+        .when(months.isNull() | F.isnan(months), "unknown")
+        .when(months < min_months, "understocked")
+        .when(months > max_months, "overstocked")
+        .otherwise("adequate")
+    )
+
+
+def stock_status(
+    stock: DataFrame,
+    min_months: float = presets.STOCK_MIN_MONTHS,
+    max_months: float = presets.STOCK_MAX_MONTHS,
+) -> DataFrame:
+    """Distinct stock records per country and month by stock status, with the stock-out share.
+
+    Exact repeats count once, as in the reporting counts. The full-record distinct hashes
+    all 16 columns, so a large facility's rows spread over every reducer; the per-month
+    counts after it are partially aggregated before their own, small shuffle.
+    """
+    status = stock_status_of(min_months=min_months, max_months=max_months)
+    records = stock.select(*RECORD).distinct().select("country", "period", status.alias("status"))
+    counts = records.groupBy("country", "period").agg(
+        F.count(F.lit(1)).alias("records"),
+        *[F.count_if(F.col("status") == s).alias(s) for s in presets.STOCK_STATUSES],
+    )
+    return counts.withColumn("stockout_percentage", percent_label("stocked_out", "records"))
+
+
 # ---------------------------------------------------------------- monthly reporters
 
 

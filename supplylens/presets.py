@@ -102,6 +102,13 @@ STOCK_RECORD_COLUMNS = (
 )
 FACILITY_GROUP_COLUMNS = ("country", "snl1", "snl2", "facility")
 
+# Months-of-stock bounds of a facility min-max plan, used by the stock status report: below
+# the minimum a product line is understocked, above the maximum overstocked. These are common
+# facility-level settings; pass a country's own plan where it differs.
+STOCK_MIN_MONTHS = 2.0
+STOCK_MAX_MONTHS = 4.0
+STOCK_STATUSES = ("stocked_out", "understocked", "adequate", "overstocked", "unknown")
+
 # Expected shapes of period and cycle labels.
 LABEL_FORMATS = {
     "order_lines.fiscal_year_funding": r"^FY[0-9]{2}$",
