@@ -103,6 +103,10 @@ def planned_vs_procured_by_product(spark: SparkSession, folder: str) -> DataFram
     return procurement.planned_vs_procured_by_product(plan_order_detail(spark, folder))
 
 
+def tld_pack_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return procurement.tld_pack_mix(prepare_orders(spark, folder))
+
+
 def order_months_of_treatment(spark: SparkSession, folder: str) -> DataFrame:
     return procurement.order_months_of_treatment(standardize_orders(spark, folder))
 

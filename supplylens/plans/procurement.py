@@ -242,6 +242,35 @@ def order_months_of_treatment(standardized: DataFrame) -> DataFrame:
     )
 
 
+# Months per pack of the packs a dolutegravir-based order can be split into, with the output
+# column for each.
+PACK_MONTH_COLUMNS = {1: "mot_1_month", 3: "mot_3_months", 6: "mot_6_months"}
+
+
+def tld_pack_mix(scoped: DataFrame) -> DataFrame:
+    """Ordered dolutegravir-based months of treatment per fiscal year and country, by pack length.
+
+    Packs of 90 and 180 tablets let a clinic dispense three or six months at one visit, so
+    their share of the ordered months shows how far multi-month dispensing has gone
+    (``multi_month_share``, NULL when no months were ordered). Lines whose product name
+    matches no pack rule are counted in ``unknown_pack_lines``, as their months cannot be
+    known. Sums skip NULL and NaN; the rows are partially aggregated before the shuffle.
+    """
+    months = months_per_pack(order_tablets("product_name"))
+    lines = scoped.filter(F.col("product_name").contains(presets.GAP_PRODUCT_MARKER)).select(
+        "fiscal_year_funding", "country", months.alias("months"),
+        months_of_treatment(months, "ordered_quantity").alias("mot"),
+    )
+    out = lines.groupBy("fiscal_year_funding", "country").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("months").isNull()).alias("unknown_pack_lines"),
+        *[sum_or_zero(F.when(F.col("months") == m, F.col("mot"))).alias(c) for m, c in PACK_MONTH_COLUMNS.items()],
+    )
+    total = sum((F.col(c) for c in PACK_MONTH_COLUMNS.values()), F.lit(0.0))
+    multi = F.col("mot_3_months") + F.col("mot_6_months")
+    return out.withColumn("multi_month_share", F.when(total > 0, multi / total))
+
+
 # ---------------------------------------------------------------- audits
 
 

@@ -8,7 +8,7 @@ Spark plans' shape, so agreement also checks the rewrites.
 
 from __future__ import annotations
 
-from .. import schemas
+from .. import presets, schemas
 
 
 def trimmed(name: str, missing_text: bool = False) -> str:
@@ -199,6 +199,28 @@ SELECT country, fiscal_year_funding, product_name, ordered_quantity, tablets,
 FROM (SELECT *, {_tablets('product_name', (28, 30, 90, 180))} AS tablets FROM ({STANDARDIZED_ORDERS}))
 """
 
+def _mot_sum(months: int) -> str:
+    return f"coalesce(sum(CASE WHEN months = {months} AND NOT isnan(mot) THEN mot END), 0)"
+
+
+TLD_PACK_MIX_SQL = f"""
+SELECT fiscal_year_funding, country, lines, unknown_pack_lines, mot_1_month, mot_3_months, mot_6_months,
+  CASE WHEN mot_1_month + mot_3_months + mot_6_months > 0
+       THEN (mot_3_months + mot_6_months) / (mot_1_month + mot_3_months + mot_6_months) END AS multi_month_share
+FROM (
+  SELECT fiscal_year_funding, country, count(*) AS lines,
+    count(*) FILTER (WHERE months IS NULL) AS unknown_pack_lines,
+    {_mot_sum(1)} AS mot_1_month, {_mot_sum(3)} AS mot_3_months, {_mot_sum(6)} AS mot_6_months
+  FROM (
+    SELECT fiscal_year_funding, country, {_months('tablets')} AS months,
+      {_months('tablets')} * ordered_quantity AS mot
+    FROM (SELECT *, {_tablets('product_name', (28, 30, 90, 180))} AS tablets FROM ({PREPARED_ORDERS}))
+    WHERE contains(product_name, '{presets.GAP_PRODUCT_MARKER}')
+  )
+  GROUP BY fiscal_year_funding, country
+)
+"""
+
 UNMATCHED_PLAN_ITEMS_SQL = f"""
 SELECT planning_cycle, country, commodity_item, count(*) AS lines, coalesce(sum(item_quantity), 0) AS item_quantity
 FROM ({ALIASED_ARV_PLAN}) p
@@ -293,6 +315,7 @@ SQL = {
     "standardize_orders": STANDARDIZED_ORDERS,
     "stage_standardized_orders": STANDARDIZED_ORDERS,
     "prepare_orders": PREPARED_ORDERS,
+    "tld_pack_mix": TLD_PACK_MIX_SQL,
     "append_kit_orders": APPENDED_ORDERS,
     "prepare_plan": PREPARED_PLAN,
     "order_arv_totals": ORDER_ARV_TOTALS_SQL,
