@@ -30,6 +30,7 @@ from .joins import (
     left_join_aggregate,
     left_join_mapped,
     left_join_natural,
+    restrict_to_values,
     semi_join,
 )
 from .sets import conform_to, sort_rows, union_by_name
@@ -39,6 +40,6 @@ __all__ = [
     "clean_names", "conform_to", "count_distinct_null_as_value", "count_in", "coverage_rate",
     "deduplicate", "filter_not_in", "find_duplicates", "flag", "group_count", "group_sum",
     "left_join_aggregate", "left_join_mapped", "left_join_natural", "pivot_presence",
-    "promote_hierarchy", "replace_values", "semi_join", "sentinel_to_null_everywhere",
+    "promote_hierarchy", "replace_values", "restrict_to_values", "semi_join", "sentinel_to_null_everywhere",
     "sort_rows", "sum_or_zero", "summarize_by_type", "transform_by_type", "union_by_name",
 ]

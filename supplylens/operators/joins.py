@@ -25,6 +25,33 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if rows <= max_rows else df
 
 
+# Distinct values up to which a partition filter is applied as a literal list.
+DEFAULT_PRUNING_VALUES = 10_000
+
+
+def restrict_to_values(
+    df: DataFrame,
+    column: str,
+    values: DataFrame,
+    value_column: str,
+    max_values: int = DEFAULT_PRUNING_VALUES,
+) -> DataFrame:
+    """Rows of ``df`` whose ``column`` equals a value of ``values[value_column]``, plus rows where it is NULL.
+
+    Meant for ``df`` stored partitioned on ``column``, such as month folders that a new
+    extract touches. Up to ``max_values`` distinct values are read once (a bounded read) and
+    applied as a literal list, so Spark reads only the matching partitions. A larger set is
+    matched by a semi-join instead: exact, but it reads every partition. NULL rows are
+    always kept, since equality cannot match them.
+    """
+    wanted = values.select(F.col(value_column).alias("__value")).filter(F.col("__value").isNotNull()).distinct()
+    found = [r[0] for r in wanted.limit(max_values + 1).collect()]
+    missing = df.filter(F.col(column).isNull())
+    if len(found) <= max_values:
+        return df.filter(F.col(column).isin(found)).unionByName(missing)
+    return df.join(wanted, df[column] == wanted["__value"], "left_semi").unionByName(missing)
+
+
 def _key_pairs(on: Mapping[str, str] | Sequence[str] | str) -> list[tuple[str, str]]:
     if isinstance(on, str):
         return [(on, on)]

@@ -17,11 +17,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from .. import presets
+from .. import presets, schemas
+from ..operators import restrict_to_values
 
 RECORD = list(presets.STOCK_RECORD_COLUMNS)
+# Stored layouts, read with these types rather than inferred from folder names, which would
+# type a period folder holding only missing months as VOID and a numeric batch name as a number.
+CONTRIBUTIONS_SCHEMA = T.StructType([
+    *schemas.STOCK.fields,
+    T.StructField("copies", T.LongType()),
+    T.StructField("batch", T.StringType()),
+])
+CURATED_SCHEMA = T.StructType([*schemas.STOCK.fields, T.StructField("copies_seen", T.LongType())])
+# Period labels of one extract up to which they prune the contributions scan.
+MAX_PRUNED_PERIODS = 10_000
 VALUE_COLUMNS = [c for c in RECORD if c != "period"]
 
 
@@ -36,9 +48,7 @@ def merge_stock_batch(spark: SparkSession, batch: DataFrame, batch_name: str, cu
         .partitionBy("period", "batch")
         .parquet(contributions)
     )
-    touched = batch.select("period").distinct()
-    all_contrib = spark.read.parquet(contributions)
-    affected = all_contrib.join(touched, all_contrib["period"].eqNullSafe(touched["period"]), "left_semi")
+    affected = touched_contributions(spark, curated_dir, batch)
     merged = affected.groupBy(*RECORD).agg(F.sum("copies").cast("long").alias("copies_seen"))
     (
         merged.select(*VALUE_COLUMNS, "copies_seen", "period")
@@ -49,15 +59,26 @@ def merge_stock_batch(spark: SparkSession, batch: DataFrame, batch_name: str, cu
     )
 
 
+def touched_contributions(spark: SparkSession, curated_dir: str, batch: DataFrame) -> DataFrame:
+    """Stored contributions of the periods ``batch`` holds, read from those partitions only.
+
+    The batch's period labels become a literal partition filter (up to ``MAX_PRUNED_PERIODS``
+    labels; beyond that a semi-join reads every period). The NULL period, which the filter
+    cannot name, is always included; merging it again is idempotent.
+    """
+    stored = spark.read.schema(CONTRIBUTIONS_SCHEMA).parquet(f"{curated_dir}/contributions")
+    return restrict_to_values(stored, "period", batch, "period", MAX_PRUNED_PERIODS)
+
+
 def read_curated(spark: SparkSession, curated_dir: str) -> DataFrame:
     """The curated stock table: 16 record columns plus ``copies_seen``."""
-    table = spark.read.parquet(f"{curated_dir}/table")
-    return table.select(*[F.col(c).cast("string") if c == "period" else F.col(c) for c in RECORD], "copies_seen")
+    table = spark.read.schema(CURATED_SCHEMA).parquet(f"{curated_dir}/table")
+    return table.select(*RECORD, "copies_seen")
 
 
 def merged_batches(spark: SparkSession, curated_dir: str) -> DataFrame:
     """Names of the batches merged so far, one row each."""
     try:
-        return spark.read.parquet(f"{curated_dir}/contributions").select("batch").distinct()
+        return spark.read.schema(CONTRIBUTIONS_SCHEMA).parquet(f"{curated_dir}/contributions").select("batch").distinct()
     except AnalysisException:
         return spark.createDataFrame([], "batch string")

@@ -14,12 +14,12 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from .. import presets, schemas
-from ..operators import anti_join, broadcast_if_small
+from ..operators import anti_join, restrict_to_values
 
 RECORD = list(presets.STOCK_RECORD_COLUMNS)
 
-# Month labels of one batch up to which they are broadcast to the stored-presence scan.
-MAX_BROADCAST_MONTHS = 10_000
+# Month labels of one batch up to which they prune the stored-presence scan.
+MAX_PRUNED_MONTHS = 10_000
 
 # Keyed state that outgrows executor memory must live in RocksDB rather than on the JVM heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -87,6 +87,10 @@ PRESENCE_SCHEMA = T.StructType([
     T.StructField("facility", T.StringType()),
 ])
 
+# Stored triples, read with these types rather than inferred from folder names (a month
+# folder holding only missing months would be typed VOID).
+STORED_PRESENCE_SCHEMA = T.StructType([*PRESENCE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+
 DELTA_SCHEMA = T.StructType([
     T.StructField("country", T.StringType()),
     T.StructField("period", T.StringType()),
@@ -98,16 +102,13 @@ DELTA_SCHEMA = T.StructType([
 def _earlier_presence(spark: SparkSession, presence_dir: str, months: DataFrame, batch_id: int) -> DataFrame:
     """Triples recorded by earlier batches, read only for the months this batch touches."""
     try:
-        stored = spark.read.parquet(presence_dir)
+        stored = spark.read.schema(STORED_PRESENCE_SCHEMA).parquet(presence_dir)
     except AnalysisException:
         return spark.createDataFrame([], PRESENCE_SCHEMA)
-    stored = stored.filter(F.col("batch_id") < batch_id).select(
-        "country", F.col("period").cast("string").alias("period"), "facility"
-    )
-    # A batch touches a few months; broadcasting them lets the join prune the stored
-    # month partitions. The count guards the broadcast, and a larger set is shuffled.
-    months = broadcast_if_small(months, MAX_BROADCAST_MONTHS)
-    return stored.join(months, stored["period"].eqNullSafe(months["month"]), "left_semi")
+    stored = stored.filter(F.col("batch_id") < batch_id).select("country", "period", "facility")
+    # A batch touches a few months, which become a literal partition filter on the stored
+    # triples. Stored NULL-month triples are always kept; they can only match NULL-month presence.
+    return restrict_to_values(stored, "period", months, "month", MAX_PRUNED_MONTHS)
 
 
 def _update_reporting_counts(out_dir: str):
@@ -127,9 +128,9 @@ def _update_reporting_counts(out_dir: str):
             .parquet(presence_dir)
         )
         added = (
-            spark.read.parquet(presence_dir)
+            spark.read.schema(STORED_PRESENCE_SCHEMA).parquet(presence_dir)
             .filter(F.col("batch_id") == batch_id)
-            .select("country", F.col("period").cast("string").alias("period"), "facility")
+            .select("country", "period", "facility")
             .groupBy("country", "period")
             .agg(F.count(F.lit(1)).alias("facilities"))
         )

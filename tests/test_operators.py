@@ -147,3 +147,20 @@ def test_left_join_aggregate(spark):
         key=str,
     )
     assert got == sorted([("a", 3.0), (None, 5.0), ("c", None)], key=str)
+
+
+def test_restrict_to_values_prunes_and_keeps_missing(spark, scratch):
+    from supplylens.operators import restrict_to_values
+
+    rows = [("2023-01", 1), ("2023-02", 2), ("2023-03", 3), (None, 4)]
+    spark.createDataFrame(rows, "period string, v int").write.partitionBy("period").parquet(f"{scratch}/stored")
+    stored = spark.read.schema("v int, period string").parquet(f"{scratch}/stored")
+    touched = spark.createDataFrame([("2023-02",), ("2023-03",), ("2023-03",), (None,), ("2024-01",)], "month string")
+    listed = restrict_to_values(stored, "period", touched, "month", max_values=10)
+    joined = restrict_to_values(stored, "period", touched, "month", max_values=1)
+    expected = [(2, "2023-02"), (3, "2023-03"), (4, None)]
+    assert sorted(tuple(r) for r in listed.collect()) == sorted(expected, key=str)
+    assert sorted(tuple(r) for r in joined.collect()) == sorted(expected, key=str)
+    executed = listed._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in executed.splitlines() if "PartitionFilters" in line and "isnull" not in line)
+    assert "2023-02" in scan

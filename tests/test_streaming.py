@@ -105,3 +105,41 @@ def test_incremental_merge_is_idempotent(spark, scratch):
     expected = delivered.groupBy(*schemas.STOCK.fieldNames()).agg(F.count(F.lit(1)).alias("copies_seen"))
     assert _multiset(got) == _multiset(expected)
     assert sorted(r.batch for r in incremental_merge.merged_batches(spark, curated).collect()) == ["early", "late", "overlap"]
+
+
+def test_incremental_merge_keeps_missing_periods(spark, scratch):
+    stock = tables.load(spark, folder("odd"), "stock")
+    curated = f"{scratch}/curated"
+    # Rows re-sent without their month, made up to exercise the NULL period partition.
+    unlabelled = stock.filter(F.col("period") == "2023-01").limit(20).withColumn("period", F.lit(None).cast("string"))
+    batches = [
+        ("unlabelled", unlabelled),
+        ("march", stock.filter(F.col("period") == "2023-03")),
+        ("unlabelled", unlabelled),
+        ("unlabelled-again", unlabelled.limit(5)),
+    ]
+    for name, batch in batches:
+        incremental_merge.merge_stock_batch(spark, batch, name, curated)
+    got = incremental_merge.read_curated(spark, curated)
+    delivered = unlabelled.unionByName(batches[1][1]).unionByName(batches[3][1])
+    expected = delivered.groupBy(*schemas.STOCK.fieldNames()).agg(F.count(F.lit(1)).alias("copies_seen"))
+    assert _multiset(got) == _multiset(expected)
+    assert got.filter(F.col("period").isNull()).count() > 0
+
+
+def test_merge_reads_only_touched_periods(spark, scratch):
+    stock = tables.load(spark, folder("odd"), "stock")
+    curated = f"{scratch}/curated"
+    incremental_merge.merge_stock_batch(spark, stock.filter(F.col("period") < "2023-06"), "early", curated)
+    # An extract read from its files: its months are known only when it is read.
+    stock.filter(F.col("period") == "2023-02").write.parquet(f"{scratch}/extract")
+    batch = spark.read.parquet(f"{scratch}/extract")
+    affected = incremental_merge.touched_contributions(spark, curated, batch)
+    scans = [
+        line for line in affected._jdf.queryExecution().executedPlan().toString().splitlines()
+        if "contributions" in line
+    ]
+    assert scans and all("PartitionFilters: []" not in line for line in scans)
+    assert any("2023-02" in line for line in scans)
+    periods = {r.period for r in affected.select(F.col("period").cast("string").alias("period")).distinct().collect()}
+    assert periods <= {"2023-02", None}
