@@ -12,6 +12,7 @@ BATCH_QUERIES = [
     "unknown_site_codes", "id_completeness", "facilities_reporting", "facilities_reporting_long",
     "facility_activity", "silent_facility_rate", "silent_facilities_by_code", "facility_reporting_gaps",
     "stock_duplicate_rate_by_source", "demand_supply_gap", "country_label_audit", "label_format_audit",
+    "stock_status", "tld_pack_mix",
 ]
 
 
@@ -37,3 +38,18 @@ def test_crosswalk_is_broadcast_and_pruned(spark):
     plan = _plan(catalog.planned_vs_procured(spark, folder("sf0.001")))
     assert "BroadcastHashJoin" in plan
     assert "ReadSchema: struct<product_name:string>" in plan
+
+
+def test_stock_status_spreads_records_then_counts_small(spark):
+    plan = _plan(catalog.stock_status(spark, folder("sf0.001")))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    record_shuffle = next(line for line in exchanges if "facility_cd" in line)
+    assert all(c in record_shuffle for c in ("datim_code", "soh", "mos", "source"))
+    assert any("partial_count" in line for line in plan.splitlines())
+
+
+def test_tld_pack_mix_reads_only_needed_order_columns(spark):
+    plan = _plan(catalog.tld_pack_mix(spark, folder("sf0.001")))
+    scan = next(line for line in plan.splitlines() if "order_lines" in line and "ReadSchema" in line)
+    assert "unit_price" not in scan and "line_total" not in scan
