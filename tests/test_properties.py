@@ -92,3 +92,27 @@ def test_approximate_counts_within_bounds(spark):
         for r in reporting.approx_sites_per_unit(ind).collect():
             n = exact_sites[(r.operatingunit, r.period)]
             assert abs(r.sites_est - n) <= max(0.05 * n, 2)
+
+
+PARTITION_INVARIANT = [
+    "planned_vs_procured_by_product", "stock_status", "tld_pack_mix", "stock_duplicate_rate_by_source",
+    "facility_reporting_gaps", "unknown_site_codes", "silent_facilities_by_code", "demand_supply_gap",
+]
+
+
+def test_results_do_not_depend_on_shuffle_partitions(spark):
+    from supplylens import catalog
+
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    results = []
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        for partitions in ("3", "29"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append({name: _bag(getattr(catalog, name)(spark, folder("odd"))) for name in PARTITION_INVARIANT})
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    for name in PARTITION_INVARIANT:
+        assert results[0][name] == results[1][name], name
+        assert results[0][name], name
