@@ -148,6 +148,31 @@ def id_completeness(stock: DataFrame, keys: Sequence[str] = ("country", "snl1"))
     return counts.withColumn("uid_percentage", percent_label("uid", "n"))
 
 
+# Columns of the reduced stock table shared by the site, identifier and reporting audits.
+SITE_SUMMARY_KEYS = ("country", "snl1", "snl2", "facility", "period", "datim_code")
+
+
+def stock_site_summary(stock: DataFrame) -> DataFrame:
+    """Stock rows per (country, snl1, snl2, facility, period, datim_code).
+
+    Products and measures collapse, so this is a small fraction of the stock table. The
+    site match, the monthly reporters and the facility groups read it as they would read
+    stock (they use only these columns), and ``id_completeness_from_summary`` weighs it by
+    ``rows``, so an audit scans stock once for all of them. Partial aggregation collapses a
+    large facility's rows within each task before the shuffle.
+    """
+    return stock.groupBy(*SITE_SUMMARY_KEYS).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def id_completeness_from_summary(summary: DataFrame, keys: Sequence[str] = ("country", "snl1")) -> DataFrame:
+    """``id_completeness`` computed from ``stock_site_summary`` rows instead of the stock table."""
+    counts = summary.groupBy(*keys).agg(
+        F.sum("rows").cast("long").alias("n"),
+        F.coalesce(F.sum(F.when(F.col("datim_code").isNotNull(), F.col("rows"))), F.lit(0)).cast("long").alias("uid"),
+    )
+    return counts.withColumn("uid_percentage", percent_label("uid", "n"))
+
+
 def id_completeness_by_month(stock: DataFrame) -> DataFrame:
     """Share of stock rows carrying a site uid per country and month."""
     return id_completeness(stock, ("country", "period"))
@@ -261,15 +286,18 @@ def facility_activity(
     stock: DataFrame,
     as_of: str = presets.ACTIVITY_AS_OF,
     months: int = presets.ACTIVITY_WINDOW_MONTHS,
+    groups_from: DataFrame | None = None,
 ) -> DataFrame:
     """Recent distinct-record count and silence flag per (country, snl1, snl2, facility) group.
 
     Groups come from all periods; ``data_3m`` counts distinct records in the ``months``
     months ending at ``as_of``. Only window rows take part in the 16-column distinct, so
     the full table is shuffled just once, as four narrow columns after partial aggregation.
+    ``groups_from`` is a reduced form of the same stock holding the group columns (such as
+    ``stock_site_summary``) to take the groups from instead of scanning stock again.
     """
     window = trailing_months(as_of, months)
-    groups = stock.select(*FACILITY_GROUP).distinct()
+    groups = (stock if groups_from is None else groups_from).select(*FACILITY_GROUP).distinct()
     recent = _window_record_counts(stock, FACILITY_GROUP, window, "data_3m")
     out = left_join_mapped(groups, recent, FACILITY_GROUP, "left")
     out = out.withColumn("data_3m", F.coalesce(F.col("data_3m"), F.lit(0)).cast("long"))

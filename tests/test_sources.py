@@ -115,6 +115,26 @@ def test_jobs_write_and_replace(spark, scratch):
         assert header.split(",")[0] in ("operatingunit", "country")
 
 
+def test_audit_job_reports_equal_the_direct_queries(spark, scratch):
+    from supplylens.plans import reporting
+
+    ind = tables.load(spark, folder("odd"), "indicators")
+    stk = tables.load(spark, folder("odd"), "stock")
+    raw = {t: tables.read_table(spark, folder("odd"), t) for t in ("indicators", "stock")}
+    jobs.stock_reporting_audit_job(spark, raw["indicators"], raw["stock"], scratch)
+    activity = reporting.facility_activity(stk)
+    direct = {
+        "site_match_rate": reporting.site_match_rate(ind, stk),
+        "id_completeness": reporting.id_completeness(stk),
+        "facilities_reporting": reporting.facilities_reporting(stk),
+        "silent_facilities": reporting.silent_facilities(activity),
+        "silent_facility_rate": reporting.silent_facility_rate(activity),
+    }
+    for name, df in direct.items():
+        written = files.read_report(spark, f"{scratch}/{name}", df.schema)
+        assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, df.collect()), key=str), name
+
+
 def test_staging_twice_keeps_one_copy(spark):
     from supplylens import catalog
 
