@@ -240,11 +240,11 @@ def facility_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silent_facilities(spark: SparkSession, folder: str) -> DataFrame:
-    return reporting.silent_facilities(facility_activity(spark, folder))
+    return reporting.silent_facilities(reporting.facility_silence(load_stock(spark, folder)))
 
 
 def silent_facility_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return reporting.silent_facility_rate(facility_activity(spark, folder))
+    return reporting.silent_facility_rate(reporting.facility_silence(load_stock(spark, folder)))
 
 
 def silent_facilities_by_code(spark: SparkSession, folder: str) -> DataFrame:

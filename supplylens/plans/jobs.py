@@ -71,14 +71,14 @@ def stock_reporting_audit_job(
 
     Reports: ``site_match_rate``, ``id_completeness``, ``facilities_reporting``,
     ``silent_facilities`` and ``silent_facility_rate``; each replaces an earlier copy.
-    The facility activity table feeding the last two is staged once.
+    The facility silence flags feeding the last two are staged once.
     """
     ind = tables.load_indicators(indicators)
     stk = tables.load_stock(stock)
     files.write_report(reporting.site_match_rate(ind, stk), f"{out_dir}/site_match_rate")
     files.write_report(reporting.id_completeness(stk), f"{out_dir}/id_completeness")
     files.write_report(reporting.facilities_reporting(stk), f"{out_dir}/facilities_reporting")
-    activity = files.stage_table(reporting.facility_activity(stk), f"{out_dir}/staged/facility_activity")
-    files.write_report(reporting.silent_facilities(activity), f"{out_dir}/silent_facilities")
-    files.write_report(reporting.silent_facility_rate(activity), f"{out_dir}/silent_facility_rate")
+    silence = files.stage_table(reporting.facility_silence(stk), f"{out_dir}/staged/facility_silence")
+    files.write_report(reporting.silent_facilities(silence), f"{out_dir}/silent_facilities")
+    files.write_report(reporting.silent_facility_rate(silence), f"{out_dir}/silent_facility_rate")
     return files.read_report(spark, f"{out_dir}/silent_facility_rate", SILENT_RATE_SCHEMA)

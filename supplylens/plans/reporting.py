@@ -276,14 +276,40 @@ def facility_activity(
     return out.withColumn("no_data_3m", flag(F.col("data_3m") == 0))
 
 
+def facility_silence(
+    stock: DataFrame,
+    as_of: str = presets.ACTIVITY_AS_OF,
+    months: int = presets.ACTIVITY_WINDOW_MONTHS,
+) -> DataFrame:
+    """Silence flag ``no_data_3m`` (1 or 0) per (country, snl1, snl2, facility) group.
+
+    A group is silent when none of its rows falls in the ``months`` months ending at
+    ``as_of``. Whether a group reported needs no record-level distinct, so this is one scan
+    of five columns and one partially aggregated shuffle, against the window-record distinct
+    of ``facility_activity``. ``silent_facilities`` and ``silent_facility_rate`` accept it in
+    place of the activity table.
+    """
+    window = trailing_months(as_of, months)
+    reported = F.max(flag(F.col("period").isin(list(window))))
+    per_group = stock.groupBy(*FACILITY_GROUP).agg(reported.alias("__reported"))
+    return per_group.select(*FACILITY_GROUP, flag(F.col("__reported") == 0).alias("no_data_3m"))
+
+
 def silent_facilities(activity: DataFrame) -> DataFrame:
-    """Facility groups with no record in the window, flagged ``no_data_3m = true``."""
-    silent = activity.filter(F.col("data_3m") == 0)
-    return silent.select(*FACILITY_GROUP, "data_3m", F.lit(True).alias("no_data_3m"))
+    """Facility groups with no record in the window, flagged ``no_data_3m = true``.
+
+    ``activity`` is ``facility_activity`` or ``facility_silence``; silent groups have no
+    window record, so ``data_3m`` is 0 for all of them.
+    """
+    silent = activity.filter(F.col("no_data_3m") == 1)
+    return silent.select(*FACILITY_GROUP, F.lit(0).cast("long").alias("data_3m"), F.lit(True).alias("no_data_3m"))
 
 
 def silent_facility_rate(activity: DataFrame) -> DataFrame:
-    """Silent facility groups, all groups and the silent share per country."""
+    """Silent facility groups, all groups and the silent share per country.
+
+    ``activity`` is ``facility_activity`` or ``facility_silence``.
+    """
     counts = activity.groupBy("country").agg(
         F.sum("no_data_3m").cast("long").alias("no_data_3m"),
         F.count(F.lit(1)).alias("n"),

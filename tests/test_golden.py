@@ -210,6 +210,18 @@ def test_facility_activity_and_silence(spark):
     assert {r.no_data_3m for r in silent.collect()} == {True}
 
 
+def test_facility_silence_agrees_with_activity(spark):
+    stock = _stock(spark)
+    activity, silence = reporting.facility_activity(stock), reporting.facility_silence(stock)
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((v is None, v) for v in r))
+
+    assert rows(silence) == rows(activity.select(*reporting.FACILITY_GROUP, "no_data_3m"))
+    assert rows(reporting.silent_facilities(silence)) == rows(reporting.silent_facilities(activity))
+    assert rows(reporting.silent_facility_rate(silence)) == rows(reporting.silent_facility_rate(activity))
+
+
 def test_demand_supply_gap(spark):
     ind = _indicators(spark)
     shp = frame(spark, schemas.SHIPMENTS, SHIPMENTS)
