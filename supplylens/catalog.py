@@ -239,6 +239,10 @@ def facility_activity(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.facility_activity(load_stock(spark, folder))
 
 
+def facility_silence(spark: SparkSession, folder: str) -> DataFrame:
+    return reporting.facility_silence(load_stock(spark, folder))
+
+
 def silent_facilities(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.silent_facilities(reporting.facility_silence(load_stock(spark, folder)))
 

@@ -12,7 +12,7 @@ BATCH_QUERIES = [
     "unknown_site_codes", "id_completeness", "facilities_reporting", "facilities_reporting_long",
     "facility_activity", "silent_facility_rate", "silent_facilities_by_code", "facility_reporting_gaps",
     "stock_duplicate_rate_by_source", "demand_supply_gap", "country_label_audit", "label_format_audit",
-    "stock_status", "tld_pack_mix",
+    "stock_status", "tld_pack_mix", "facility_silence",
 ]
 
 
@@ -53,3 +53,10 @@ def test_tld_pack_mix_reads_only_needed_order_columns(spark):
     plan = _plan(catalog.tld_pack_mix(spark, folder("sf0.001")))
     scan = next(line for line in plan.splitlines() if "order_lines" in line and "ReadSchema" in line)
     assert "unit_price" not in scan and "line_total" not in scan
+
+
+def test_facility_silence_is_one_narrow_scan(spark):
+    plan = _plan(catalog.facility_silence(spark, folder("sf0.001")))
+    scans = [line for line in plan.splitlines() if "FileScan" in line or "Scan parquet" in line]
+    assert len(scans) == 1
+    assert "ReadSchema: struct<country:string,period:string,snl1:string,snl2:string,facility:string>" in scans[0]
