@@ -3,6 +3,7 @@
     python -m supplylens --list
     python -m supplylens planned_vs_procured /data/supply --show 20
     python -m supplylens site_match_rate /data/supply --out /reports/site_match --format csv
+    python -m supplylens stock_status /data/supply --shuffle-partitions 4000 --out /reports/status
 """
 
 from __future__ import annotations
