@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from conftest import folder
+
 from supplylens.session import input_bytes, output_folder, run_folder, shared_root, size_shuffle
 
 
@@ -36,3 +38,14 @@ def test_working_folders_live_under_the_checkpoint_setting(spark):
     assert output_folder(spark, "reports", "/data/a") != output_folder(spark, "reports", "/data/b")
     first, second = run_folder(spark, "job"), run_folder(spark, "job")
     assert first != second and first.startswith(root) and second.startswith(root)
+
+
+def test_input_bytes_of_a_table_folder(spark):
+    root = folder("sf0.001")
+    expected = sum(
+        os.path.getsize(os.path.join(base, name))
+        for base, _, names in os.walk(root)
+        for name in names
+        if not name.startswith((".", "_"))
+    )
+    assert input_bytes(spark, root) == expected > 0
