@@ -8,6 +8,7 @@ earlier month that comes late still counts, because neither query relies on even
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,27 +117,34 @@ def _update_reporting_counts(out_dir: str):
         spark = batch.sparkSession
         presence_dir = f"{out_dir}/presence"
         delta_dir = f"{out_dir}/deltas"
-        presence = batch.select("country", "period", "facility").distinct()
-        months = presence.select(F.col("period").alias("month")).distinct()
-        seen = _earlier_presence(spark, presence_dir, months, batch_id)
-        new = anti_join(presence, seen, ["country", "period", "facility"])
-        (
-            new.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("period", "batch_id")
-            .parquet(presence_dir)
-        )
-        added = (
-            spark.read.schema(STORED_PRESENCE_SCHEMA).parquet(presence_dir)
-            .filter(F.col("batch_id") == batch_id)
-            .select("country", "period", "facility")
-            .groupBy("country", "period")
-            .agg(F.count(F.lit(1)).alias("facilities"))
-        )
-        rows = batch.groupBy("country", "period").agg(F.count(F.lit(1)).alias("rows"))
-        delta = _combine_increments(rows, added)
-        delta.write.mode("overwrite").parquet(f"{delta_dir}/batch_id={batch_id}")
+        # The batch feeds three reads (its months, its new triples, its row counts). Keeping
+        # the three columns they use saves re-reading the extract files; a lost block is
+        # recomputed from the replayable source.
+        narrow = batch.select("country", "period", "facility").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            presence = narrow.distinct()
+            months = presence.select(F.col("period").alias("month")).distinct()
+            seen = _earlier_presence(spark, presence_dir, months, batch_id)
+            new = anti_join(presence, seen, ["country", "period", "facility"])
+            (
+                new.withColumn("batch_id", F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("period", "batch_id")
+                .parquet(presence_dir)
+            )
+            added = (
+                spark.read.schema(STORED_PRESENCE_SCHEMA).parquet(presence_dir)
+                .filter(F.col("batch_id") == batch_id)
+                .select("country", "period", "facility")
+                .groupBy("country", "period")
+                .agg(F.count(F.lit(1)).alias("facilities"))
+            )
+            rows = narrow.groupBy("country", "period").agg(F.count(F.lit(1)).alias("rows"))
+            delta = _combine_increments(rows, added)
+            delta.write.mode("overwrite").parquet(f"{delta_dir}/batch_id={batch_id}")
+        finally:
+            narrow.unpersist()
         totals = reporting_counts_from_deltas(spark, out_dir)
         totals.write.mode("overwrite").parquet(f"{out_dir}/counts")
 
