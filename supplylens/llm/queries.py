@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplylens.llm import language, quality, toxicity
+from supplylens.llm import byte_pairs, language, quality, token_records, toxicity
 from supplylens.llm.texts import in_fold
+from supplylens.session import run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +43,18 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train(documents.where(~held_out))
     labelled = language.label_languages(documents, model)
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Token ids of every document, encoded and decoded by byte-level BPE; ``tokenizers`` defaults to TOKENIZER_DIR."""
+    ranks = byte_pairs.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return byte_pairs.digest_documents(_table(spark, folder, "documents"), ranks)
+
+
+def document_records(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Writes every document's token ids as binary records and describes what the files hold."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    documents, target = _table(spark, folder, "documents"), run_folder(spark, "token-records")
+    token_records.write_records(documents, path, 2, target)
+    records = token_records.read_records(spark, target, documents.schema["doc_id"].dataType.simpleString())
+    return records.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
