@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplylens.llm import byte_pairs, language, quality, token_records, toxicity
+from supplylens.llm import byte_pairs, language, near_copies, quality, token_records, toxicity
 from supplylens.llm.texts import in_fold
 from supplylens.session import run_folder
 
@@ -58,3 +58,8 @@ def document_records(spark: SparkSession, folder: str, tokenizers: str | None =
     token_records.write_records(documents, path, 2, target)
     records = token_records.read_records(spark, target, documents.schema["doc_id"].dataType.simpleString())
     return records.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share at least three quarters of their five-word shingles."""
+    return near_copies.near_copies(_table(spark, folder, "documents"))
