@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplylens.llm import byte_pairs, language, near_copies, quality, token_records, toxicity
+from supplylens.llm import byte_pairs, language, leaks, near_copies, passages, quality, token_records, toxicity
 from supplylens.llm.texts import in_fold
 from supplylens.session import run_folder
 
@@ -63,3 +63,13 @@ def document_records(spark: SparkSession, folder: str, tokenizers: str | None =
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share at least three quarters of their five-word shingles."""
     return near_copies.near_copies(_table(spark, folder, "documents"))
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that documents share with an earlier document."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Copies of benchmark passages in documents."""
+    return leaks.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
