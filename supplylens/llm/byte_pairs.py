@@ -193,18 +193,30 @@ class BytePairs:
 
 
 def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Encodes and decodes each document's whole text: doc_id, ids, decoded (both binary).
+    """Encodes each document's whole text: doc_id, ids (little-endian unsigned 32-bit integers, binary).
 
     Null text counts as empty, which has no ids. Repeated rows each keep their row.
     """
-    return _encoded(documents, ranks, "ids binary, decoded binary", lambda ids, decoded: (ids, decoded))
+    return _encoded(documents, ranks, "ids binary", lambda coder, ids: (ids,))
+
+
+def decode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Turns ids (binary) back into text: doc_id, text. Null ids give null; broken UTF-8 is replaced."""
+    shared = documents.sparkSession.sparkContext.broadcast(ranks)
+
+    def run(doc_ids: list, ids: list) -> list:
+        coder = _coder(shared.value)
+        return [doc_ids, [None if x is None else coder.decode(x).decode("utf-8", "replace") for x in ids]]
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return map_columns(documents.select("doc_id", "ids"), run, f"doc_id {kind}, text string")
 
 
 def digest_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """As ``encode_documents``, but keeps of ids and decoded text only n_tokens and their SHA-256."""
+    """Encodes each text and decodes it again, and keeps n_tokens and the SHA-256 of ids and decoded bytes."""
 
-    def digest(ids: bytes, decoded: bytes) -> tuple:
-        return len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()
+    def digest(coder: BytePairs, ids: bytes) -> tuple:
+        return len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(coder.decode(ids)).hexdigest()
 
     return _encoded(documents, ranks, "n_tokens long, ids_sha256 string, decoded_sha256 string", digest)
 
@@ -214,7 +226,7 @@ def _encoded(documents: DataFrame, ranks: dict[bytes, int], schema: str, keep) -
 
     def run(ids: list, texts: list) -> list:
         coder = _coder(shared.value)
-        rows = [keep(x, coder.decode(x)) for x in coder.encode(texts)]
+        rows = [keep(coder, x) for x in coder.encode(texts)]
         return [ids, *map(list, zip(*rows))]
 
     kind = documents.schema["doc_id"].dataType.simpleString()

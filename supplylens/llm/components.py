@@ -18,10 +18,10 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def having_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose doc_id is among the stored, distinct ``ids``."""
+def having_ids(rows: DataFrame, ids: DataFrame, kind: str = "left_semi") -> DataFrame:
+    """The rows whose doc_id is among the stored ``ids``, or with "left_anti" those whose is not."""
     few = ids.count() <= BROADCAST_IDS
-    return rows.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
+    return rows.join(F.broadcast(ids) if few else ids, "doc_id", kind)
 
 
 def _state(pairs: DataFrame) -> tuple:

@@ -10,11 +10,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplylens.llm import words
-from supplylens.llm.texts import map_columns, sampled
+from supplylens.llm.texts import column_of, map_columns, sampled
 
 #: Characters that get a class of their own, beside lower case, upper case, digits and the rest.
 _MARKS = b" \n.,!?|#*%&$"
@@ -132,17 +132,17 @@ def train(documents: DataFrame, trusted: DataFrame, most: int = 12_000) -> Quali
     return fit(*(np.array(x.column("f").to_pylist(), np.float32) for x in sides))
 
 
+def quality_score(model: QualityModel | None) -> Column:
+    """The probability that column ``text`` is good text; 0.5 without a model."""
+    if model is None:
+        return F.lit(0.5)
+    return column_of(lambda texts: model.score(np.stack([features(x) for x in texts])).tolist(), "double")("text")
+
+
 def score_quality(documents: DataFrame, model: QualityModel | None) -> DataFrame:
     """Each document's probability of being good text: doc_id, score.
 
     Null text counts as empty, which has a score like any other text. Repeated rows each keep
     their row. Without a model every score is 0.5.
     """
-    if model is None:
-        return documents.select("doc_id", F.lit(0.5).alias("score"))
-
-    def run(ids: list, texts: list) -> list:
-        return [ids, model.score(np.stack([features(x) for x in texts])).astype(float)]
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return map_columns(documents.select("doc_id", "text"), run, f"doc_id {kind}, score double")
+    return documents.select("doc_id", quality_score(model).alias("score"))

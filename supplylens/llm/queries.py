@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplylens.llm import byte_pairs, language, leaks, near_copies, passages, quality, token_records, toxicity
+from supplylens.llm import byte_pairs, language, leaks, near_copies, passages, quality, token_records, top_products, toxicity
 from supplylens.llm.texts import in_fold
 from supplylens.session import run_folder
 
@@ -73,3 +73,11 @@ def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Copies of benchmark passages in documents."""
     return leaks.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding with all others, in 64ths rounded down."""
+    vectors = _table(spark, folder, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: F.when(F.isnan(x) | (F.abs(x) == float("inf")), x.cast("double")).otherwise(F.floor(x.cast("double") * 64).cast("double"))).alias("vector")
+    )
+    return top_products.top_products(vectors, vectors.where("vec_id % 20 = 0"))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplylens.session import ship_package
@@ -45,3 +46,13 @@ def map_columns(rows: DataFrame, fn: Callable[..., list], schema: str) -> DataFr
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, target.types)], schema=target)
 
     return rows.mapInArrow(run, schema)
+
+
+def column_of(fn: Callable[[list], list], kind: str) -> Callable[[str], Column]:
+    """A column function that applies ``fn`` to lists of a column's values."""
+    ship_package(SparkSession.active(), "supplylens")
+
+    def run(values: pd.Series) -> pd.Series:
+        return pd.Series([x for at in range(0, len(values), SLICE) for x in fn(values.iloc[at : at + SLICE].tolist())])
+
+    return F.pandas_udf(run, kind)
