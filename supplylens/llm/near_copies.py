@@ -12,7 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplylens.llm import words
@@ -22,6 +22,9 @@ from supplylens.session import ship_package
 
 #: Cells that count n-grams for the common order. Any order is right; a finer one leaves fewer pairs.
 _CELLS = 1 << 18
+#: Turns with other hubs each, hubs of a document whose bitmaps are looked at, and those it is then compared
+#: with. Any numbers are right, since the last step finds all that is missing.
+_TURNS, _HUBS, _NEAREST = 2, 12, 2
 #: Bytes of a document's bitmap.
 _BITMAP = 256
 
@@ -106,7 +109,7 @@ def _bitmap(grams: np.ndarray) -> bytes:
 
 
 def _possible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b, na, nb) whose bitmaps allow the similarity.
+    """Pairs (a, na, b, nb) whose bitmaps allow the similarity, with the largest number of n-grams in common.
 
     Each bit that only one set has is an n-gram that the other lacks.
     """
@@ -114,15 +117,15 @@ def _possible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     for x, side in zip("ab", sides):
         pairs = pairs.join(side, x)
 
-    def test(a: list, b: list, na: list, nb: list, a_bits: list, b_bits: list) -> list:
+    def test(a: list, na: list, b: list, nb: list, a_bits: list, b_bits: list) -> list:
         left, right = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, _BITMAP) for x in (a_bits, b_bits))
         only = [np.bitwise_count(x & ~y).sum(1, dtype=np.int64) for x, y in ((left, right), (right, left))]
         na, nb = np.array(na), np.array(nb)
         common = np.minimum(na - only[0], nb - only[1])
         keep = np.flatnonzero(100 * common >= percent * (na + nb - common))
-        return [np.array(a)[keep], np.array(b)[keep]]
+        return [np.array(x)[keep] for x in (a, na, b, nb, common)]
 
-    return map_columns(pairs.select("a", "b", "na", "nb", "a_bits", "b_bits"), test, "a long, b long")
+    return map_columns(pairs.select("a", "na", "b", "nb", "a_bits", "b_bits"), test, "a long, na int, b long, nb int, common int")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -144,13 +147,21 @@ def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
 
 
 def _pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs a < b of different components that share an n-gram and pass the length and position filters."""
+    """Pairs of different components that share n-grams and pass the length and position filters.
+
+    Returns a and na from ``left``, b and nb from ``right``, and the number of n-grams shared.
+    """
     both = left.alias("x").join(right.alias("y"), (F.col("x.gram") == F.col("y.gram")) & F.expr(f"""
         x.component <> y.component AND 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)
         AND (100 + {percent}) * (least(x.at, y.at) + 1L + least(x.n - x.at, y.n - y.at) - 1) >= {percent} * (x.n + y.n)
     """))
-    ends = F.array_sort(F.array(*(F.struct(f"{x}.doc_id", f"{x}.n") for x in "xy")))
-    return both.select(ends[0].alias("p"), ends[1].alias("q")).select("p.doc_id", "p.n", "q.doc_id", "q.n").toDF("a", "na", "b", "nb").distinct()
+    return both.groupBy(F.col("x.doc_id").alias("a"), F.col("x.n").alias("na"), F.col("y.doc_id").alias("b"), F.col("y.n").alias("nb")).agg(F.count("*").alias("shared"))
+
+
+def _once(pairs: DataFrame) -> DataFrame:
+    """Each pair in one order only."""
+    ends = F.array_sort(F.array(F.struct("a", "na"), F.struct(F.col("b").alias("a"), F.col("nb").alias("na"))))
+    return pairs.select(ends[0].alias("p"), ends[1].alias("q")).select("p.a", "p.na", "q.a", "q.na").toDF("a", "na", "b", "nb").distinct()
 
 
 def near_copies(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -161,8 +172,9 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 75) -> Data
     empty text has no n-grams and no links. A repeated row is its own document with the same id; a
     null doc_id keeps its row and has no component.
 
-    Equal sets are linked by their digests. Among the rest, each shared n-gram first proposes
-    one hub to all who have it. That connects most of a large group. Then only documents in
+    Equal sets are linked by their digests. Among the rest, each shared n-gram proposes one
+    hub to all who have it, and every document is compared with the likeliest of its hubs. Two such
+    turns connect most of a large group. Then only documents in
     different components are compared, which finds every missing connection without all pairs
     of a group.
     """
@@ -178,17 +190,23 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 75) -> Data
     texts = stored(having_ids(documents.select(F.col("doc_id").cast("long"), "text"), stored(grams.select("doc_id").distinct(), "ids")), "texts")
     profiles = stored(map_columns(texts, lambda ids, rows: [ids, [_bitmap(ngrams(t, width)) for t in rows]], "doc_id long, bits binary"), "bitmaps")
 
-    alone = grams.withColumn("component", F.col("doc_id"))
-    hub = alone.groupBy("gram").agg(F.min(F.col("doc_id").bitwiseXOR(F.col("gram"))).alias("hub"))
-    hubs = alone.join(hub, "gram").where(F.col("doc_id").bitwiseXOR(F.col("gram")) == F.col("hub")).drop("hub")
-    links = stored(same.union(_linked(_possible(_pairs(hubs, alone, percent), profiles, percent), texts, width, percent)), "links")
-
-    found = components(links, spark)
-    placed = stored(grams.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "shared-ngrams")
+    def first_of(pairs: DataFrame, order: list, most: int) -> DataFrame:
+        return pairs.withColumn("rank", F.row_number().over(Window.partitionBy("b").orderBy(*order))).where(F.col("rank") <= most)
+
+    links, placed = stored(same, "links"), grams.withColumn("component", F.col("doc_id"))
+    for turn in range(_TURNS):
+        shuffled = F.col("doc_id").bitwiseXOR(F.xxhash64("gram", F.lit(turn)))
+        hubs = placed.join(placed.groupBy("gram").agg(F.min(shuffled).alias("hub")), "gram").where(shuffled == F.col("hub")).drop("hub")
+        likely = first_of(_pairs(hubs, placed, percent), [F.desc("shared"), "a"], _HUBS)
+        likely = first_of(_possible(likely, profiles, percent), [F.desc(F.col("common") / (F.col("na") + F.col("nb"))), "a"], _NEAREST)
+        links = stored(links.union(_linked(_once(likely), texts, width, percent)), "links")
+        found = components(links, spark)
+        placed = grams.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        placed = stored(placed, "shared-ngrams")
     sizes = placed.groupBy("gram", "component").count()
     main = sizes.groupBy("gram").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("parts")).where("parts > 1")
     mixed = placed.join(main, "gram")
-    apart = _pairs(mixed.where("component <> main"), mixed, percent)
+    apart = _once(_pairs(mixed.where("component <> main"), mixed, percent))
     more = _linked(_possible(apart, profiles, percent), texts, width, percent)
     found = components(links.union(more), spark)
     return sets.join(found, "doc_id", "left").select(
