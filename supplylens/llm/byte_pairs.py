@@ -23,7 +23,7 @@ _NONE = np.int64(1 << 40)
 #: Shorter pieces are merged side by side, as many at a time as fill this many leaves.
 _SHORT, _LEAVES = 64, 1 << 20
 #: Words remembered by a worker before it starts afresh.
-_REMEMBERED = 400_000
+_REMEMBERED = 800_000
 #: A space that has white space on both sides, or is the last of several: no safe place to cut.
 _INSIDE = re.compile(r"\s (?:\s|\Z)")
 

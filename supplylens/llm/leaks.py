@@ -48,6 +48,7 @@ class PassageIndex:
     names: list
     passages: list[np.ndarray]
     budgets: np.ndarray
+    needed: np.ndarray
     grams: np.ndarray
     first: np.ndarray
     owner: np.ndarray
@@ -69,7 +70,8 @@ class PassageIndex:
         unique, first = np.unique(grams[order], return_index=True)
         seen = np.zeros(1 << _FILTER_BITS, bool)
         seen[_slots(unique)] = True
-        return cls([n for n, _ in kept], passages, budgets, unique, np.append(first, len(grams)), owner[order], place[order], seen)
+        needed = sizes + 1 - _Q - _Q * budgets
+        return cls([n for n, _ in kept], passages, budgets, needed, unique, np.append(first, len(grams)), owner[order], place[order], seen)
 
     def search(self, text: str | None) -> list[dict]:
         """The passages in ``text``, each with its first and end character and its edits."""
@@ -84,13 +86,17 @@ class PassageIndex:
         many = self.first[at + 1] - self.first[at]
         source = np.repeat(self.first[at] - np.concatenate(([0], np.cumsum(many)))[:-1], many) + np.arange(many.sum())
         owner, diagonal = self.owner[source], np.repeat(hits, many) - self.place[source]
+        # Most texts share too few q-grams with any passage, whatever the diagonal.
+        likely = (np.bincount(owner, minlength=len(self.needed)) >= self.needed)[owner]
+        if not likely.any():
+            return []
+        owner, diagonal = owner[likely], diagonal[likely]
         # All q-grams of one copy lie within 2k + 1 diagonals, and so within one band of twice that width.
         step = 2 * self.budgets[owner] + 1
         low = np.floor_divide(diagonal, step)
-        bands = np.concatenate((np.stack((owner, low, step), 1), np.stack((owner, low - 1, step), 1)))
+        bands = np.stack((np.tile(owner, 2), np.concatenate((low, low - 1)), np.tile(step, 2)), 1)
         bands, counts = np.unique(bands, axis=0, return_counts=True)
-        sizes = np.array([len(p) for p in self.passages])[bands[:, 0]]
-        enough = counts >= sizes + 1 - _Q - _Q * self.budgets[bands[:, 0]]
+        enough = counts >= self.needed[bands[:, 0]]
         found: dict[tuple, dict] = {}
         for number, band, width in bands[enough].tolist():
             passage, most = self.passages[number], int(self.budgets[number])
