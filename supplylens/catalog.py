@@ -306,28 +306,42 @@ def gap_series(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
+def _landed(spark: SparkSession, folder: str, table: str) -> tuple[str, str]:
+    """Where a stream finds the files of ``table``, and their name pattern.
+
+    A table stored as a folder of part files is read from that folder. A single file can only be
+    picked by name from its parent folder.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}.parquet")
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (path.toString(), "*.parquet") if status.isDirectory() else (folder, f"{table}.parquet")
+
+
 def stock_stream_distinct_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the stock table file of ``folder`` through the deduplicating stream; return its output."""
+    """Stream the stock table of ``folder`` through the deduplicating stream; return its output."""
     run = run_folder(spark, "stock_stream_distinct_records")
+    landing, names = _landed(spark, folder, "stock")
     streams.stock_stream_distinct_records(
-        spark, folder, f"{run}/out", f"{run}/checkpoint", file_glob="stock.parquet"
+        spark, landing, f"{run}/out", f"{run}/checkpoint", file_glob=names
     )
     return streams.read_distinct_records(spark, f"{run}/out")
 
 
 def stock_stream_reporting_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the stock table file of ``folder`` through the reporting-count stream; return its totals."""
+    """Stream the stock table of ``folder`` through the reporting-count stream; return its totals."""
     run = run_folder(spark, "stock_stream_reporting_counts")
+    landing, names = _landed(spark, folder, "stock")
     streams.stock_stream_reporting_counts(
-        spark, folder, f"{run}/out", f"{run}/checkpoint", file_glob="stock.parquet"
+        spark, landing, f"{run}/out", f"{run}/checkpoint", file_glob=names
     )
     return streams.read_reporting_counts(spark, f"{run}/out")
 
 
 def shipments_stream_supply(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the shipments table file of ``folder`` through the supply stream; return its table."""
+    """Stream the shipments table of ``folder`` through the supply stream; return its table."""
     run = run_folder(spark, "shipments_stream_supply")
+    landing, names = _landed(spark, folder, "shipments")
     shipments_stream.shipments_stream_supply(
-        spark, folder, f"{run}/out", f"{run}/checkpoint", file_glob="shipments.parquet"
+        spark, landing, f"{run}/out", f"{run}/checkpoint", file_glob=names
     )
     return shipments_stream.read_stream_supply(spark, f"{run}/out")

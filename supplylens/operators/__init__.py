@@ -14,7 +14,6 @@ from .aggregates import (
     summarize_by_type,
 )
 from .cleaning import (
-    bigger_than_zero,
     clean_name,
     clean_names,
     filter_not_in,
@@ -26,7 +25,6 @@ from .cleaning import (
 )
 from .joins import (
     anti_join,
-    broadcast_if_small,
     left_join_aggregate,
     left_join_mapped,
     left_join_natural,
@@ -36,7 +34,7 @@ from .joins import (
 from .sets import conform_to, sort_rows, union_by_name
 
 __all__ = [
-    "anti_join", "approx_distinct", "bigger_than_zero", "broadcast_if_small", "clean_name",
+    "anti_join", "approx_distinct", "clean_name",
     "clean_names", "conform_to", "count_distinct_null_as_value", "count_in", "coverage_rate",
     "deduplicate", "filter_not_in", "find_duplicates", "flag", "group_count", "group_sum",
     "left_join_aggregate", "left_join_mapped", "left_join_natural", "pivot_presence",

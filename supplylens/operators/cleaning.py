@@ -91,8 +91,3 @@ def transform_by_type(
     excluded = set(exclude)
     cols = [f.name for f in df.schema.fields if f.name not in excluded and keep(f.dataType)]
     return df.withColumns({c: fn(F.col(f"`{c}`")) for c in cols})
-
-
-def bigger_than_zero(c: Column) -> Column:
-    """``c > 0``, the presence test applied to monthly counts."""
-    return c > 0

@@ -1,4 +1,4 @@
-"""Joins with explicit NULL semantics and size-checked broadcasting.
+"""Joins with explicit NULL semantics.
 
 The source analyses treat a missing key as equal to another missing key when joining and
 when testing membership, so every join here is null-safe unless told otherwise.
@@ -11,45 +11,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows below which a dimension table is broadcast to every task instead of shuffled.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcasting only when a bounded count proves it holds at most ``max_rows``.
-
-    The count stops reading after ``max_rows + 1`` rows, so the check is cheap even on a
-    table that turns out large; a large table is returned unchanged and joined by shuffle.
-    """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
-# Distinct values up to which a partition filter is applied as a literal list.
-DEFAULT_PRUNING_VALUES = 10_000
-
-
-def restrict_to_values(
-    df: DataFrame,
-    column: str,
-    values: DataFrame,
-    value_column: str,
-    max_values: int = DEFAULT_PRUNING_VALUES,
-) -> DataFrame:
+def restrict_to_values(df: DataFrame, column: str, values: DataFrame, value_column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` equals a value of ``values[value_column]``, plus rows where it is NULL.
 
-    Meant for ``df`` stored partitioned on ``column``, such as month folders that a new
-    extract touches. Up to ``max_values`` distinct values are read once (a bounded read) and
-    applied as a literal list, so Spark reads only the matching partitions. A larger set is
-    matched by a semi-join instead: exact, but it reads every partition. NULL rows are
-    always kept, since equality cannot match them.
+    Meant for ``df`` stored partitioned on ``column``, such as month folders that a new extract
+    touches. The values become a scalar subquery, so Spark reads only the matching partitions.
+    NULL rows are always kept, since equality cannot match them.
     """
-    wanted = values.select(F.col(value_column).alias("__value")).filter(F.col("__value").isNotNull()).distinct()
-    found = [r[0] for r in wanted.limit(max_values + 1).collect()]
-    missing = df.filter(F.col(column).isNull())
-    if len(found) <= max_values:
-        return df.filter(F.col(column).isin(found)).unionByName(missing)
-    return df.join(wanted, df[column] == wanted["__value"], "left_semi").unionByName(missing)
+    wanted = values.agg(F.collect_set(value_column)).scalar()
+    return df.filter(F.col(column).isNull() | F.array_contains(wanted, F.col(column)))
 
 
 def _key_pairs(on: Mapping[str, str] | Sequence[str] | str) -> list[tuple[str, str]]:

@@ -20,7 +20,6 @@ from .. import presets
 from ..functions import month_labels, percent_label, trailing_months
 from ..operators import (
     anti_join,
-    bigger_than_zero,
     count_distinct_null_as_value,
     find_duplicates,
     flag,
@@ -34,10 +33,6 @@ from ..operators import (
 RECORD = list(presets.STOCK_RECORD_COLUMNS)
 FACILITY_GROUP = list(presets.FACILITY_GROUP_COLUMNS)
 
-# Upper bound on distinct period labels collected to build a period grid; months of a
-# calendar, so it does not grow with the data.
-MAX_PERIOD_LABELS = 10_000
-
 
 # ---------------------------------------------------------------- sites
 
@@ -101,22 +96,11 @@ def unknown_site_codes(stock: DataFrame, indicators: DataFrame) -> DataFrame:
     )
 
 
-def _stock_periods(stock: DataFrame) -> list[str]:
-    labels = (
-        stock.select("period").filter(F.col("period").isNotNull()).distinct()
-        .limit(MAX_PERIOD_LABELS + 1).collect()
-    )
-    if len(labels) > MAX_PERIOD_LABELS:
-        raise ValueError(f"more than {MAX_PERIOD_LABELS} distinct stock periods")
-    return sorted(r[0] for r in labels)
-
-
 def site_match_rate_by_month(indicators: DataFrame, stock: DataFrame) -> DataFrame:
     """Per stock month and (operating unit, snu1): sites whose uid appears in that month's stock.
 
-    Every registry unit gets a row for every stock month. The month labels are a bounded
-    calendar dimension, so they are read once and expanded as a literal array; the match
-    counts come from an equi-join of the registry with the distinct (month, uid) pairs.
+    Every registry unit gets a row for every stock month. The month labels come
+    from a scalar subquery, which each unit expands; the match counts come from an equi-join of the registry with the distinct (month, uid) pairs.
     """
     registry = site_registry(indicators)
     units = registry.groupBy("operatingunit", "snu1").agg(F.count(F.lit(1)).alias("n"))
@@ -126,8 +110,8 @@ def site_match_rate_by_month(indicators: DataFrame, stock: DataFrame) -> DataFra
     hits = registry.join(codes, registry["orgunituid"] == codes["datim_code"], "inner").groupBy(
         "period", "operatingunit", "snu1"
     ).agg(F.count(F.lit(1)).alias("matches"))
-    periods = _stock_periods(stock)
-    grid = units.withColumn("period", F.explode(F.array(*[F.lit(p) for p in periods]).cast("array<string>")))
+    months = stock.agg(F.array_sort(F.collect_set("period"))).scalar()
+    grid = units.withColumn("period", F.explode(months))
     out = left_join_mapped(grid, hits, ["period", "operatingunit", "snu1"], "left")
     out = out.withColumn("matches", F.coalesce(F.col("matches"), F.lit(0)).cast("long"))
     return out.select(
@@ -405,6 +389,6 @@ def facilities_reporting_by_pivot(stock: DataFrame, periods: Sequence[str] | Non
     months = list(periods or month_labels(presets.REPORTING_FIRST_MONTH, presets.REPORTING_LAST_MONTH))
     presence = pivot_presence(stock.select("country", "facility", "period"), ["country", "facility"], "period", months)
     flags = transform_by_type(
-        presence, lambda t: isinstance(t, T.IntegerType), lambda c: bigger_than_zero(c).cast("long"), ["country", "facility"]
+        presence, lambda t: isinstance(t, T.IntegerType), lambda c: (c > 0).cast("long"), ["country", "facility"]
     )
     return summarize_by_type(flags.drop("facility"), ["country"])

@@ -111,11 +111,11 @@ STOCK_STATUSES = ("stocked_out", "understocked", "adequate", "overstocked", "unk
 
 # Expected shapes of period and cycle labels.
 LABEL_FORMATS = {
-    "order_lines.fiscal_year_funding": r"^FY[0-9]{2}$",
-    "kit_orders.planning_cycle": r"^COP[0-9]{2}$",
-    "supply_plan.planning_cycle": r"^COP[0-9]{2}$",
-    "indicators.period": r"^FY[0-9]{2}Q[1-4]$",
-    "stock.period": r"^[0-9]{4}-(0[1-9]|1[0-2])$",
+    "order_lines.fiscal_year_funding": r"^FY[0-9]{2}\z",
+    "kit_orders.planning_cycle": r"^COP[0-9]{2}\z",
+    "supply_plan.planning_cycle": r"^COP[0-9]{2}\z",
+    "indicators.period": r"^FY[0-9]{2}Q[1-4]\z",
+    "stock.period": r"^[0-9]{4}-(0[1-9]|1[0-2])\z",
 }
 
 # Text sentinel some extracts use for a missing value.

@@ -46,18 +46,22 @@ def scan_tsv(spark: SparkSession, path: str, schema: T.StructType, missing_text:
     return scan_csv(spark, path, schema, sep="\t", missing_text=missing_text)
 
 
+# How reports are written and read: headed, quotes doubled, spaces kept, NULL marked.
+REPORT_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\\N"}
+
+
 def write_report(df: DataFrame, path: str) -> None:
     """Write a report as headed CSV under ``path``, replacing an earlier copy.
 
-    The report is a folder of part files written in parallel; NULL is written as an
-    empty cell and reads back as NULL.
+    The report is a folder of part files written in parallel. Text keeps its outer spaces and line
+    breaks. NULL is written as ``\\N``, which tells it from empty text.
     """
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    df.write.mode("overwrite").options(**REPORT_FORMAT).csv(path)
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a report written by :func:`write_report` with its declared schema."""
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    return spark.read.schema(schema).options(**REPORT_FORMAT, multiLine=True, emptyValue="").csv(path)
 
 
 def stage_table(df: DataFrame, path: str) -> DataFrame:

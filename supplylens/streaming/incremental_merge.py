@@ -32,8 +32,6 @@ CONTRIBUTIONS_SCHEMA = T.StructType([
     T.StructField("batch", T.StringType()),
 ])
 CURATED_SCHEMA = T.StructType([*schemas.STOCK.fields, T.StructField("copies_seen", T.LongType())])
-# Period labels of one extract up to which they prune the contributions scan.
-MAX_PRUNED_PERIODS = 10_000
 VALUE_COLUMNS = [c for c in RECORD if c != "period"]
 
 
@@ -62,12 +60,10 @@ def merge_stock_batch(spark: SparkSession, batch: DataFrame, batch_name: str, cu
 def touched_contributions(spark: SparkSession, curated_dir: str, batch: DataFrame) -> DataFrame:
     """Stored contributions of the periods ``batch`` holds, read from those partitions only.
 
-    The batch's period labels become a literal partition filter (up to ``MAX_PRUNED_PERIODS``
-    labels; beyond that a semi-join reads every period). The NULL period, which the filter
-    cannot name, is always included; merging it again is idempotent.
+    The batch's period labels become a partition filter. The NULL period, which it cannot name, is always included; merging it again is idempotent.
     """
     stored = spark.read.schema(CONTRIBUTIONS_SCHEMA).parquet(f"{curated_dir}/contributions")
-    return restrict_to_values(stored, "period", batch, "period", MAX_PRUNED_PERIODS)
+    return restrict_to_values(stored, "period", batch, "period")
 
 
 def read_curated(spark: SparkSession, curated_dir: str) -> DataFrame:

@@ -19,9 +19,6 @@ from ..operators import anti_join, restrict_to_values
 
 RECORD = list(presets.STOCK_RECORD_COLUMNS)
 
-# Month labels of one batch up to which they prune the stored-presence scan.
-MAX_PRUNED_MONTHS = 10_000
-
 # Keyed state that outgrows executor memory must live in RocksDB rather than on the JVM heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -107,9 +104,9 @@ def _earlier_presence(spark: SparkSession, presence_dir: str, months: DataFrame,
     except AnalysisException:
         return spark.createDataFrame([], PRESENCE_SCHEMA)
     stored = stored.filter(F.col("batch_id") < batch_id).select("country", "period", "facility")
-    # A batch touches a few months, which become a literal partition filter on the stored
+    # A batch touches a few months, which become a partition filter on the stored
     # triples. Stored NULL-month triples are always kept; they can only match NULL-month presence.
-    return restrict_to_values(stored, "period", months, "month", MAX_PRUNED_MONTHS)
+    return restrict_to_values(stored, "period", months, "month")
 
 
 def _update_reporting_counts(out_dir: str):

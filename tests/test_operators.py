@@ -125,18 +125,6 @@ def test_typed_transforms(spark):
     assert summed.columns == ["c", "m1", "m2"]
 
 
-def test_broadcast_if_small_checks_size(spark):
-    from supplylens.operators import broadcast_if_small
-
-    small = spark.range(10)
-    big = spark.range(1000)
-    def plan(df):
-        return spark.range(5).join(df, "id")._jdf.queryExecution().optimizedPlan().toString()
-
-    assert "broadcast" in plan(broadcast_if_small(small, max_rows=100)).lower()
-    assert "strategy=broadcast" not in plan(broadcast_if_small(big, max_rows=100)).lower()
-
-
 def test_left_join_aggregate(spark):
     from supplylens.operators import left_join_aggregate
 
@@ -156,11 +144,7 @@ def test_restrict_to_values_prunes_and_keeps_missing(spark, scratch):
     spark.createDataFrame(rows, "period string, v int").write.partitionBy("period").parquet(f"{scratch}/stored")
     stored = spark.read.schema("v int, period string").parquet(f"{scratch}/stored")
     touched = spark.createDataFrame([("2023-02",), ("2023-03",), ("2023-03",), (None,), ("2024-01",)], "month string")
-    listed = restrict_to_values(stored, "period", touched, "month", max_values=10)
-    joined = restrict_to_values(stored, "period", touched, "month", max_values=1)
-    expected = [(2, "2023-02"), (3, "2023-03"), (4, None)]
-    assert sorted(tuple(r) for r in listed.collect()) == sorted(expected, key=str)
-    assert sorted(tuple(r) for r in joined.collect()) == sorted(expected, key=str)
-    executed = listed._jdf.queryExecution().executedPlan().toString()
-    scan = next(line for line in executed.splitlines() if "PartitionFilters" in line and "isnull" not in line)
-    assert "2023-02" in scan
+    listed = restrict_to_values(stored, "period", touched, "month")
+    assert sorted((tuple(r) for r in listed.collect()), key=str) == sorted([(2, "2023-02"), (3, "2023-03"), (4, None)], key=str)
+    scan = next(line for line in listed._jdf.queryExecution().executedPlan().toString().splitlines() if "PartitionFilters" in line)
+    assert "subquery" in scan.split("PartitionFilters")[1].split("]")[0]

@@ -142,3 +142,13 @@ def test_staging_twice_keeps_one_copy(spark):
     catalog.stage_standardized_orders(spark, folder("sf0.001")).count()
     again = catalog.stage_standardized_orders(spark, folder("sf0.001"))
     assert again.count() == n
+
+
+def test_report_keeps_its_text(spark, scratch):
+    from supplylens.sources.files import read_report, write_report
+
+    # Text made up for this test.
+    rows = [("  outer ", 1), ("line\nbreak", 2), ("", 3), (None, 4), ('a "quoted", cell', 5)]
+    df = spark.createDataFrame(rows, "name string, n int")
+    write_report(df, f"{scratch}/report")
+    assert [tuple(r) for r in read_report(spark, f"{scratch}/report", df.schema).orderBy("n").collect()] == rows

@@ -140,6 +140,19 @@ def test_merge_reads_only_touched_periods(spark, scratch):
         if "contributions" in line
     ]
     assert scans and all("PartitionFilters: []" not in line for line in scans)
-    assert any("2023-02" in line for line in scans)
+    assert all("subquery" in line for line in scans)
     periods = {r.period for r in affected.select(F.col("period").cast("string").alias("period")).distinct().collect()}
     assert periods <= {"2023-02", None}
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    from supplylens import catalog
+
+    for name in ("stock", "shipments"):
+        spark.read.parquet(f"{folder('odd')}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for query, batch in (
+        (catalog.stock_stream_distinct_records, catalog.stock_distinct_records), (catalog.shipments_stream_supply, catalog.shipped_supply),
+    ):
+        assert _multiset(query(spark, scratch)) == _multiset(batch(spark, folder("odd")))
+    counts = catalog.stock_stream_reporting_counts(spark, scratch)
+    assert _multiset(counts) == _multiset(catalog.facilities_reporting_long(spark, folder("odd")).select(counts.columns))
