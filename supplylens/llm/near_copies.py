@@ -159,9 +159,11 @@ def _pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
 
 
 def _once(pairs: DataFrame) -> DataFrame:
-    """Each pair in one order only."""
+    """Each pair in one order only, with what both orders share."""
     ends = F.array_sort(F.array(F.struct("a", "na"), F.struct(F.col("b").alias("a"), F.col("nb").alias("na"))))
-    return pairs.select(ends[0].alias("p"), ends[1].alias("q")).select("p.a", "p.na", "q.a", "q.na").toDF("a", "na", "b", "nb").distinct()
+    return pairs.select(ends[0].alias("p"), ends[1].alias("q"), "shared").select(
+        F.col("p.a").alias("a"), F.col("p.na").alias("na"), F.col("q.a").alias("b"), F.col("q.na").alias("nb"), "shared"
+    ).groupBy("a", "na", "b", "nb").agg(F.sum("shared").alias("shared"))
 
 
 def near_copies(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -199,7 +201,7 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 75) -> Data
         hubs = placed.join(placed.groupBy("gram").agg(F.min(shuffled).alias("hub")), "gram").where(shuffled == F.col("hub")).drop("hub")
         likely = first_of(_pairs(hubs, placed, percent), [F.desc("shared"), "a"], _HUBS)
         likely = first_of(_possible(likely, profiles, percent), [F.desc(F.col("common") / (F.col("na") + F.col("nb"))), "a"], _NEAREST)
-        links = stored(links.union(_linked(_once(likely), texts, width, percent)), "links")
+        links = stored(links.union(_linked(_once(likely.withColumnRenamed("common", "shared")), texts, width, percent)), "links")
         found = components(links, spark)
         placed = grams.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         placed = stored(placed, "shared-ngrams")
@@ -207,6 +209,9 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 75) -> Data
     main = sizes.groupBy("gram").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("parts")).where("parts > 1")
     mixed = placed.join(main, "gram")
     apart = _once(_pairs(mixed.where("component <> main"), mixed, percent))
+    # All n-grams that two first parts share are counted here. Beyond them, sets share at most what is left of one.
+    rest = F.expr(f"ceil(greatest(na, nb) * {percent} / 100.0) - 1")
+    apart = apart.where((100 + percent) * (F.col("shared") + rest) >= percent * (F.col("na") + F.col("nb")))
     more = _linked(_possible(apart, profiles, percent), texts, width, percent)
     found = components(links.union(more), spark)
     return sets.join(found, "doc_id", "left").select(
