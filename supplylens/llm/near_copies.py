@@ -22,9 +22,9 @@ from supplylens.session import ship_package
 
 #: Cells that count n-grams for the common order. Any order is right; a finer one leaves fewer pairs.
 _CELLS = 1 << 18
-#: Turns with other hubs each, hubs of a document whose bitmaps are looked at, and those it is then compared
-#: with. Any numbers are right, since the last step finds all that is missing.
-_TURNS, _HUBS, _NEAREST = 2, 12, 2
+#: Hubs of a document whose bitmaps are looked at, and those it is then compared with. Any numbers are
+#: right, since the last step finds all that is missing.
+_HUBS, _NEAREST = 12, 2
 #: Bytes of a document's bitmap.
 _BITMAP = 256
 
@@ -146,24 +146,27 @@ def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
     return map_columns(pairs.select("a", "b", "a_text", "b_text"), test, "a long, b long")
 
 
-def _pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+def _pairs(left: DataFrame, right: DataFrame, percent: int, earlier: str = "least(x.at, y.at)") -> DataFrame:
     """Pairs of different components that share n-grams and pass the length and position filters.
 
-    Returns a and na from ``left``, b and nb from ``right``, and the number of n-grams shared.
+    ``earlier`` is how many n-grams the two may share before the one that they meet at. Returns a and na
+    from ``left``, b and nb from ``right``, the number of n-grams shared, and how many can follow the last.
     """
+    after = "least(x.n - x.at, y.n - y.at) - 1L"
     both = left.alias("x").join(right.alias("y"), (F.col("x.gram") == F.col("y.gram")) & F.expr(f"""
         x.component <> y.component AND 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)
-        AND (100 + {percent}) * (least(x.at, y.at) + 1L + least(x.n - x.at, y.n - y.at) - 1) >= {percent} * (x.n + y.n)
+        AND (100 + {percent}) * ({earlier} + 1 + {after}) >= {percent} * (x.n + y.n)
     """))
-    return both.groupBy(F.col("x.doc_id").alias("a"), F.col("x.n").alias("na"), F.col("y.doc_id").alias("b"), F.col("y.n").alias("nb")).agg(F.count("*").alias("shared"))
+    pair = (F.col(c).alias(name) for c, name in (("x.doc_id", "a"), ("x.n", "na"), ("y.doc_id", "b"), ("y.n", "nb")))
+    return both.groupBy(*pair).agg(F.count("*").alias("shared"), F.min(F.expr(after)).alias("rest"))
 
 
 def _once(pairs: DataFrame) -> DataFrame:
     """Each pair in one order only, with what both orders share."""
     ends = F.array_sort(F.array(F.struct("a", "na"), F.struct(F.col("b").alias("a"), F.col("nb").alias("na"))))
-    return pairs.select(ends[0].alias("p"), ends[1].alias("q"), "shared").select(
-        F.col("p.a").alias("a"), F.col("p.na").alias("na"), F.col("q.a").alias("b"), F.col("q.na").alias("nb"), "shared"
-    ).groupBy("a", "na", "b", "nb").agg(F.sum("shared").alias("shared"))
+    return pairs.select(ends[0].alias("p"), ends[1].alias("q"), "shared", "rest").select(
+        F.col("p.a").alias("a"), F.col("p.na").alias("na"), F.col("q.a").alias("b"), F.col("q.na").alias("nb"), "shared", "rest"
+    ).groupBy("a", "na", "b", "nb").agg(F.sum("shared").alias("shared"), F.min("rest").alias("rest"))
 
 
 def near_copies(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -175,10 +178,9 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 75) -> Data
     null doc_id keeps its row and has no component.
 
     Equal sets are linked by their digests. Among the rest, each shared n-gram proposes one
-    hub to all who have it, and every document is compared with the likeliest of its hubs. Two such
-    turns connect most of a large group. Then only documents in
-    different components are compared, which finds every missing connection without all pairs
-    of a group.
+    hub to all who have it, and every document is compared with the likeliest of its hubs. That
+    connects most of a large group. Then only documents in different components are compared,
+    which finds every missing connection without all pairs of a group.
     """
     spark = documents.sparkSession
     sets, order = _sets(documents, width)
@@ -196,22 +198,22 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 75) -> Data
         return pairs.withColumn("rank", F.row_number().over(Window.partitionBy("b").orderBy(*order))).where(F.col("rank") <= most)
 
     links, placed = stored(same, "links"), grams.withColumn("component", F.col("doc_id"))
-    for turn in range(_TURNS):
-        shuffled = F.col("doc_id").bitwiseXOR(F.xxhash64("gram", F.lit(turn)))
-        hubs = placed.join(placed.groupBy("gram").agg(F.min(shuffled).alias("hub")), "gram").where(shuffled == F.col("hub")).drop("hub")
-        likely = first_of(_pairs(hubs, placed, percent), [F.desc("shared"), "a"], _HUBS)
-        likely = first_of(_possible(likely, profiles, percent), [F.desc(F.col("common") / (F.col("na") + F.col("nb"))), "a"], _NEAREST)
-        links = stored(links.union(_linked(_once(likely.withColumnRenamed("common", "shared")), texts, width, percent)), "links")
-        found = components(links, spark)
-        placed = grams.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        placed = stored(placed, "shared-ngrams")
+    shuffled = F.col("doc_id").bitwiseXOR(F.xxhash64("gram"))
+    hubs = placed.join(placed.groupBy("gram").agg(F.min(shuffled).alias("hub")), "gram").where(shuffled == F.col("hub")).drop("hub")
+    likely = first_of(_pairs(hubs, placed, percent), [F.desc("shared"), "a"], _HUBS)
+    likely = first_of(_possible(likely, profiles, percent), [F.desc(F.col("common") / (F.col("na") + F.col("nb"))), "a"], _NEAREST)
+    likely = likely.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = stored(links.union(_linked(likely, texts, width, percent)), "links")
+    found = components(links, spark)
+    placed = grams.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    placed = stored(placed, "shared-ngrams")
     sizes = placed.groupBy("gram", "component").count()
     main = sizes.groupBy("gram").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("parts")).where("parts > 1")
     mixed = placed.join(main, "gram")
-    apart = _once(_pairs(mixed.where("component <> main"), mixed, percent))
-    # All n-grams that two first parts share are counted here. Beyond them, sets share at most what is left of one.
-    rest = F.expr(f"ceil(greatest(na, nb) * {percent} / 100.0) - 1")
-    apart = apart.where((100 + percent) * (F.col("shared") + rest) >= percent * (F.col("na") + F.col("nb")))
+    # Similar documents meet at the first n-gram that they share, so nothing is shared before it. From there on
+    # all shared n-grams are counted up to the last that can be such a first one.
+    apart = _once(_pairs(mixed.where("component <> main"), mixed, percent, earlier="0"))
+    apart = apart.where((100 + percent) * (F.col("shared") + F.col("rest")) >= percent * (F.col("na") + F.col("nb")))
     more = _linked(_possible(apart, profiles, percent), texts, width, percent)
     found = components(links.union(more), spark)
     return sets.join(found, "doc_id", "left").select(
