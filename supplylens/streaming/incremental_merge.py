@@ -2,15 +2,13 @@
 
 Layout under the curated folder:
 
-- ``contributions/period=P/batch=B``: each batch's distinct records with their copy
-  count within that batch. Merging batch B again replaces exactly its own partitions,
-  so a repeated or re-run batch never adds anything.
-- ``table/period=P``: the curated table, one row per distinct record with
-  ``copies_seen`` summed over all batches. A merge rewrites only the periods the batch
-  touches, reading only those periods' contributions.
-
-Both writes use dynamic partition overwrite, so a merge stopped half way and run again
-rewrites the same partitions from the same inputs and leaves the same table.
+- ``contributions/month=M/batch=B``: each batch's distinct records with their copy count within that
+  batch. Merging batch B again replaces exactly its own folders, so it never adds anything.
+- ``table/month=M``: the curated table, one row per distinct record with ``copies_seen`` summed over
+  all batches. A merge rewrites only the months that the batch holds or held before.
+
+A merge stopped half way and run again rewrites the same folders from the same inputs and leaves the
+same table. A row with no copies marks a month that a corrected batch no longer holds.
 """
 
 from __future__ import annotations
@@ -18,63 +16,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from .. import presets, schemas
 from ..operators import restrict_to_values
+from .month_folders import month_key, read_months, write_months
 
 RECORD = list(presets.STOCK_RECORD_COLUMNS)
-# Stored layouts, read with these types rather than inferred from folder names, which would
-# type a period folder holding only missing months as VOID and a numeric batch name as a number.
+MONTH = T.StructField("month", T.StringType())
+# Stored layouts, read with these types rather than inferred from folder names.
 CONTRIBUTIONS_SCHEMA = T.StructType([
-    *schemas.STOCK.fields,
-    T.StructField("copies", T.LongType()),
-    T.StructField("batch", T.StringType()),
+    *schemas.STOCK.fields, T.StructField("copies", T.LongType()), MONTH, T.StructField("batch", T.StringType()),
 ])
-CURATED_SCHEMA = T.StructType([*schemas.STOCK.fields, T.StructField("copies_seen", T.LongType())])
-VALUE_COLUMNS = [c for c in RECORD if c != "period"]
+CURATED_SCHEMA = T.StructType([*schemas.STOCK.fields, T.StructField("copies_seen", T.LongType()), MONTH])
 
 
 def merge_stock_batch(spark: SparkSession, batch: DataFrame, batch_name: str, curated_dir: str) -> None:
-    """Upsert one stock extract, named ``batch_name``, into the curated table at ``curated_dir``."""
-    contributions = f"{curated_dir}/contributions"
-    counted = batch.select(*RECORD).groupBy(*RECORD).agg(F.count(F.lit(1)).alias("copies"))
-    (
-        counted.withColumn("batch", F.lit(batch_name))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("period", "batch")
-        .parquet(contributions)
-    )
-    affected = touched_contributions(spark, curated_dir, batch)
-    merged = affected.groupBy(*RECORD).agg(F.sum("copies").cast("long").alias("copies_seen"))
-    (
-        merged.select(*VALUE_COLUMNS, "copies_seen", "period")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("period")
-        .parquet(f"{curated_dir}/table")
-    )
-
-
-def touched_contributions(spark: SparkSession, curated_dir: str, batch: DataFrame) -> DataFrame:
-    """Stored contributions of the periods ``batch`` holds, read from those partitions only.
-
-    The batch's period labels become a partition filter. The NULL period, which it cannot name, is always included; merging it again is idempotent.
+    """Upsert one stock extract, named ``batch_name``, into the curated table at ``curated_dir``.
+
+    An extract delivered again under its name replaces what it brought before.
     """
-    stored = spark.read.schema(CONTRIBUTIONS_SCHEMA).parquet(f"{curated_dir}/contributions")
-    return restrict_to_values(stored, "period", batch, "period")
+    counted = batch.groupBy(*RECORD).agg(F.count(F.lit(1)).alias("copies")).withColumn("month", month_key())
+    held = _contributions(spark, curated_dir).filter(F.col("batch") == batch_name).select("month").distinct()
+    marks = held.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.STOCK], F.lit(0).cast("long").alias("copies"), "month")
+    write_months(counted.unionByName(marks).withColumn("batch", F.lit(batch_name)), f"{curated_dir}/contributions", "batch")
+    affected = touched_contributions(spark, curated_dir, batch_name)
+    write_months(affected.groupBy(*RECORD, "month").agg(F.sum("copies").alias("copies_seen")), f"{curated_dir}/table")
+
+
+def _contributions(spark: SparkSession, curated_dir: str) -> DataFrame:
+    return read_months(spark, f"{curated_dir}/contributions", CONTRIBUTIONS_SCHEMA)
+
+
+def touched_contributions(spark: SparkSession, curated_dir: str, batch_name: str) -> DataFrame:
+    """All batches' contributions to the months of ``batch_name``, read from those folders only."""
+    stored = _contributions(spark, curated_dir)
+    return restrict_to_values(stored, "month", stored.filter(F.col("batch") == batch_name), "month")
 
 
 def read_curated(spark: SparkSession, curated_dir: str) -> DataFrame:
     """The curated stock table: 16 record columns plus ``copies_seen``."""
-    table = spark.read.schema(CURATED_SCHEMA).parquet(f"{curated_dir}/table")
-    return table.select(*RECORD, "copies_seen")
+    return read_months(spark, f"{curated_dir}/table", CURATED_SCHEMA).filter("copies_seen > 0").select(*RECORD, "copies_seen")
 
 
 def merged_batches(spark: SparkSession, curated_dir: str) -> DataFrame:
     """Names of the batches merged so far, one row each."""
-    try:
-        return spark.read.schema(CONTRIBUTIONS_SCHEMA).parquet(f"{curated_dir}/contributions").select("batch").distinct()
-    except AnalysisException:
-        return spark.createDataFrame([], "batch string")
+    return _contributions(spark, curated_dir).select("batch").distinct()

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from .. import presets, schemas
 from ..functions import fiscal_quarter, lookup_values, months_of_treatment, shipment_months
 from ..operators import sum_or_zero
+from .month_folders import publish, read_published
 from .stock_streams import use_disk_backed_state
 
 SUPPLY_SCHEMA = T.StructType([
@@ -34,8 +35,8 @@ def shipments_stream_supply(
     """Maintain shipped months of treatment per country and quarter as shipment files land.
 
     A running aggregate keyed by (country, quarter) holds one small state row per key;
-    each micro-batch rewrites the complete result table under ``out_dir``, so a replayed
-    batch writes the same table again. A shipment received long ago adds to its own
+    each micro-batch publishes the complete result as a new version under ``out_dir``, so a
+    replayed batch writes the same version again. A shipment received long ago adds to its own
     quarter whenever it arrives.
     """
     use_disk_backed_state(spark)
@@ -51,12 +52,12 @@ def shipments_stream_supply(
     )
     totals = labelled.groupBy("country", "mer_pd").agg(sum_or_zero("MoT").alias("MoT"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        publish(batch, out_dir, batch_id)
 
     writer = (
         totals.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        .foreachBatch(update)
         .option("checkpointLocation", checkpoint_dir)
     )
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -67,4 +68,4 @@ def shipments_stream_supply(
 
 def read_stream_supply(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest complete table written by :func:`shipments_stream_supply`."""
-    return spark.read.schema(SUPPLY_SCHEMA).parquet(out_dir)
+    return read_published(spark, out_dir, SUPPLY_SCHEMA)

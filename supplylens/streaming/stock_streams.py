@@ -12,12 +12,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from .. import presets, schemas
-from ..operators import anti_join, restrict_to_values
-
-RECORD = list(presets.STOCK_RECORD_COLUMNS)
+from .. import schemas
+from .month_folders import add_unseen, publish, read_months, read_published
 
 # Keyed state that outgrows executor memory must live in RocksDB rather than on the JVM heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,40 +53,28 @@ def stock_stream_distinct_records(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Continuously append each never-seen 16-column stock record to a Parquet table.
+    """Continuously add each never-seen 16-column stock record to a table in month folders.
 
-    Deduplication state is keyed on the full record (NULL equal to NULL) and kept in the
-    checkpoint; the file sink commits each micro-batch exactly once. With
-    ``available_now`` the call processes everything that has landed and returns the
-    finished query; otherwise it returns the running query.
+    Each micro-batch first removes its own repeats, then the records that earlier batches stored for
+    the same months (NULL equal to NULL). No record is kept in streaming state. A batch replayed after
+    a restart writes the same files again. With ``available_now`` the call processes everything that
+    has landed and returns the finished query; otherwise it returns the running query.
     """
-    use_disk_backed_state(spark)
-    deduped = read_stock_stream(spark, source_dir, file_glob, max_files_per_trigger).dropDuplicates(RECORD)
-    writer = (
-        deduped.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .option("path", out_dir)
-    )
-    return _run(writer, available_now)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        add_unseen(batch, schemas.STOCK.fields, out_dir, batch_id)
 
+    stream = read_stock_stream(spark, source_dir, file_glob, max_files_per_trigger)
+    return _run(stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint_dir), available_now)
 
-def read_distinct_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The committed rows of a distinct-records stream output."""
-    return spark.read.schema(schemas.STOCK).parquet(out_dir)
 
+def read_distinct_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows stored by :func:`stock_stream_distinct_records`."""
+    return read_months(spark, out_dir, schemas.STOCK).select(*schemas.STOCK.fieldNames())
 
-PRESENCE_SCHEMA = T.StructType([
-    T.StructField("country", T.StringType()),
-    T.StructField("period", T.StringType()),
-    T.StructField("facility", T.StringType()),
-])
 
-# Stored triples, read with these types rather than inferred from folder names (a month
-# folder holding only missing months would be typed VOID).
-STORED_PRESENCE_SCHEMA = T.StructType([*PRESENCE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+PRESENCE_FIELDS = [T.StructField(name, T.StringType()) for name in ("country", "period", "facility")]
 
-DELTA_SCHEMA = T.StructType([
+COUNTS_SCHEMA = T.StructType([
     T.StructField("country", T.StringType()),
     T.StructField("period", T.StringType()),
     T.StructField("facilities", T.LongType()),
@@ -97,75 +82,28 @@ DELTA_SCHEMA = T.StructType([
 ])
 
 
-def _earlier_presence(spark: SparkSession, presence_dir: str, months: DataFrame, batch_id: int) -> DataFrame:
-    """Triples recorded by earlier batches, read only for the months this batch touches."""
-    try:
-        stored = spark.read.schema(STORED_PRESENCE_SCHEMA).parquet(presence_dir)
-    except AnalysisException:
-        return spark.createDataFrame([], PRESENCE_SCHEMA)
-    stored = stored.filter(F.col("batch_id") < batch_id).select("country", "period", "facility")
-    # A batch touches a few months, which become a partition filter on the stored
-    # triples. Stored NULL-month triples are always kept; they can only match NULL-month presence.
-    return restrict_to_values(stored, "period", months, "month")
-
-
 def _update_reporting_counts(out_dir: str):
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        presence_dir = f"{out_dir}/presence"
-        delta_dir = f"{out_dir}/deltas"
-        # The batch feeds three reads (its months, its new triples, its row counts). Keeping
-        # the three columns they use saves re-reading the extract files; a lost block is
+        # The batch is read for its months, its new facilities and its row counts. A lost block is
         # recomputed from the replayable source.
         narrow = batch.select("country", "period", "facility").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            presence = narrow.distinct()
-            months = presence.select(F.col("period").alias("month")).distinct()
-            seen = _earlier_presence(spark, presence_dir, months, batch_id)
-            new = anti_join(presence, seen, ["country", "period", "facility"])
-            (
-                new.withColumn("batch_id", F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("period", "batch_id")
-                .parquet(presence_dir)
-            )
-            added = (
-                spark.read.schema(STORED_PRESENCE_SCHEMA).parquet(presence_dir)
-                .filter(F.col("batch_id") == batch_id)
-                .select("country", "period", "facility")
+            new = add_unseen(narrow, PRESENCE_FIELDS, f"{out_dir}/presence", batch_id)
+            none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+            totals = (
+                read_published(batch.sparkSession, f"{out_dir}/counts", COUNTS_SCHEMA, before=batch_id)
+                .unionByName(new.select("country", "period", one.alias("facilities"), none.alias("rows")))
+                .unionByName(narrow.select("country", "period", none.alias("facilities"), one.alias("rows")))
                 .groupBy("country", "period")
-                .agg(F.count(F.lit(1)).alias("facilities"))
+                .agg(F.sum("facilities").alias("facilities"), F.sum("rows").alias("rows"))
             )
-            rows = narrow.groupBy("country", "period").agg(F.count(F.lit(1)).alias("rows"))
-            delta = _combine_increments(rows, added)
-            delta.write.mode("overwrite").parquet(f"{delta_dir}/batch_id={batch_id}")
+            publish(totals, f"{out_dir}/counts", batch_id)
         finally:
             narrow.unpersist()
-        totals = reporting_counts_from_deltas(spark, out_dir)
-        totals.write.mode("overwrite").parquet(f"{out_dir}/counts")
 
     return update
 
 
-def _combine_increments(rows: DataFrame, added: DataFrame) -> DataFrame:
-    """Row and new-facility increments per (country, month); NULL keys group together."""
-    keyed = rows.select("country", "period", F.lit(0).cast("long").alias("facilities"), F.col("rows").cast("long"))
-    more = added.select("country", "period", F.col("facilities").cast("long"), F.lit(0).cast("long").alias("rows"))
-    return keyed.unionByName(more).groupBy("country", "period").agg(
-        F.sum("facilities").alias("facilities"), F.sum("rows").alias("rows")
-    )
-
-
-def reporting_counts_from_deltas(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current facilities-reporting counts: the per-batch increments summed per country and month."""
-    deltas = spark.read.parquet(f"{out_dir}/deltas")
-    return deltas.groupBy("country", "period").agg(
-        F.sum("facilities").cast("long").alias("facilities"),
-        F.sum("rows").cast("long").alias("rows"),
-    )
-
-
 def stock_stream_reporting_counts(
     spark: SparkSession,
     source_dir: str,
@@ -177,12 +115,10 @@ def stock_stream_reporting_counts(
 ):
     """Keep facilities (distinct names, NULL one name) and rows per country and month up to date.
 
-    Each micro-batch records the (country, month, facility) triples it is first to see and
-    its row counts as increments under its batch number, then rewrites the small totals
-    table ``out_dir/counts``. Stored triples are partitioned by month, so a batch reads only
-    the months it touches. Increments are written by batch number and new triples are
-    judged only against earlier batches, so replaying a batch after a restart rewrites the
-    same files instead of counting twice. A late month simply adds to its own group.
+    Each micro-batch stores the (country, month, facility) triples it is first to see, and publishes
+    new totals: those of the batch before plus its own. Only the stored triples of its own months are
+    read. A batch replayed after a restart starts from the same earlier totals, so nothing counts
+    twice. A late month simply adds to its own group.
     """
     stream = read_stock_stream(spark, source_dir, file_glob, max_files_per_trigger)
     writer = (
@@ -193,7 +129,5 @@ def stock_stream_reporting_counts(
 
 
 def read_reporting_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The totals table kept by :func:`stock_stream_reporting_counts`."""
-    return spark.read.schema(DELTA_SCHEMA).parquet(f"{out_dir}/counts").select(
-        "country", "period", "facilities", "rows"
-    )
+    """The newest totals published by :func:`stock_stream_reporting_counts`."""
+    return read_published(spark, f"{out_dir}/counts", COUNTS_SCHEMA)

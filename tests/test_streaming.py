@@ -133,16 +133,41 @@ def test_merge_reads_only_touched_periods(spark, scratch):
     incremental_merge.merge_stock_batch(spark, stock.filter(F.col("period") < "2023-06"), "early", curated)
     # An extract read from its files: its months are known only when it is read.
     stock.filter(F.col("period") == "2023-02").write.parquet(f"{scratch}/extract")
-    batch = spark.read.parquet(f"{scratch}/extract")
-    affected = incremental_merge.touched_contributions(spark, curated, batch)
+    incremental_merge.merge_stock_batch(spark, spark.read.parquet(f"{scratch}/extract"), "again", curated)
+    affected = incremental_merge.touched_contributions(spark, curated, "again")
     scans = [
         line for line in affected._jdf.queryExecution().executedPlan().toString().splitlines()
         if "contributions" in line
     ]
     assert scans and all("PartitionFilters: []" not in line for line in scans)
-    assert all("subquery" in line for line in scans)
+    assert any("subquery" in line for line in scans)
     periods = {r.period for r in affected.select(F.col("period").cast("string").alias("period")).distinct().collect()}
-    assert periods <= {"2023-02", None}
+    assert periods == {"2023-02"}
+
+
+def test_corrected_extract_replaces_its_months(spark, scratch):
+    """The extracts are made up from a few stock rows, some with an empty or missing month."""
+    stock = tables.load(spark, folder("odd"), "stock").filter("period = '2023-01'").limit(40)
+    curated = f"{scratch}/curated"
+    empty, missing = (stock.withColumn("period", F.lit(p).cast("string")) for p in ("", None))
+    first = stock.unionByName(empty).unionByName(missing).repartition(7)
+    incremental_merge.merge_stock_batch(spark, first, "january", curated)
+    counted = lambda df: _multiset(df.groupBy(*schemas.STOCK.fieldNames()).count())
+    assert _multiset(incremental_merge.read_curated(spark, curated)) == counted(first)
+    assert sum(f.endswith(".parquet") for _, _, files in os.walk(f"{curated}/table") for f in files) <= 3
+    incremental_merge.merge_stock_batch(spark, empty, "january", curated)
+    assert _multiset(incremental_merge.read_curated(spark, curated)) == counted(empty)
+
+
+def test_replayed_batch_changes_nothing(spark, scratch):
+    stock = tables.load(spark, folder("odd"), "stock").limit(200)
+    empty = stock.withColumn("period", F.lit(""))
+    update = stock_streams._update_reporting_counts(scratch)
+    for batch_id, batch in ((0, stock), (1, stock.unionByName(empty)), (1, stock.unionByName(empty))):
+        update(batch, batch_id)
+    expected = reporting.facilities_reporting_long(stock.unionByName(stock).unionByName(empty))
+    got = stock_streams.read_reporting_counts(spark, scratch)
+    assert _multiset(got) == _multiset(expected.select(got.columns))
 
 
 def test_streams_read_tables_stored_as_folders(spark, scratch):
