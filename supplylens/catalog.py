@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import demand, jobs, procurement, reporting
+from .functions import cycle_to_fiscal_year
+from .plans import demand, jobs, procurement, reporting, shortfalls
 from .sources import files, tables
 from .session import output_folder, run_folder
 from .streaming import shipments_stream
@@ -303,6 +304,39 @@ def gap_series(spark: SparkSession, folder: str) -> DataFrame:
     return demand.gap_series(demand_supply_gap(spark, folder))
 
 
+# ---------------------------------------------------------------- shortfalls
+
+
+def stock_out_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return shortfalls.stock_out_episodes(load_stock(spark, folder))
+
+
+def patients_at_stocked_out_sites(spark: SparkSession, folder: str) -> DataFrame:
+    return shortfalls.patients_at_stocked_out_sites(load_indicators(spark, folder), load_stock(spark, folder))
+
+
+def near_miss_site_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return shortfalls.near_miss_site_codes(unknown_site_codes(spark, folder), load_indicators(spark, folder))
+
+
+def planned_never_ordered(spark: SparkSession, folder: str) -> DataFrame:
+    return shortfalls.planned_never_ordered(
+        plan_arv_totals(spark, folder), order_arv_totals(spark, folder), load_crosswalk(spark, folder)
+    )
+
+
+def planned_vs_procured_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return shortfalls.planned_vs_procured_cost(
+        plan_cost_by_country_year(spark, folder), order_value_by_country_year(spark, folder)
+    )
+
+
+def tld_supply_review(spark: SparkSession, folder: str) -> DataFrame:
+    plan = prepare_plan(spark, folder).withColumn("fiscal_year", cycle_to_fiscal_year("planning_cycle"))
+    orders = procurement.order_months_of_treatment(prepare_orders(spark, folder))
+    return shortfalls.tld_supply_review(plan, orders, shipped_supply(spark, folder), expected_demand(spark, folder))
+
+
 # ---------------------------------------------------------------- streaming
 
 
