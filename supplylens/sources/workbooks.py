@@ -157,7 +157,7 @@ def _typed(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
             serial = text.try_cast("double")
             as_date = F.when(
                 serial.isNotNull(), F.date_add(F.lit(SERIAL_EPOCH).cast("date"), F.floor(serial).cast("int"))
-            ).otherwise(text.try_cast("date"))
+            ).otherwise(strict_cast(df, f.name, f.dataType, table))
             cols.append(as_date.alias(f.name))
         else:
             cols.append(strict_cast(df, f.name, f.dataType, table))

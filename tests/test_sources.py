@@ -11,6 +11,7 @@ import os
 import pytest
 from conftest import folder
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from workbook_files import workbook_bytes
 
 from supplylens import schemas
@@ -152,3 +153,14 @@ def test_report_keeps_its_text(spark, scratch):
     df = spark.createDataFrame(rows, "name string, n int")
     write_report(df, f"{scratch}/report")
     assert [tuple(r) for r in read_report(spark, f"{scratch}/report", df.schema).orderBy("n").collect()] == rows
+
+
+def test_unreadable_workbook_date_fails(spark, scratch):
+    schema = T.StructType([T.StructField("day", T.DateType())])
+    for name, cell in (("good", "2023-10-15"), ("bad", "15/10/2023")):
+        with open(f"{scratch}/{name}.xlsx", "wb") as fh:
+            fh.write(workbook_bytes({"s": [["day"], [cell]]}))
+    good = workbooks.ingest_workbooks(spark, scratch, schema, file_glob="good.xlsx")
+    assert str(good.first().day) == "2023-10-15"
+    with pytest.raises(Exception, match="cannot be read as date"):
+        workbooks.ingest_workbooks(spark, scratch, schema).collect()
