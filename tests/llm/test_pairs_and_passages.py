@@ -46,6 +46,18 @@ def test_shared_passage_is_cut_from_the_later_document(documents, texts, nothing
     assert passages.repeated_passages(nothing).count() == 0
 
 
+def test_every_similar_paragraph_is_found(spark):
+    texts, parts = [], []
+    for i in range(200):
+        passage = small_corpus.sentence(10_000 + i, 60).split()
+        texts += [" ".join(passage), " ".join((small_corpus.sentence(20_000 + i, 30), *passage[20:43], "changed", small_corpus.sentence(30_000 + i, 30)))]
+    for i, text in enumerate(texts):
+        parts += [(i, shingles(" ".join(text.split()[a : a + passages.PARAGRAPH]))) for a in passages.paragraphs(words.word_hashes(text)[0])]
+    similar = {b for (a, x), (b, y) in itertools.combinations(parts, 2) if a < b and 4 * len(x & y) >= 3 * len(x | y)}
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(similar) > 10 and similar <= {r.doc_id for r in found}
+
+
 def test_any_shared_fifty_words_hold_a_common_paragraph():
     chance = np.random.default_rng(5)
     for _ in range(200):
