@@ -58,6 +58,13 @@ def test_every_similar_paragraph_is_found(spark):
     assert len(similar) > 10 and similar <= {r.doc_id for r in found}
 
 
+def test_a_passage_is_reported_wherever_it_stands(spark):
+    passage, *others = (small_corpus.sentence(4000 + i, 60) for i in range(4))
+    rows = [(1, passage), (2, " ".join((others[0], passage, others[1], passage, others[2])))]
+    (found,) = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [s.start // 60 for s in found.spans] == [1, 3]
+
+
 def test_any_shared_fifty_words_hold_a_common_paragraph():
     chance = np.random.default_rng(5)
     for _ in range(200):
