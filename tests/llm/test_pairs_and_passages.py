@@ -65,6 +65,14 @@ def test_a_passage_is_reported_wherever_it_stands(spark):
     assert [s.start // 60 for s in found.spans] == [1, 3]
 
 
+def test_repeats_are_cut_to_their_ends(spark):
+    names = iter(range(10_000))
+    sides, shared = ([" ".join(f"w{next(names)}" for _ in range(50)) for _ in range(n)] for n in (80, 20))
+    rows = [(i, f"{sides[i]} {shared[i % 20]} {sides[i + 40]}") for i in range(40)]
+    found = {r.doc_id: r.spans for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: [(50, 100)] for i in range(20, 40)}
+
+
 def test_any_shared_fifty_words_hold_a_common_paragraph():
     chance = np.random.default_rng(5)
     for _ in range(200):
