@@ -89,12 +89,12 @@ class ToxicityModel:
         return float(_sigmoid(self.logit(buckets) + self.shift[group]))
 
 
-def _start(texts: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
+def _start(texts: list[np.ndarray], toxic: np.ndarray, weights: np.ndarray) -> ToxicityModel:
     """Embeddings whose first number is how much likelier toxic texts hold the bucket's words."""
     seen = np.zeros((2, _BUCKETS))
-    for buckets, label in zip(texts, toxic):
-        seen[int(label), np.unique(buckets)] += 1
-    share = (toxic.sum() + 1) / (len(toxic) + 2)
+    for buckets, label, weight in zip(texts, toxic, weights):
+        seen[int(label), np.unique(buckets)] += weight
+    share = (weights[toxic].sum() + 1) / (weights.sum() + 2)
     toward = (seen[1] + _DOUBT * share) / (seen.sum(0) + _DOUBT)
     odds = np.log(toward / (1 - toward)) - np.log(share / (1 - share))
     chance = np.random.default_rng(7)
@@ -106,10 +106,13 @@ def _start(texts: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
     return ToxicityModel(embeddings, filters, np.full(len(_WIDTHS) * _FILTERS, 0.1), -2.0, np.zeros(len(FUNCTION_WORDS) + 1))
 
 
-def fit(texts: list[np.ndarray], groups: np.ndarray, toxic: np.ndarray, epochs: int = 6, rate: float = 0.05) -> ToxicityModel:
-    """Trains on encoded texts and labels with AdaGrad; every fifth text only sets the thresholds."""
+def fit(texts: list[np.ndarray], groups: np.ndarray, toxic: np.ndarray, weights: np.ndarray, epochs: int = 6, rate: float = 0.05) -> ToxicityModel:
+    """Trains on encoded texts and labels with AdaGrad; every fifth text only sets the thresholds.
+
+    A text counts as often as its weight says; the weights' mean is 1.
+    """
     keep = np.arange(len(texts)) % 5 > 0
-    model = _start([t for t, k in zip(texts, keep) if k], toxic[keep])
+    model = _start([t for t, k in zip(texts, keep) if k], toxic[keep], weights[keep])
     rows, chance = np.flatnonzero(keep), np.random.default_rng(11)
     past = [np.full(x.shape, 1e-2) for x in (model.embeddings, *model.filters, model.output)]
     past_bias = 1e-2
@@ -121,6 +124,7 @@ def fit(texts: list[np.ndarray], groups: np.ndarray, toxic: np.ndarray, epochs:
             error = float(_sigmoid(np.maximum(best, 0) @ model.output + model.bias)) - toxic[i]
             if abs(error) < 1e-3:
                 continue
+            error *= weights[i]
             back = error * model.output * (best > 0)
             grad = error * np.maximum(best, 0)
             past[-1] += grad**2
@@ -140,38 +144,40 @@ def fit(texts: list[np.ndarray], groups: np.ndarray, toxic: np.ndarray, epochs:
                         rows_at = bucket[at[real]]
                         np.add.at(past[0], rows_at, to_words**2)
                         np.add.at(model.embeddings, rows_at, -0.2 * rate * to_words / np.sqrt(past[0][rows_at]))
-    _calibrate(model, np.array([model.logit(texts[i]) for i in np.flatnonzero(~keep)]), groups[~keep], toxic[~keep])
+    _calibrate(model, np.array([model.logit(texts[i]) for i in np.flatnonzero(~keep)]), groups[~keep], toxic[~keep], weights[~keep])
     return model
 
 
-def _threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
+def _threshold(logits: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> float:
     """The middle of the gap between scores that gives the best F1."""
     order = np.argsort(-logits)
-    logits, hits = logits[order], np.cumsum(toxic[order])
-    f1 = 2 * hits / (np.arange(1, len(hits) + 1) + toxic.sum())
+    logits, hits = logits[order], np.cumsum((weights * toxic)[order])
+    f1 = 2 * hits / (np.cumsum(weights[order]) + hits[-1])
     best = int(f1.argmax())
     return float((logits[best] + logits[best + 1]) / 2) if best + 1 < len(logits) else float(logits[best] - 0.5)
 
 
-def _calibrate(model: ToxicityModel, logits: np.ndarray, groups: np.ndarray, toxic: np.ndarray, least: int = 20) -> None:
+def _calibrate(model: ToxicityModel, logits: np.ndarray, groups: np.ndarray, toxic: np.ndarray, weights: np.ndarray, least: int = 20) -> None:
     """Moves each language's best threshold to CUT; languages with few toxic texts use the common one."""
     if not toxic.any():
         return
     target = np.log(CUT / (1 - CUT))
-    model.shift[:] = target - _threshold(logits, toxic)
+    model.shift[:] = target - _threshold(logits, toxic, weights)
     for group in range(len(model.shift)):
         own = groups == group
         if toxic[own].sum() >= least and (~toxic[own]).sum() >= least:
-            model.shift[group] = target - _threshold(logits[own], toxic[own])
+            model.shift[group] = target - _threshold(logits[own], toxic[own], weights[own])
 
 
 def train(documents: DataFrame, labels: DataFrame, most: int = 4000) -> ToxicityModel | None:
     """Learns from ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     At most ``most`` toxic and ``most`` other documents are used, whole; their word
-    buckets reach the driver. Returns None when either kind is missing.
+    buckets reach the driver. Each kind weighs as much as all its labelled documents, so the thresholds
+    don't depend on ``most``. Returns None when either kind is missing.
     """
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     chosen = sampled(known.where("toxic = 1"), "doc_id", most).union(sampled(known.where("toxic = 0"), "doc_id", most))
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
 
@@ -185,7 +191,8 @@ def train(documents: DataFrame, labels: DataFrame, most: int = 4000) -> Toxicity
     if not toxic.any() or toxic.all():
         return None
     coded = [np.asarray(x.values, np.int64).reshape(-1, 1 + len(_HEADS)) for x in rows.column("buckets")]
-    return fit(coded, rows.column("language").to_numpy(), toxic)
+    weights = np.where(toxic, *(max(1, counts[kind] / most) for kind in (1, 0)))
+    return fit(coded, rows.column("language").to_numpy(), toxic, weights / weights.mean())
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:

@@ -44,6 +44,16 @@ def test_models_without_labels(documents, nothing):
     assert {r.score for r in toxicity.score_toxicity(documents, None).collect()} == {0.0}
 
 
+def test_toxicity_threshold_follows_all_labels_not_the_sample(spark):
+    # Made-up words: "vile" is always toxic, "rough" in one of eleven texts.
+    kinds = ["vile"] * 100 + ["rough"] * 60 + ["rough"] * 600 + ["calm"] * 2400
+    rows = [(i, f"{word} {small_corpus.sentence(i, 6)}", int(i < 160)) for i, word in enumerate(kinds)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(table, table, most=160)
+    called = [np.mean([model.score(t) >= toxicity.CUT for _, t, _ in rows[a:b]]) for a, b in ((0, 100), (100, 760), (760, 3160))]
+    assert called[0] > 0.8 and max(called[1:]) < 0.2
+
+
 @needs_tokenizers
 def test_byte_pairs_equal_tiktoken():
     import tiktoken
