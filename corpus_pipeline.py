@@ -23,8 +23,21 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return docs.where(quality.quality_score(model) >= 0.3)
 
 
+def _without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """One row for each doc_id and text; only rows whose doc_id is null or repeated are shuffled."""
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"), "repeated-ids")
+    single = having_ids(docs.where("doc_id IS NOT NULL"), repeated, "left_anti")
+    several = having_ids(docs, repeated).unionByName(docs.where("doc_id IS NULL"))
+    return single.unionByName(several.dropDuplicates(["doc_id", "text"])).select(*docs.columns)
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps of each group of near copies the document with the smallest doc_id."""
+    """Keeps of each group of near copies the document with the smallest doc_id.
+
+    Rows that repeat both doc_id and text stay once. Documents with a null doc_id are only compared
+    with each other, and only for equal text.
+    """
+    docs = _without_repeated_rows(docs)
     groups = near_copies.near_copies(docs)
     return having_ids(docs, stored(groups.where("doc_id <> component_id").select("doc_id"), "near-copies"), "left_anti")
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 import small_corpus
 from supplylens.llm import leaks, near_copies, passages, top_products, words
 from supplylens.llm.components import components
@@ -32,6 +33,13 @@ def test_near_copies_equal_brute_force(documents, texts, nothing):
     assert near_copies.near_copies(nothing).count() == 0
 
 
+def test_repeated_rows_stay_once(spark):
+    one, two = small_corpus.sentence(1, 40), small_corpus.sentence(2, 40)
+    docs = spark.createDataFrame([(one, 1), (one, 1), (one, 2), (two, None), (two, None), (one + " end", 3), (two[::-1], 4)], "text string, doc_id long")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(((r.text, r.doc_id) for r in kept), key=str) == sorted([(one, 1), (two, None), (two[::-1], 4)], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {tuple(r) for r in components(links, spark).collect()} == {(i, 0) for i in range(41)}
