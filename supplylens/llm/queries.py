@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplylens.llm import byte_pairs, language, leaks, near_copies, passages, quality, token_records, top_products, toxicity
+from supplylens.llm.chat_templates import digest_conversations, format_conversations
+from supplylens.llm.components import stored
+from supplylens.llm.periodic_runs import periodic_runs
 from supplylens.llm.texts import in_fold
+from supplylens.llm.vector_codes import compress_vectors
 from supplylens.session import run_folder
 
 
@@ -81,3 +86,32 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id", F.transform("embedding", lambda x: F.when(F.isnan(x) | (F.abs(x) == float("inf")), x.cast("double")).otherwise(F.floor(x.cast("double") * 64).cast("double"))).alias("vector")
     )
     return top_products.top_products(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Formats conversations (conv_id, turn, role, text) for training and describes what the output holds."""
+    return digest_conversations(format_conversations(conversations))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings compressed to eight codes each, with each vector's error and that of all with its label."""
+    found = compress_vectors(_table(spark, folder, "embeddings").withColumnRenamed("embedding", "vector"))
+    codes = stored(found.codes, "vector-codes")
+    errors = codes.groupBy(F.col("label").alias("own")).agg(F.sum("error").alias("label_error"))
+    books = hashlib.sha256(",".join(map(str, found.codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("own"))).select("vec_id", "code", "error", "label_error", F.lit(books).alias("codebooks_sha256"))
+
+
+def document_runs(documents: DataFrame) -> DataFrame:
+    """Periodic runs of words in documents (doc_id, text): their number, the longest one, and digests.
+
+    runs_sha256 covers a line ``start,length,period`` for each run, collapsed_sha256 the text with one period of each.
+    """
+    longest = F.expr("reduce(runs, CAST(NULL AS struct<start: long, length: long, period: long>), (best, r) -> CASE WHEN r.length <= best.length THEN best ELSE r END)")
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period)), "\n")
+    return periodic_runs(documents).withColumn("best", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
