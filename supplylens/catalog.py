@@ -1,4 +1,4 @@
-"""Ready-to-run queries over a folder holding the seven input tables as Parquet.
+"""Ready-to-run queries over a folder holding the input tables as Parquet.
 
 Each function takes a session and the folder (``order_lines.parquet``, ``stock.parquet``,
 ...) and returns a lazy DataFrame; nothing is computed until the caller acts on it.
@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .functions import cycle_to_fiscal_year
-from .plans import demand, jobs, procurement, reporting, shortfalls
+from .operators.components import stored
+from .plans import balance, demand, jobs, matching, procurement, reporting, scorecard, shortfalls
 from .sources import files, tables
 from .session import output_folder, run_folder
-from .streaming import shipments_stream
+from .streaming import lapse_alerts, shipments_stream
 from .streaming import stock_streams as streams
 
 
@@ -52,6 +53,10 @@ def load_shipments(spark: SparkSession, folder: str) -> DataFrame:
     return _load(spark, folder, "shipments")
 
 
+def load_stock_policy(spark: SparkSession, folder: str) -> DataFrame:
+    return _load(spark, folder, "stock_policy")
+
+
 def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The Parquet table files present in ``folder``, from file metadata only."""
     return files.discover_files(spark, folder, r"\.parquet$")
@@ -337,6 +342,57 @@ def tld_supply_review(spark: SparkSession, folder: str) -> DataFrame:
     return shortfalls.tld_supply_review(plan, orders, shipped_supply(spark, folder), expected_demand(spark, folder))
 
 
+# ---------------------------------------------------------------- stock against need
+
+
+def district_redistribution(spark: SparkSession, folder: str) -> DataFrame:
+    return balance.district_redistribution(stock_distinct_records(spark, folder), load_stock_policy(spark, folder))
+
+
+def facility_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    return balance.facility_transfers(stock_distinct_records(spark, folder), load_stock_policy(spark, folder))
+
+
+def national_stock_position(spark: SparkSession, folder: str) -> DataFrame:
+    return balance.national_stock_position(stock_distinct_records(spark, folder))
+
+
+def stock_out_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return balance.stock_out_forecast(stock_distinct_records(spark, folder))
+
+
+def tld_resupply_need(spark: SparkSession, folder: str) -> DataFrame:
+    results = reporting.country_results(load_indicators(spark, folder))
+    return balance.tld_resupply_need(results, national_stock_position(spark, folder), load_stock_policy(spark, folder))
+
+
+# ---------------------------------------------------------------- matching
+
+
+def facility_register(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.facility_register(load_stock(spark, folder))
+
+
+def crosswalk_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.crosswalk_suggestions(unmatched_plan_items(spark, folder), prepare_orders(spark, folder))
+
+
+def country_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Every country's headline figures, written as a headed CSV report (replacing an earlier copy) and read back."""
+    report = scorecard.country_scorecard(
+        planned_vs_procured(spark, folder), planned_vs_procured_cost(spark, folder), site_match_rate(spark, folder),
+        id_completeness(spark, folder), silent_facility_rate(spark, folder),
+    )
+    path = f"{output_folder(spark, 'reports', folder)}/country_scorecard"
+    files.write_report(report, path)
+    return files.read_report(spark, path, report.schema)
+
+
+def approx_facilities_rolling(spark: SparkSession, folder: str) -> DataFrame:
+    """Facilities that reported in the year up to each month, estimated from stored monthly sketches."""
+    return reporting.approx_facilities_rolling(stored(reporting.facility_sketches(load_stock(spark, folder)), "facility-sketches"))
+
+
 # ---------------------------------------------------------------- streaming
 
 
@@ -379,3 +435,11 @@ def shipments_stream_supply(spark: SparkSession, folder: str) -> DataFrame:
         spark, landing, f"{run}/out", f"{run}/checkpoint", file_glob=names
     )
     return shipments_stream.read_stream_supply(spark, f"{run}/out")
+
+
+def reporting_lapse_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the stock table of ``folder`` through the lapse alerts; return the last ones."""
+    run = run_folder(spark, "reporting_lapse_alerts")
+    source, pattern = _landed(spark, folder, "stock")
+    lapse_alerts.reporting_lapse_alerts(spark, source, f"{run}/out", f"{run}/checkpoint", file_glob=pattern)
+    return lapse_alerts.read_lapse_alerts(spark, f"{run}/out")

@@ -7,13 +7,14 @@ from .packs import (
     plan_tablets,
     shipment_months,
 )
-from .periods import cycle_to_fiscal_year, cycle_year, fiscal_quarter, month_labels, trailing_months
+from .periods import cycle_to_fiscal_year, cycle_year, fiscal_quarter, month_label, month_labels, month_number, trailing_months
 from .text import (
     bucket_categories,
     cast_numeric,
     concat_text,
     extract_pattern,
     first_containing,
+    folded_text,
     lookup_values,
     percent_label,
     recode_values,
@@ -25,7 +26,7 @@ from .text import (
 
 __all__ = [
     "bucket_categories", "cast_numeric", "concat_text", "cycle_to_fiscal_year", "cycle_year",
-    "extract_pattern", "first_containing", "fiscal_quarter", "lookup_values", "month_labels",
+    "extract_pattern", "first_containing", "fiscal_quarter", "folded_text", "lookup_values", "month_label", "month_labels", "month_number",
     "months_of_treatment", "months_per_pack", "order_tablets", "percent_label", "plan_tablets",
     "recode_values", "round_half_even", "sentinel_to_null", "shipment_months", "substring_text",
     "trailing_months", "trim_blank",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import ColumnOrName, _col, extract_pattern
+from .text import ColumnOrName, _col, extract_pattern, substring_text
 
 
 def cycle_year(label: ColumnOrName, offset: int) -> Column:
@@ -34,11 +34,22 @@ def fiscal_quarter(date: ColumnOrName) -> Column:
     The fiscal year is written with its last two digits; a NULL date gives ``FYNAQNA``.
     """
     shifted = F.add_months(_col(date), 3)
-    yy = F.lpad(F.pmod(F.year(shifted), F.lit(100)).cast("string"), 2, "0")
+    yy = substring_text(F.lpad(F.year(shifted).cast("string"), 4, "0"), 3, 4)
     q = F.quarter(shifted).cast("string")
     return F.concat(F.lit("FY"), F.coalesce(yy, F.lit("NA")), F.lit("Q"), F.coalesce(q, F.lit("NA")))
 
 
+def month_number(label: ColumnOrName) -> Column:
+    """Months from year 0 to a ``YYYY-MM`` label, so that neighbouring months differ by one."""
+    return substring_text(label, 1, 4).cast("int") * 12 + substring_text(label, 6, 7).cast("int") - 1
+
+
+def month_label(number: ColumnOrName) -> Column:
+    """The ``YYYY-MM`` label of a month number."""
+    months = _col(number).cast("int")
+    return F.when(months.isNotNull(), F.format_string("%04d-%02d", F.floor(months / 12).cast("int"), F.pmod(months, F.lit(12)) + 1))
+
+
 def month_labels(first: str, last: str) -> list[str]:
     """Ascending ``YYYY-MM`` labels from ``first`` to ``last`` inclusive."""
     y, m = (int(p) for p in first.split("-"))

@@ -50,6 +50,11 @@ def concat_text(*parts: ColumnOrName, missing: str = "NA") -> Column:
     return F.concat(*[F.coalesce(_col(p).cast("string"), F.lit(missing)) for p in parts])
 
 
+def folded_text(text: ColumnOrName) -> Column:
+    """Text in lower case without outer white space; NULL when nothing is left."""
+    return F.nullif(F.lower(F.regexp_replace(_col(text), r"(?U)^\s+|\s+\z", "")), F.lit(""))
+
+
 def substring_text(c: ColumnOrName, start: int, stop: int) -> Column:
     """Characters ``start`` to ``stop`` inclusive, counting from 1."""
     return F.substring(_col(c), start, stop - start + 1)

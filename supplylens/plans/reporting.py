@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import presets
-from ..functions import month_labels, percent_label, trailing_months
+from ..functions import month_label, month_labels, month_number, percent_label, trailing_months
 from ..operators import (
     anti_join,
     count_distinct_null_as_value,
@@ -44,9 +44,13 @@ def site_registry(indicators: DataFrame) -> DataFrame:
     the operating unit and ``psnu`` the new ``snu1``); remaining regional rows and rows
     without an operating unit are dropped.
     """
-    lifted = promote_hierarchy(indicators.select("orgunituid", "operatingunit", "snu1", "psnu"), presets.LIFTED_MEMBERS)
-    kept = lifted.filter(F.col("operatingunit") != presets.REGIONAL_PROGRAMME)
-    return kept.select("orgunituid", "operatingunit", "snu1").distinct()
+    return country_results(indicators).select("orgunituid", "operatingunit", "snu1").distinct()
+
+
+def country_results(indicators: DataFrame) -> DataFrame:
+    """Site results whose operating unit is a country, Ghana and Mali among them; see :func:`site_registry`."""
+    lifted = promote_hierarchy(indicators, presets.LIFTED_MEMBERS)
+    return lifted.filter(F.col("operatingunit") != presets.REGIONAL_PROGRAMME)
 
 
 def stock_site_codes(stock: DataFrame) -> DataFrame:
@@ -379,6 +383,27 @@ def approx_sites_per_unit(indicators: DataFrame, rsd: float = APPROX_RSD) -> Dat
     )
 
 
+def facility_sketches(stock: DataFrame) -> DataFrame:
+    """A sketch of the facility codes that reported, per country and month.
+
+    Sketches take a few kilobytes each and can be stored. Merged, they count the facilities of any months without
+    reading the stock table again.
+    """
+    return stock.groupBy("country", "period").agg(F.hll_sketch_agg("facility_cd").alias("facilities"))
+
+
+def approx_facilities_rolling(sketches: DataFrame, months: int = 12) -> DataFrame:
+    """Estimated distinct facility codes that reported in the ``months`` months ending with each month.
+
+    Takes ``facility_sketches``. Every month from a country's first to its last report has a row.
+    """
+    known = sketches.filter(F.col("period").rlike(presets.LABEL_FORMATS["stock.period"])).withColumn("month", month_number("period"))
+    last = known.groupBy("country").agg(F.max("month").alias("last"))
+    spread = left_join_mapped(known, last, "country").withColumn("month", F.explode(F.sequence("month", F.least(F.col("month") + months - 1, "last"))))
+    merged = spread.groupBy("country", "month").agg(F.hll_union_agg("facilities").alias("facilities"))
+    return merged.select("country", month_label("month").alias("period"), F.hll_sketch_estimate("facilities").alias("facilities_est"))
+
+
 def facilities_reporting_by_pivot(stock: DataFrame, periods: Sequence[str] | None = None) -> DataFrame:
     """Monthly reporters computed the spreadsheet way: one presence column per month, then totals.
 

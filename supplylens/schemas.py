@@ -1,4 +1,4 @@
-"""Declared schemas of the seven input tables."""
+"""Declared schemas of the input tables."""
 
 from __future__ import annotations
 
@@ -46,6 +46,8 @@ STOCK = _schema(
 
 SHIPMENTS = _schema(("country", _S), ("product", _S), ("amount", _D), ("receive_date", T.DateType()))
 
+STOCK_POLICY = _schema(("country", _S), ("min_months", _D), ("max_months", _D))
+
 BY_TABLE = {
     "order_lines": ORDER_LINES,
     "kit_orders": KIT_ORDERS,
@@ -54,4 +56,5 @@ BY_TABLE = {
     "indicators": INDICATORS,
     "stock": STOCK,
     "shipments": SHIPMENTS,
+    "stock_policy": STOCK_POLICY,
 }

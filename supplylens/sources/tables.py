@@ -1,4 +1,4 @@
-"""Schema-checked loads of the seven input tables.
+"""Schema-checked loads of the input tables.
 
 Each ``load_*`` takes the raw DataFrame as a source delivers it (Parquet, CSV, a decoded
 workbook, ...) and returns it with the declared column names and types. A missing column
@@ -129,6 +129,11 @@ def load_shipments(raw: DataFrame) -> DataFrame:
     return conform(raw, schemas.SHIPMENTS, "shipments")
 
 
+def load_stock_policy(raw: DataFrame) -> DataFrame:
+    """Months of stock that a country's facilities should keep: three declared columns, values untouched."""
+    return conform(raw, schemas.STOCK_POLICY, "stock_policy")
+
+
 LOADERS = {
     "order_lines": load_order_lines,
     "kit_orders": load_kit_orders,
@@ -137,6 +142,7 @@ LOADERS = {
     "indicators": load_indicators,
     "stock": load_stock,
     "shipments": load_shipments,
+    "stock_policy": load_stock_policy,
 }
 
 

@@ -60,16 +60,27 @@ def add_unseen(rows: DataFrame, fields: Sequence[T.StructField], folder: str, ba
 
 
 def publish(rows: DataFrame, folder: str, version: int) -> None:
-    """Write ``rows`` as one version of the table at ``folder``; earlier versions stay for their readers."""
+    """Write ``rows`` as one version of the table at ``folder``; earlier versions stay for their readers.
+
+    Fails if the table has a later version. Then the stream's checkpoint was lost and its numbers began anew,
+    so readers would never see what it writes.
+    """
+    later = [v for v in _versions(rows.sparkSession, folder) if v > version]
+    if later:
+        raise ValueError(f"{folder} has version {max(later)}, but the stream is at {version}: give a stream without its checkpoint a new folder")
     rows.write.mode("overwrite").parquet(f"{folder}/version={version}")
 
 
-def read_published(spark: SparkSession, folder: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """The newest complete version at ``folder``, or the newest one ``before`` a number; no rows if there is none."""
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the complete versions at ``folder``."""
     done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/version=*/_SUCCESS")
     found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
-    versions = [int(f.getPath().getParent().getName().partition("=")[2]) for f in found]
-    versions = [v for v in versions if before is None or v < before]
+    return [int(f.getPath().getParent().getName().partition("=")[2]) for f in found]
+
+
+def read_published(spark: SparkSession, folder: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The newest complete version at ``folder``, or the newest one ``before`` a number; no rows if there is none."""
+    versions = [v for v in _versions(spark, folder) if before is None or v < before]
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{folder}/version={max(versions)}")

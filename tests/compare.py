@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("order_lines", "kit_orders", "supply_plan", "crosswalk", "indicators", "stock", "shipments")
+TABLES = ("order_lines", "kit_orders", "supply_plan", "crosswalk", "indicators", "stock", "shipments", "stock_policy")
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

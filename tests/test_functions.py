@@ -11,7 +11,10 @@ from supplylens.functions import (
     cycle_to_fiscal_year,
     cycle_year,
     fiscal_quarter,
+    folded_text,
+    month_label,
     month_labels,
+    month_number,
     months_per_pack,
     order_tablets,
     percent_label,
@@ -82,3 +85,10 @@ def test_expressions_stay_in_codegen(spark):
     df = spark.createDataFrame([("FY24", dt.date(2023, 10, 1))], "s string, d date")
     plan = df.select(cycle_year("s", 1999), fiscal_quarter("d"), F.col("s"))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_month_numbers_and_folded_text(spark):
+    months = spark.createDataFrame([("2023-12",), ("2024-01",), (None,)], "m string").select(month_number("m"), month_label(month_number("m"))).collect()
+    assert [tuple(r) for r in months] == [(2023 * 12 + 11, "2023-12"), (2024 * 12, "2024-01"), (None, None)]
+    names = spark.createDataFrame([("\u00a0 North\tHill \n",), ("  ",), (None,)], "t string").select(folded_text("t")).collect()
+    assert [r[0] for r in names] == ["north\thill", None, None]
