@@ -10,24 +10,20 @@ from .packs import (
 from .periods import cycle_to_fiscal_year, cycle_year, fiscal_quarter, month_label, month_labels, month_number, trailing_months
 from .text import (
     bucket_categories,
-    cast_numeric,
-    concat_text,
     extract_pattern,
     first_containing,
     folded_text,
     lookup_values,
     percent_label,
     recode_values,
-    round_half_even,
-    sentinel_to_null,
     substring_text,
     trim_blank,
 )
 
 __all__ = [
-    "bucket_categories", "cast_numeric", "concat_text", "cycle_to_fiscal_year", "cycle_year",
+    "bucket_categories", "cycle_to_fiscal_year", "cycle_year",
     "extract_pattern", "first_containing", "fiscal_quarter", "folded_text", "lookup_values", "month_label", "month_labels", "month_number",
     "months_of_treatment", "months_per_pack", "order_tablets", "percent_label", "plan_tablets",
-    "recode_values", "round_half_even", "sentinel_to_null", "shipment_months", "substring_text",
+    "recode_values", "shipment_months", "substring_text",
     "trailing_months", "trim_blank",
 ]

@@ -30,26 +30,11 @@ def trim_blank(c: ColumnOrName) -> Column:
     return F.nullif(F.trim(_col(c), F.lit(WHITESPACE)), F.lit(""))
 
 
-def sentinel_to_null(c: ColumnOrName, sentinel: str = "NA") -> Column:
-    """NULL where the text equals the sentinel exactly, else the value."""
-    return F.nullif(_col(c), F.lit(sentinel))
-
-
 def extract_pattern(c: ColumnOrName, pattern: str) -> Column:
     """First match of a regular expression, NULL when there is none or the input is NULL."""
     return F.regexp_substr(_col(c), F.lit(pattern))
 
 
-def cast_numeric(c: ColumnOrName, dtype: str = "double") -> Column:
-    """Read text as a number; text that is not a number gives NULL instead of an error."""
-    return _col(c).try_cast(dtype)
-
-
-def concat_text(*parts: ColumnOrName, missing: str = "NA") -> Column:
-    """Concatenate text, printing a NULL part as ``missing`` instead of nulling the result."""
-    return F.concat(*[F.coalesce(_col(p).cast("string"), F.lit(missing)) for p in parts])
-
-
 def folded_text(text: ColumnOrName) -> Column:
     """Text in lower case without outer white space; NULL when nothing is left."""
     return F.nullif(F.lower(F.regexp_replace(_col(text), r"(?U)^\s+|\s+\z", "")), F.lit(""))
@@ -124,8 +109,3 @@ def percent_label(part: ColumnOrName, whole: ColumnOrName) -> Column:
         F.lit("%"),
     )
     return F.when(n.isNull() | (n == 0) | k.isNull(), F.lit(None).cast("string")).otherwise(label)
-
-
-def round_half_even(c: ColumnOrName, digits: int = 1) -> Column:
-    """Round to ``digits`` decimals with exact ties going to the even neighbour."""
-    return F.bround(_col(c), digits)

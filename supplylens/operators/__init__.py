@@ -1,14 +1,10 @@
 """DataFrame operators (``DataFrame -> DataFrame``) and aggregate expressions."""
 
 from .aggregates import (
-    approx_distinct,
     count_distinct_null_as_value,
-    count_in,
     coverage_rate,
     deduplicate,
     find_duplicates,
-    group_count,
-    group_sum,
     pivot_presence,
     sum_or_zero,
     summarize_by_type,
@@ -19,8 +15,6 @@ from .cleaning import (
     filter_not_in,
     flag,
     promote_hierarchy,
-    replace_values,
-    sentinel_to_null_everywhere,
     transform_by_type,
 )
 from .joins import (
@@ -34,10 +28,10 @@ from .joins import (
 from .sets import conform_to, sort_rows, union_by_name
 
 __all__ = [
-    "anti_join", "approx_distinct", "clean_name",
-    "clean_names", "conform_to", "count_distinct_null_as_value", "count_in", "coverage_rate",
-    "deduplicate", "filter_not_in", "find_duplicates", "flag", "group_count", "group_sum",
+    "anti_join", "clean_name",
+    "clean_names", "conform_to", "count_distinct_null_as_value", "coverage_rate",
+    "deduplicate", "filter_not_in", "find_duplicates", "flag", 
     "left_join_aggregate", "left_join_mapped", "left_join_natural", "pivot_presence",
-    "promote_hierarchy", "replace_values", "restrict_to_values", "semi_join", "sentinel_to_null_everywhere",
+    "promote_hierarchy", "restrict_to_values", "semi_join", 
     "sort_rows", "sum_or_zero", "summarize_by_type", "transform_by_type", "union_by_name",
 ]

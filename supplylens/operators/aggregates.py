@@ -23,21 +23,6 @@ def count_distinct_null_as_value(c: ColumnOrName) -> Column:
     return F.count_distinct(col) + F.max(F.when(col.isNull(), 1).otherwise(0))
 
 
-def count_in(c: ColumnOrName, values: Sequence[str]) -> Column:
-    """Rows whose value is one of ``values`` (a conditional count; no window needed)."""
-    return F.count_if(_col(c).isin(list(values)))
-
-
-def group_count(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
-    """Rows per group, NULL keys forming their own group."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def group_sum(df: DataFrame, keys: Sequence[str], measures: Mapping[str, ColumnOrName]) -> DataFrame:
-    """Null-skipping sums per group; ``measures`` maps output names to input columns."""
-    return df.groupBy(*keys).agg(*[sum_or_zero(c).alias(name) for name, c in measures.items()])
-
-
 def coverage_rate(
     df: DataFrame,
     keys: Sequence[str],
@@ -86,8 +71,3 @@ def summarize_by_type(
     """Sum every non-key column whose type passes ``keep`` (numeric by default)."""
     cols = [f.name for f in df.schema.fields if f.name not in keys and keep(f.dataType)]
     return df.groupBy(*keys).agg(*[F.sum(F.col(f"`{c}`")).alias(c) for c in cols])
-
-
-def approx_distinct(c: ColumnOrName, relative_sd: float = 0.02) -> Column:
-    """HyperLogLog++ estimate of distinct non-NULL values, mergeable across partitions."""
-    return F.approx_count_distinct(_col(c), rsd=relative_sd)

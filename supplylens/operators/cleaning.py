@@ -67,20 +67,6 @@ def promote_hierarchy(
     })
 
 
-def replace_values(df: DataFrame, column: str, mapping: Mapping[str, str]) -> DataFrame:
-    """Overwrite cells of one column equal to a key with its value (one pass, no chaining)."""
-    return df.replace(dict(mapping), subset=[column])
-
-
-def sentinel_to_null_everywhere(df: DataFrame, sentinel: str = "NA") -> DataFrame:
-    """NULL for every text cell equal to the sentinel, in all string columns."""
-    text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    return df.withColumns({
-        c: F.when(F.col(f"`{c}`") == sentinel, F.lit(None).cast("string")).otherwise(F.col(f"`{c}`"))
-        for c in text_cols
-    })
-
-
 def transform_by_type(
     df: DataFrame,
     keep: Callable[[T.DataType], bool],

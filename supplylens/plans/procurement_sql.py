@@ -114,16 +114,14 @@ SELECT country, fundingagency, major_category,
 FROM ({LOADED_SUPPLY_PLAN})
 """
 
-_D = "Dolutegravir/Lamivudine/Tenofovir DF"
-_S = "50/300/300 mg Tablet,"
 
 ALIASED_ARV_PLAN = f"""
 SELECT planning_cycle, country, item_quantity,
   CASE commodity_item
-    WHEN '{_D} {_S} 30 Tablets [OPTIMAL]' THEN '{_D} {_S} 30 Tablets'
-    WHEN '{_D} {_S} 90 Tablets [OPTIMAL]' THEN '{_D} (TLD) {_S} 90 Tablets'
-    WHEN '{_D} {_S} 180 Tablets [OPTIMAL]' THEN '{_D} (TLD) {_S} 180 Tablets'
-    WHEN '{_D} (TLD) {_S} 180 Tablets [OPTIMAL]' THEN '{_D} (TLD) {_S} 180 Tablets'
+    WHEN 'Dolutegravir/Lamivudine/Tenofovir DF 50/300/300 mg Tablet, 30 Tablets [OPTIMAL]' THEN 'Dolutegravir/Lamivudine/Tenofovir DF 50/300/300 mg Tablet, 30 Tablets'
+    WHEN 'Dolutegravir/Lamivudine/Tenofovir DF 50/300/300 mg Tablet, 90 Tablets [OPTIMAL]' THEN 'Dolutegravir/Lamivudine/Tenofovir DF (TLD) 50/300/300 mg Tablet, 90 Tablets'
+    WHEN 'Dolutegravir/Lamivudine/Tenofovir DF 50/300/300 mg Tablet, 180 Tablets [OPTIMAL]' THEN 'Dolutegravir/Lamivudine/Tenofovir DF (TLD) 50/300/300 mg Tablet, 180 Tablets'
+    WHEN 'Dolutegravir/Lamivudine/Tenofovir DF (TLD) 50/300/300 mg Tablet, 180 Tablets [OPTIMAL]' THEN 'Dolutegravir/Lamivudine/Tenofovir DF (TLD) 50/300/300 mg Tablet, 180 Tablets'
     ELSE commodity_item END AS commodity_item
 FROM ({PREPARED_PLAN})
 WHERE contains(minor_category, 'ARV')

@@ -256,11 +256,9 @@ def facility_activity(
     months ending at ``as_of``. Only window rows take part in the 16-column distinct, so
     the full table is shuffled just once, as four narrow columns after partial aggregation.
     """
-    window = trailing_months(as_of, months)
-    groups = stock.select(*FACILITY_GROUP).distinct()
-    recent = _window_record_counts(stock, FACILITY_GROUP, window, "data_3m")
-    out = left_join_mapped(groups, recent, FACILITY_GROUP, "left")
-    out = out.withColumn("data_3m", F.coalesce(F.col("data_3m"), F.lit(0)).cast("long"))
+    groups = stock.select(*FACILITY_GROUP).distinct().withColumn("data_3m", F.lit(0).cast("long"))
+    recent = _window_record_counts(stock, FACILITY_GROUP, trailing_months(as_of, months), "data_3m")
+    out = groups.unionByName(recent).groupBy(*FACILITY_GROUP).agg(F.sum("data_3m").alias("data_3m"))
     return out.withColumn("no_data_3m", flag(F.col("data_3m") == 0))
 
 
@@ -311,15 +309,17 @@ def silent_facilities_by_code(
     months: int = presets.ACTIVITY_WINDOW_MONTHS,
 ) -> DataFrame:
     """Per (country, facility code): first and last period, distinct records in the window, silence."""
-    window = trailing_months(as_of, months)
     keys = ["country", "facility_cd"]
     span = stock.groupBy(*keys).agg(
         F.min("period").alias("first_period"),
         F.max("period").alias("last_period"),
     )
-    recent = _window_record_counts(stock, keys, window, "records_in_window")
-    out = left_join_mapped(span, recent, keys, "left")
-    out = out.withColumn("records_in_window", F.coalesce(F.col("records_in_window"), F.lit(0)).cast("long"))
+    recent = _window_record_counts(stock, keys, trailing_months(as_of, months), "records_in_window")
+    out = span.unionByName(recent, allowMissingColumns=True).groupBy(*keys).agg(
+        F.max("first_period").alias("first_period"),
+        F.max("last_period").alias("last_period"),
+        F.coalesce(F.sum("records_in_window"), F.lit(0)).cast("long").alias("records_in_window"),
+    )
     return out.withColumn("silent", F.col("records_in_window") == 0)
 
 

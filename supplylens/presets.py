@@ -52,13 +52,11 @@ PLAN_CATEGORY_GROUPS = {
 }
 
 # Planned item names that differ from the crosswalk's spelling of the same item.
-_TLD = "Dolutegravir/Lamivudine/Tenofovir DF"
-_TLD_DOSE = "50/300/300 mg Tablet,"
 PLAN_ITEM_ALIASES = {
-    f"{_TLD} {_TLD_DOSE} 30 Tablets [OPTIMAL]": f"{_TLD} {_TLD_DOSE} 30 Tablets",
-    f"{_TLD} {_TLD_DOSE} 90 Tablets [OPTIMAL]": f"{_TLD} (TLD) {_TLD_DOSE} 90 Tablets",
-    f"{_TLD} {_TLD_DOSE} 180 Tablets [OPTIMAL]": f"{_TLD} (TLD) {_TLD_DOSE} 180 Tablets",
-    f"{_TLD} (TLD) {_TLD_DOSE} 180 Tablets [OPTIMAL]": f"{_TLD} (TLD) {_TLD_DOSE} 180 Tablets",
+    "Dolutegravir/Lamivudine/Tenofovir DF 50/300/300 mg Tablet, 30 Tablets [OPTIMAL]": "Dolutegravir/Lamivudine/Tenofovir DF 50/300/300 mg Tablet, 30 Tablets",
+    "Dolutegravir/Lamivudine/Tenofovir DF 50/300/300 mg Tablet, 90 Tablets [OPTIMAL]": "Dolutegravir/Lamivudine/Tenofovir DF (TLD) 50/300/300 mg Tablet, 90 Tablets",
+    "Dolutegravir/Lamivudine/Tenofovir DF 50/300/300 mg Tablet, 180 Tablets [OPTIMAL]": "Dolutegravir/Lamivudine/Tenofovir DF (TLD) 50/300/300 mg Tablet, 180 Tablets",
+    "Dolutegravir/Lamivudine/Tenofovir DF (TLD) 50/300/300 mg Tablet, 180 Tablets [OPTIMAL]": "Dolutegravir/Lamivudine/Tenofovir DF (TLD) 50/300/300 mg Tablet, 180 Tablets",
 }
 
 # Category marker shared by the order and plan ARV scopes.

@@ -7,7 +7,7 @@ the final totals.
 from __future__ import annotations
 
 import pytest
-from helpers import frame
+from helpers import frame, rows
 
 from supplylens import schemas
 from supplylens.plans import demand, procurement, reporting
@@ -234,3 +234,26 @@ def test_demand_supply_gap(spark):
     ]
     series = [tuple(r) for r in demand.gap_series(gap).collect()]
     assert series == [("Nigeria", "FY23Q4", 40.0), ("Zambia", "FY24Q1", 85.0), ("Zambia", "FY24Q2", None)]
+
+
+def test_crosswalk_fanout_counts_pairs_and_repeats(spark):
+    pairs = frame(spark, schemas.CROSSWALK, "product_name,commodity_item\na,x\na,y\nb,x\nc,z\nc,z\nd,NA")
+    assert rows(procurement.crosswalk_fanout(pairs), order=[]) == [("item", "x", 2, 2), ("item", "z", 2, 1), ("product", "a", 2, 2), ("product", "c", 2, 1)]
+
+
+def test_order_scope_audit_names_the_first_rule_that_fails(spark):
+    lines = frame(spark, schemas.ORDER_LINES, """country,condom_adjusted_task_order,order_type,d365_funding_source_detail,ordered_quantity
+Mali,TO1,Purchase Order,PEPFAR-COP-USAID,2
+Mali,TO1,Distribution Order,PEPFAR-COP-USAID,NA
+Mali,TO2,Other,Other,3
+Mali,NA,Purchase Order,PEPFAR-COP-USAID,4
+Mali,TO1,Other,Other,5
+Mali,TO1,Purchase Order,NA,6""")
+    assert rows(procurement.order_scope_audit(lines), order=[]) == [
+        ("Mali", "funding_source", 1, 6.0), ("Mali", "kept", 2, 2.0), ("Mali", "order_type", 1, 5.0), ("Mali", "task_order", 2, 7.0),
+    ]
+
+
+def test_facility_name_collisions_need_two_codes_in_one_country(spark):
+    stock = frame(spark, schemas.STOCK, "country,facility,facility_cd,snl2\nMali,Hill,a,north\nMali,Hill,a,north\nMali,Hill,b,NA\nTogo,Hill,c,x\nMali,Lake,d,x\nMali,NA,e,x\nMali,NA,f,x")
+    assert rows(reporting.facility_name_collisions(stock), order=[]) == [("Mali", "Hill", 2, 2, 3)]
