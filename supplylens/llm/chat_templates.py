@@ -26,8 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
-from supplylens.llm.texts import SLICE
-from supplylens.session import ship_package
+from supplylens.llm.texts import SLICE, ready_for_texts
 
 #: Strings that tokenizers of chat models read as control tokens.
 CONTROLS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>", "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]")
@@ -316,7 +315,7 @@ def format_conversations(conversations: DataFrame, template: str = TURNS, contro
     A conversation's turns pass through one task one by one, so memory doesn't grow with their number.
     """
     compile_template(template, controls)
-    ship_package(conversations.sparkSession, "supplylens")
+    ready_for_texts(conversations.sparkSession)
     target = pa.schema([("conv_id", to_arrow_type(conversations.schema["conv_id"].dataType)), ("part", pa.int32()), ("text", pa.string()), ("loss", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

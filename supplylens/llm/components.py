@@ -1,52 +1,24 @@
-"""Connected components of links too many for one machine, and joins with small sets of ids."""
+"""Connected components of documents, and joins with small sets of ids."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplylens.session import run_folder
+from supplylens.operators.components import connected_components, stored
+
+__all__ = ["BROADCAST_IDS", "components", "having_ids", "stored"]
 
 #: At most this many ids (8 bytes each) are broadcast; beyond it both sides are shuffled.
 BROADCAST_IDS = 4_000_000
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Writes ``rows`` to the shared working folder and reads them back, which cuts their lineage."""
-    folder = run_folder(rows.sparkSession, name)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def having_ids(rows: DataFrame, ids: DataFrame, kind: str = "left_semi") -> DataFrame:
     """The rows whose doc_id is among the stored ``ids``, or with "left_anti" those whose is not."""
     few = ids.count() <= BROADCAST_IDS
     return rows.join(F.broadcast(ids) if few else ids, "doc_id", kind)
 
 
-def _state(pairs: DataFrame) -> tuple:
-    return tuple(pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
-
-
-def components(links: DataFrame, spark: SparkSession) -> DataFrame:
-    """The least id that each linked id can reach: doc_id, component.
-
-    ``links`` has long columns a and b. Each round first ties an id's larger neighbours, then its
-    smaller ones, to its least neighbour, until every id points at its component's least id.
-    Ids without a link to another id have no row.
-    """
-    least, most = F.least("a", "b"), F.greatest("a", "b")
-    pairs = stored(links.where("a <> b").select(most.alias("u"), least.alias("v")).distinct(), "links")
-    state = _state(pairs)
-    while True:
-        both = pairs.union(pairs.select("v", "u"))
-        nearest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.where("v > u").join(nearest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        nearest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(nearest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        pairs = stored(small.union(nearest).distinct(), "links")
-        before, state = state, _state(pairs)
-        if state == before:
-            break
-    roots = pairs.select(F.col("v").alias("doc_id"), F.col("v").alias("component")).distinct()
-    return pairs.select(F.col("u").alias("doc_id"), F.col("v").alias("component")).union(roots)
+def components(links: DataFrame) -> DataFrame:
+    """The least id that each linked id can reach: doc_id, component; see ``connected_components``."""
+    return connected_components(links).withColumnRenamed("node", "doc_id")

@@ -14,11 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from supplylens.llm import words
 from supplylens.llm.components import components, having_ids, stored
-from supplylens.llm.texts import SLICE, map_columns
-from supplylens.session import ship_package
+from supplylens.llm.texts import SLICE, map_columns, ready_for_texts
 
 #: Cells that count n-grams for the common order. Any order is right; a finer one leaves fewer pairs.
 _CELLS = 1 << 18
@@ -44,26 +44,27 @@ def _least_common(size: int, percent: int) -> int:
 
 
 def _sets(documents: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
-    """Each document's set size and a digest of the set; and how many sets hold n-grams of each cell."""
-    ship_package(documents.sparkSession, "supplylens")
-    schema = "doc_id long, n long, digest long, cell int"
+    """Each document's set size, a digest of the set and its bitmap; and how many sets hold n-grams of each cell."""
+    ready_for_texts(documents.sparkSession)
+    target = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("digest", pa.int64()), ("bits", pa.binary()), ("cell", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(_CELLS, np.int64)
-        names = ["doc_id", "n", "digest", "cell"]
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
                 part = batch.slice(at, SLICE)
-                sizes, digests = [], []
+                sizes, digests, bits = [], [], []
                 for text in part["text"].to_pylist():
                     grams = ngrams(text, width)
                     np.add.at(cells, _cell(grams), 1)
-                    sizes.append(len(grams)), digests.append(int(words.mix(grams).sum().astype(np.int64)))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.nulls(len(sizes), pa.int32())], names)
+                    sizes.append(len(grams)), digests.append(int(words.mix(grams).sum().astype(np.int64))), bits.append(_bitmap(grams))
+                columns = [part["doc_id"], sizes, digests, bits, [None] * len(sizes)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, target.types)], schema=target)
         used = np.flatnonzero(cells)
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(used), pa.int64()), pa.array(cells[used]), pa.nulls(len(used), pa.int64()), pa.array(used.astype(np.int32))], names)
+        columns = [pa.nulls(len(used), target.types[0]), cells[used], *(pa.nulls(len(used), t) for t in target.types[2:4]), used]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, target.types)], schema=target)
 
-    rows = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema), "ngram-sets")
+    rows = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, from_arrow_schema(target)), "ngram-sets")
     counted = rows.where("cell IS NOT NULL").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     order = np.zeros(_CELLS, np.int64)
     order[counted["cell"].to_numpy()] = counted["n"].to_numpy()
@@ -128,8 +129,11 @@ def _possible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     return map_columns(pairs.select("a", "na", "b", "nb", "a_bits", "b_bits"), test, "a long, na int, b long, nb int, common int")
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that are similar, judged on their whole sets."""
+def _linked(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) that are similar, judged on their whole sets. Only their own texts are shuffled."""
+    pairs = stored(pairs.select("a", "b"), "likely-pairs")
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ids")
+    texts = having_ids(documents.select(F.col("doc_id").cast("long"), "text"), ids)
 
     def test(a: list, b: list, a_text: list, b_text: list) -> list:
         grams = lru_cache(256)(lambda text: ngrams(text, width))
@@ -146,19 +150,20 @@ def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
     return map_columns(pairs.select("a", "b", "a_text", "b_text"), test, "a long, b long")
 
 
-def _pairs(left: DataFrame, right: DataFrame, percent: int, earlier: str = "least(x.at, y.at)") -> DataFrame:
-    """Pairs of different components that share n-grams and pass the length and position filters.
+#: How many n-grams can follow the one that documents x and y meet at, in both.
+_AFTER = "least(x.n - x.at, y.n - y.at) - 1L"
 
-    ``earlier`` is how many n-grams the two may share before the one that they meet at. Returns a and na
-    from ``left``, b and nb from ``right``, the number of n-grams shared, and how many can follow the last.
-    """
-    after = "least(x.n - x.at, y.n - y.at) - 1L"
-    both = left.alias("x").join(right.alias("y"), (F.col("x.gram") == F.col("y.gram")) & F.expr(f"""
-        x.component <> y.component AND 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)
-        AND (100 + {percent}) * ({earlier} + 1 + {after}) >= {percent} * (x.n + y.n)
-    """))
+
+def _near(percent: int, before: str) -> str:
+    """Whether sizes and places let x and y be similar if they share at most ``before`` earlier n-grams."""
+    return f"""100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)
+        AND (100 + {percent}) * ({before} + 1 + {_AFTER}) >= {percent} * (x.n + y.n)"""
+
+
+def _met(both: DataFrame) -> DataFrame:
+    """Pairs (a, na, b, nb) of x and y, the number of n-grams shared, and how many can follow the last."""
     pair = (F.col(c).alias(name) for c, name in (("x.doc_id", "a"), ("x.n", "na"), ("y.doc_id", "b"), ("y.n", "nb")))
-    return both.groupBy(*pair).agg(F.count("*").alias("shared"), F.min(F.expr(after)).alias("rest"))
+    return both.groupBy(*pair).agg(F.count("*").alias("shared"), F.min(F.expr(_AFTER)).alias("rest"))
 
 
 def _once(pairs: DataFrame) -> DataFrame:
@@ -182,40 +187,39 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 75) -> Data
     connects most of a large group. Then only documents in different components are compared,
     which finds every missing connection without all pairs of a group.
     """
-    spark = documents.sparkSession
     sets, order = _sets(documents, width)
-    alike = sets.where("n > 0 AND doc_id IS NOT NULL")
+    alike = sets.where("n > 0 AND doc_id IS NOT NULL").select("doc_id", "n", "digest")
     first = alike.groupBy("n", "digest").agg(F.min("doc_id").alias("b"))
     same = alike.join(first, ["n", "digest"]).select(F.col("doc_id").alias("a"), "b")
+    bitmaps = sets.select("doc_id", "bits")
 
-    prefixes = _prefixes(documents, order, width, percent)
-    frequent = prefixes.groupBy("gram").count().where("count > 1").select("gram")
-    grams = stored(prefixes.join(frequent, "gram"), "shared-ngrams")
-    texts = stored(having_ids(documents.select(F.col("doc_id").cast("long"), "text"), stored(grams.select("doc_id").distinct(), "ids")), "texts")
-    profiles = stored(map_columns(texts, lambda ids, rows: [ids, [_bitmap(ngrams(t, width)) for t in rows]], "doc_id long, bits binary"), "bitmaps")
+    # One shuffle finds the n-grams that several documents have, and a hub for each of them. Without the
+    # repartition, Spark would add what the hubs are chosen by to the rows before it shuffles them.
+    of_gram = Window.partitionBy("gram")
+    hub = F.min_by(F.struct("doc_id", "n", "at"), F.col("doc_id").bitwiseXOR(F.xxhash64("gram"))).over(of_gram)
+    prefixes = _prefixes(documents, order, width, percent).repartition("gram").select("*", F.count("*").over(of_gram).alias("documents"), hub.alias("x"))
+    grams = stored(prefixes.where("documents > 1").drop("documents"), "shared-ngrams")
 
     def first_of(pairs: DataFrame, order: list, most: int) -> DataFrame:
         return pairs.withColumn("rank", F.row_number().over(Window.partitionBy("b").orderBy(*order))).where(F.col("rank") <= most)
 
-    links, placed = stored(same, "links"), grams.withColumn("component", F.col("doc_id"))
-    shuffled = F.col("doc_id").bitwiseXOR(F.xxhash64("gram"))
-    hubs = placed.join(placed.groupBy("gram").agg(F.min(shuffled).alias("hub")), "gram").where(shuffled == F.col("hub")).drop("hub")
-    likely = first_of(_pairs(hubs, placed, percent), [F.desc("shared"), "a"], _HUBS)
-    likely = first_of(_possible(likely, profiles, percent), [F.desc(F.col("common") / (F.col("na") + F.col("nb"))), "a"], _NEAREST)
+    to_hubs = grams.select("x", F.struct("doc_id", "n", "at").alias("y")).where(f"x.doc_id <> y.doc_id AND {_near(percent, 'least(x.at, y.at)')}")
+    likely = first_of(_met(to_hubs), [F.desc("shared"), "a"], _HUBS)
+    likely = first_of(_possible(likely, bitmaps, percent), [F.desc(F.col("common") / (F.col("na") + F.col("nb"))), "a"], _NEAREST)
     likely = likely.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = stored(links.union(_linked(likely, texts, width, percent)), "links")
-    found = components(links, spark)
-    placed = grams.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    links = stored(same.union(_linked(likely, documents, width, percent)), "links")
+    found = components(links)
+    placed = grams.drop("x").join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     placed = stored(placed, "shared-ngrams")
     sizes = placed.groupBy("gram", "component").count()
     main = sizes.groupBy("gram").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("parts")).where("parts > 1")
     mixed = placed.join(main, "gram")
     # Similar documents meet at the first n-gram that they share, so nothing is shared before it. From there on
     # all shared n-grams are counted up to the last that can be such a first one.
-    apart = _once(_pairs(mixed.where("component <> main"), mixed, percent, earlier="0"))
-    apart = apart.where((100 + percent) * (F.col("shared") + F.col("rest")) >= percent * (F.col("na") + F.col("nb")))
-    more = _linked(_possible(apart, profiles, percent), texts, width, percent)
-    found = components(links.union(more), spark)
+    apart = mixed.where("component <> main").alias("x").join(mixed.alias("y"), (F.col("x.gram") == F.col("y.gram")) & F.expr(f"x.component <> y.component AND {_near(percent, '0')}"))
+    apart = _once(_met(apart)).where((100 + percent) * (F.col("shared") + F.col("rest")) >= percent * (F.col("na") + F.col("nb")))
+    more = _linked(_possible(apart, bitmaps, percent), documents, width, percent)
+    found = components(links.union(more))
     return sets.join(found, "doc_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )

@@ -15,6 +15,17 @@ from supplylens.session import ship_package
 SLICE = 1000
 
 
+def ready_for_texts(spark: SparkSession) -> None:
+    """Makes this package importable in Python workers, and hands them few rows at a time.
+
+    Spark's usual 10,000 rows are too many where texts are long. A session's own setting stays.
+    """
+    ship_package(spark, "supplylens")
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(rows, None) is None:
+        spark.conf.set(rows, str(SLICE))
+
+
 def in_fold(key: str, folds: int, fold: int) -> Column:
     """Whether crc32 of the key as text leaves remainder ``fold``; a null key is in no fold."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds == fold, F.lit(False))
@@ -36,7 +47,7 @@ def map_columns(rows: DataFrame, fn: Callable[..., list], schema: str) -> DataFr
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
 
-    ship_package(rows.sparkSession, "supplylens")
+    ready_for_texts(rows.sparkSession)
     target = to_arrow_schema(_parse_datatype_string(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +61,7 @@ def map_columns(rows: DataFrame, fn: Callable[..., list], schema: str) -> DataFr
 
 def column_of(fn: Callable[[list], list], kind: str) -> Callable[[str], Column]:
     """A column function that applies ``fn`` to lists of a column's values."""
-    ship_package(SparkSession.active(), "supplylens")
+    ready_for_texts(SparkSession.active())
 
     def run(values: pd.Series) -> pd.Series:
         return pd.Series([x for at in range(0, len(values), SLICE) for x in fn(values.iloc[at : at + SLICE].tolist())])

@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from supplylens.llm.byte_pairs import WordMemory
 from supplylens.llm.checksums import masked_crc32c
-from supplylens.llm.texts import SLICE
-from supplylens.session import ship_package
+from supplylens.llm.texts import SLICE, ready_for_texts
 
 #: Bytes read from a record file at a time, at least.
 _READ = 4 << 20
@@ -95,7 +94,7 @@ def write_records(documents: DataFrame, tokenizer: str, end_id: int, folder: str
     as empty and has only the end id. Null doc_ids come first, and repeated rows stay. A task
     that runs again replaces its own files. Returns a row for each file: part, n_documents, n_tokens.
     """
-    ship_package(documents.sparkSession, "supplylens")
+    ready_for_texts(documents.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context, store = TaskContext.get(), _open(folder)
@@ -135,7 +134,7 @@ def read_records(spark: SparkSession, folder: str, doc_id: str = "long") -> Data
 
     Every checksum is tested. Each file is read by one task, a few records at a time.
     """
-    ship_package(spark, "supplylens")
+    ready_for_texts(spark)
     files = spark.read.parquet(f"{folder}/files")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("part", "width", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))

@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplylens.llm.components import stored
-from supplylens.llm.texts import SLICE
-from supplylens.session import ship_package
+from supplylens.llm.texts import SLICE, ready_for_texts
 
 _PIVOTS = 4
 #: Larger whole numbers would let squared distances leave 64 bits.
@@ -87,7 +86,7 @@ def compress_vectors(vectors: DataFrame, parts: int = 8, entries: int = 16, roun
     The driver gets one sum for each number of the codebooks.
     """
     spark = vectors.sparkSession
-    ship_package(spark, "supplylens")
+    ready_for_texts(spark)
     kinds = [f"{c} {vectors.schema[c].dataType.simpleString()}" for c in ("vec_id", "label")]
     kept = vectors.select("vec_id", F.col("vector").cast("array<double>").alias("vector"), "label").where(_usable(scale))
     first = kept.orderBy("vec_id", "vector").limit(1).collect()

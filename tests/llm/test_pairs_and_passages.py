@@ -42,7 +42,7 @@ def test_repeated_rows_stay_once(spark):
 
 def test_components_of_a_long_chain(spark):
     links = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
-    assert {tuple(r) for r in components(links, spark).collect()} == {(i, 0) for i in range(41)}
+    assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(41)}
 
 
 def test_shared_passage_is_cut_from_the_later_document(documents, texts, nothing):
