@@ -4,16 +4,22 @@ A passage of m letters copied with at most k edits still shares m + 1 - q - kq o
 the copy, all on nearby diagonals (place in the document less place in the passage). Shared q-grams
 are counted in overlapping bands of diagonals, and only bands that reach this bound are aligned.
 Case, white space and punctuation are left out on both sides.
+
+Long passages are also searched by overlapping regions, which finds copies of a part. Short ones must be copied
+exactly and between other words, since a few edits would make them ordinary text.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplylens.llm.components import stored
 from supplylens.llm.texts import map_columns
 from supplylens.llm.words import LETTERS
 
@@ -22,6 +28,9 @@ _Q = 8
 #: Bytes of benchmark text that are indexed and broadcast at a time.
 _PART = 16 << 20
 _FILTER_BITS = 22
+#: Letters in a region of a long passage; neighbouring regions share half.
+_REGION = 200
+_WORD = re.compile(rb"[A-Za-z0-9\x80-\xff]+")
 
 
 def _letters(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -34,7 +43,22 @@ def _letters(text: str) -> tuple[np.ndarray, np.ndarray]:
 def _qgrams(letters: np.ndarray) -> np.ndarray:
     if len(letters) < _Q:
         return np.zeros(0, np.uint64)
-    return np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(letters, _Q)).view("<u8").ravel()
+    data, grams = letters.tobytes(), np.empty(len(letters) - _Q + 1, np.uint64)
+    for first in range(min(_Q, len(grams))):
+        grams[first::_Q] = np.frombuffer(data, "<u8", -(-(len(grams) - first) // _Q), first)
+    return grams
+
+
+def _words(text: str) -> list[bytes]:
+    return [w.lower() for w in _WORD.findall(text.encode("utf-8", "replace"))]
+
+
+def _regions(letters: np.ndarray) -> list[np.ndarray]:
+    """The passage itself and, if it is long, regions of it that overlap by half."""
+    if len(letters) < 2 * _REGION:
+        return [letters]
+    step = _REGION // 2
+    return [letters, *(letters[at : at + _REGION] for at in range(0, len(letters) - _REGION + 1, step)), letters[-_REGION:]]
 
 
 def _slots(grams: np.ndarray) -> np.ndarray:
@@ -43,9 +67,12 @@ def _slots(grams: np.ndarray) -> np.ndarray:
 
 @dataclass
 class PassageIndex:
-    """Every q-gram of the passages, with the passage and the place that it comes from."""
+    """Every q-gram of the passages and their regions, with the one and the place that it comes from."""
 
     names: list
+    #: Whether each is a whole passage, and whether it is so short that only exact copies count.
+    whole: np.ndarray
+    exact: np.ndarray
     passages: list[np.ndarray]
     budgets: np.ndarray
     needed: np.ndarray
@@ -54,14 +81,22 @@ class PassageIndex:
     owner: np.ndarray
     place: np.ndarray
     filter: np.ndarray
+    #: Passages without any q-gram, by their words.
+    tiny: dict[tuple[bytes, ...], list]
 
     @classmethod
-    def build(cls, names: list, texts: list[str], edits: float, least: int) -> PassageIndex:
-        kept = [(name, letters) for name, text in zip(names, texts) if len(letters := _letters(text or "")[0]) >= max(least, _Q)]
-        passages = [letters for _, letters in kept]
+    def build(cls, names: list, texts: list[str], edits: float, short: int) -> PassageIndex:
+        kept, tiny = [], {}
+        for name, text in zip(names, texts):
+            letters = _letters(text or "")[0]
+            if len(letters) >= _Q:
+                kept += [(name, part, i == 0) for i, part in enumerate(_regions(letters))]
+            elif len(letters):
+                tiny.setdefault(tuple(_words(text)), []).append(name)
+        passages = [part for _, part, _ in kept]
         sizes = np.array([len(p) for p in passages], np.int64)
         # Fewer edits where more would leave a copy without any shared q-gram for certain.
-        budgets = np.minimum((sizes * edits).astype(np.int64), (sizes - _Q) // _Q)
+        budgets = np.where(sizes < short, 0, np.minimum((sizes * edits).astype(np.int64), (sizes - _Q) // _Q))
         each = [_qgrams(p) for p in passages]
         grams = np.concatenate(each) if each else np.zeros(0, np.uint64)
         owner = np.repeat(np.arange(len(each)), [len(g) for g in each])
@@ -71,11 +106,27 @@ class PassageIndex:
         seen = np.zeros(1 << _FILTER_BITS, bool)
         seen[_slots(unique)] = True
         needed = sizes + 1 - _Q - _Q * budgets
-        return cls([n for n, _ in kept], passages, budgets, needed, unique, np.append(first, len(grams)), owner[order], place[order], seen)
+        whole = np.array([w for _, _, w in kept], bool)
+        return cls([n for n, _, _ in kept], whole, sizes < short, passages, budgets, needed, unique, np.append(first, len(grams)), owner[order], place[order], seen, tiny)
+
+    def _search_tiny(self, text: str) -> list[dict]:
+        data = text.encode("utf-8", "replace")
+        places = [(m.start(), m.end()) for m in _WORD.finditer(data)]
+        words = [data[a:b].lower() for a, b in places]
+        found = []
+        for width in {len(w) for w in self.tiny}:
+            for at in range(len(words) - width + 1):
+                for name in self.tiny.get(tuple(words[at : at + width]), ()):
+                    start, end = (len(data[:p].decode("utf-8", "ignore")) for p in (places[at][0], places[at + width - 1][1]))
+                    found.append({"item_id": name, "start": start, "end": end, "edits": 0})
+        return found
 
     def search(self, text: str | None) -> list[dict]:
         """The passages in ``text``, each with its first and end character and its edits."""
-        letters, places = _letters(text or "")
+        return self._search_long(text or "") + (self._search_tiny(text) if self.tiny and text else [])
+
+    def _search_long(self, text: str) -> list[dict]:
+        letters, places = _letters(text)
         grams = _qgrams(letters)
         hits = np.flatnonzero(self.filter[_slots(grams)])
         if not len(hits) or not len(self.grams):
@@ -104,12 +155,31 @@ class PassageIndex:
             if edits > most:
                 continue
             begin = max(0, end - len(passage))
+            inside = (begin > 0 and places[begin - 1] + 1 == places[begin]) or (end < len(places) and places[end - 1] + 1 == places[end])
+            if self.exact[number] and inside:
+                continue
             data = text.encode("utf-8", "replace")
             start, stop = (len(data[: int(p)].decode("utf-8", "ignore")) for p in (places[begin], places[end - 1] + 1))
             near = next((k for k in found if k[0] == number and abs(k[1] - end) <= width), (number, end))
             if near not in found or edits < found[near]["edits"]:
                 found[near] = {"item_id": self.names[number], "start": start, "end": stop, "edits": edits}
-        return list(found.values())
+        return self._joined([(self.whole[number], hit) for (number, _), hit in found.items()])
+
+    @staticmethod
+    def _joined(hits: list[tuple[bool, dict]]) -> list[dict]:
+        """Whole passages, and stretches of regions where no whole one of the same item was found."""
+        out = [hit for whole, hit in hits if whole]
+        parts = sorted((hit for whole, hit in hits if not whole), key=lambda hit: (str(hit["item_id"]), hit["start"]))
+        stretch: dict = {}
+        for hit in parts:
+            if any(o["item_id"] == hit["item_id"] and o["start"] < hit["end"] and hit["start"] < o["end"] for o in out if o is not stretch):
+                continue
+            if stretch and stretch["item_id"] == hit["item_id"] and hit["start"] <= stretch["end"]:
+                stretch |= {"end": max(stretch["end"], hit["end"]), "edits": max(stretch["edits"], hit["edits"])}
+            else:
+                stretch = hit
+                out.append(stretch)
+        return out
 
 
 def _align(passage: np.ndarray, letters: np.ndarray, low: int, width: int) -> tuple[int, int]:
@@ -133,28 +203,31 @@ def _align(passage: np.ndarray, letters: np.ndarray, low: int, width: int) -> tu
     return int(costs[best]), int(ends[best])
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, edits: float = 0.1, least: int = 40) -> DataFrame:
+def find_leaks(documents: DataFrame, benchmark: DataFrame, edits: float = 0.1, short: int = 40) -> DataFrame:
     """Copies of benchmark passages (item_id, text) in documents: doc_id, item_id, start, end, edits.
 
-    A copy may differ from the passage by ``edits`` of its letters. Offsets are characters of the
-    document, the start give or take the edits. Passages under ``least`` letters are left out,
-    since ordinary text holds them by chance. Null or empty text on either side matches nothing;
-    repeated rows give repeated results.
+    A copy may differ from the passage by ``edits`` of its letters; a passage under ``short`` letters must be copied
+    exactly, as words of their own. Of a passage with 400 letters or more, copies of any 300 in a row are found as
+    well, with the most edits of any region of 200. Offsets are characters of the document, the start give
+    or take the edits. Null text, and text without a letter or digit, matches nothing on either side; repeated rows
+    give repeated results.
+
+    The benchmark is searched in parts of bounded size, one after the other, so only one index is in memory.
     """
     spark = documents.sparkSession
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // _PART + 1
     doc_kind, item_kind = (t.schema[c].dataType.simpleString() for t, c in ((documents, "doc_id"), (benchmark, "item_id")))
     schema = f"doc_id {doc_kind}, item_id {item_kind}, start int, end int, edits int"
-    out = None
+    found = []
     for part in range(parts):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).select("item_id", "text").toArrow()
-        index = spark.sparkContext.broadcast(PassageIndex.build(rows["item_id"].to_pylist(), rows["text"].to_pylist(), edits, least))
+        index = spark.sparkContext.broadcast(PassageIndex.build(rows["item_id"].to_pylist(), rows["text"].to_pylist(), edits, short))
 
         def run(ids: list, texts: list, index=index) -> list:
-            found = [(i, x) for i, text in zip(ids, texts) for x in index.value.search(text)]
-            return [[i for i, _ in found], *([x[c] for _, x in found] for c in ("item_id", "start", "end", "edits"))]
+            hits = [(i, x) for i, text in zip(ids, texts) for x in index.value.search(text)]
+            return [[i for i, _ in hits], *([x[c] for _, x in hits] for c in ("item_id", "start", "end", "edits"))]
 
-        leaks = map_columns(documents.select("doc_id", "text"), run, schema)
-        out = leaks if out is None else out.union(leaks)
-    return out
+        found.append(stored(map_columns(documents.select("doc_id", "text"), run, schema), "benchmark-leaks"))
+        index.unpersist()
+    return reduce(DataFrame.union, found)
