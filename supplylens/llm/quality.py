@@ -90,26 +90,29 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     """The share of good text among the unlabelled, from scores of both.
 
     Above any score, the unlabelled hold at least (prior x the positives' share) of their rows.
-    The least ratio of the two shares is therefore the estimate; a margin for chance keeps
-    thin tails from setting it.
+    The least ratio of the two shares is therefore an upper bound; a margin for chance keeps thin tails
+    from setting it. Too high a prior lets bad text pass, so the estimate is the bound less that margin.
     """
     cuts = np.quantile(positive, np.linspace(0.02, 0.98, 49))
     p = 1 - np.searchsorted(np.sort(positive), cuts) / len(positive)
     u = 1 - np.searchsorted(np.sort(unlabelled), cuts) / len(unlabelled)
     margin = np.sqrt(1 / len(positive)) + np.sqrt(1 / len(unlabelled))
     best = np.argmin((u + margin) / np.maximum(p, 1e-9))
-    return float(np.clip(u[best] / p[best], 0.05, 0.98))
+    return float(np.clip((u[best] - margin) / p[best], 0.05, 0.98))
 
 
 def fit(positive: np.ndarray, unlabelled: np.ndarray, steps: int = 400) -> QualityModel:
     """Fits the model to feature rows of good and of unlabelled documents.
 
-    The prior comes from a first model that tells one half of the rows apart and scores the other.
+    The prior comes from two first models: each tells one half of the rows apart and scores the other.
     """
     centre, scale = unlabelled.mean(0), unlabelled.std(0) + 1e-3
     p, u = (((x - centre) / scale).clip(-8, 8) for x in (positive, unlabelled))
-    w, b = _descend(p[::2], u[::2], None, steps // 2)
-    prior = estimate_prior(p[1::2] @ w + b, u[1::2] @ w + b) if min(len(p), len(u)) > 1 else 0.5
+    priors = []
+    for half in (0, 1) if min(len(p), len(u)) > 1 else ():
+        w, b = _descend(p[half::2], u[half::2], None, steps // 2)
+        priors.append(estimate_prior(p[1 - half :: 2] @ w + b, u[1 - half :: 2] @ w + b))
+    prior = float(np.mean(priors or [0.5]))
     w, b = _descend(p, u, prior, steps)
     return QualityModel(centre, scale, w, float(b), prior)
 
@@ -117,14 +120,14 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, steps: int = 400) -> Quali
 def train(documents: DataFrame, trusted: DataFrame, most: int = 12_000) -> QualityModel | None:
     """Learns from the texts of ``trusted`` (doc_id) and of ``documents`` (doc_id, text).
 
-    Each side is a sample of at most ``most`` documents. Only their features reach the driver.
-    Returns None when either side has no document.
+    Each side is a sample of at most ``most`` documents. Only their features reach the driver, where they
+    are put in an order that doesn't depend on how the table is stored. Returns None when either side has no document.
     """
     good = sampled(trusted.where("doc_id IS NOT NULL").select("doc_id").distinct(), "doc_id", most)
     texts = documents.select("doc_id", "text")
     chosen = texts.join(F.broadcast(good), "doc_id", "left_semi")
     sides = [
-        map_columns(rows.select("text"), lambda t: [[features(x).tolist() for x in t]], "f array<float>").toArrow()
+        map_columns(rows.select(F.xxhash64("doc_id", "text"), "text"), lambda key, t: [key, [features(x).tolist() for x in t]], "key long, f array<float>").toArrow().sort_by("key")
         for rows in (chosen, sampled(texts, "doc_id", most))
     ]
     if not all(x.num_rows for x in sides):
