@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplylens.llm.texts import map_columns, sampled
+from supplylens.llm.texts import map_columns
 
 #: First and last code point of letters of each script.
 SCRIPTS = {
@@ -30,6 +30,7 @@ SCRIPTS = {
 }
 #: Letters outside all ranges share one further script.
 _OTHER = len(SCRIPTS) + 1
+#: No code point from here on is a letter.
 _TOP = 0x323B0
 _GRAMS = 1 << 16
 #: A word costs this much more in a language that isn't written in its script.
@@ -51,7 +52,8 @@ def _letters() -> tuple[np.ndarray, np.ndarray]:
 def letter_grams(text: str | None) -> tuple[np.ndarray, ...]:
     """A bucket for each letter with its neighbours, then each word's script, first gram, first and end character."""
     script, lower = _letters()
-    points = np.minimum(np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32), _TOP - 1)
+    points = np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)
+    points = np.where(points < _TOP, points, 0)
     kind = script[points]
     inside = np.concatenate(([False], kind > 0, [False]))
     bounds = np.flatnonzero(inside[1:] != inside[:-1])
@@ -117,8 +119,16 @@ def viterbi(scores: list[np.ndarray], switch: float) -> list[np.ndarray]:
     return out
 
 
-def train(documents: DataFrame, most: int = 20_000, switch: float = 12.0) -> LanguageModel | None:
-    """Learns from ``text`` and non-null ``lang`` of at most ``most`` documents.
+def _of_each_language(known: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` documents of each language: those whose doc_id has the smallest hash."""
+    hashed = known.select("lang", F.xxhash64("doc_id").alias("h"))
+    first = hashed.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("h"))).where(F.col("place") <= most)
+    last = first.groupBy("lang").agg(F.max("h").alias("last"))
+    return known.join(last, "lang").where(F.xxhash64("doc_id") <= F.col("last"))
+
+
+def train(documents: DataFrame, most: int = 5000, switch: float = 12.0) -> LanguageModel | None:
+    """Learns from ``text`` and non-null ``lang`` of at most ``most`` documents of each language.
 
     Spark adds up the grams of each language. The driver gets one number for each gram and
     language. Returns None when no document has a language and a letter.
@@ -137,7 +147,7 @@ def train(documents: DataFrame, most: int = 20_000, switch: float = 12.0) -> Lan
             out[2] += times.tolist() + letters[used].astype(int).tolist()
         return out
 
-    counted = map_columns(sampled(known, "doc_id", most).select("text", "lang"), count, "lang string, gram int, n long")
+    counted = map_columns(_of_each_language(known, most).select("text", "lang"), count, "lang string, gram int, n long")
     rows = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     if not rows.num_rows:
         return None
@@ -158,6 +168,7 @@ def label_languages(documents: DataFrame, model: LanguageModel | None) -> DataFr
     Returns doc_id, lang_pred, score (that language's share of the letters) and spans
     (first and end character, language). Text that is null or has no letter is ``und`` with
     score 0 and no spans, as is all text without a model. Ties go to the first language by name.
+    Repeated rows each keep their row.
     """
 
     def run(ids: list, texts: list) -> list:
