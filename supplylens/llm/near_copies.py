@@ -7,6 +7,7 @@ if length, positions and a bitmap of the whole set leave the pair a chance.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,10 +22,12 @@ from supplylens.llm.components import components, having_ids, stored
 from supplylens.llm.texts import SLICE, map_columns, ready_for_texts
 
 #: Cells that count n-grams for the common order. Any order is right; a finer one leaves fewer pairs.
-_CELLS = 1 << 18
+_CELLS = 1 << 22
+#: Cells that travel together, as one compressed array.
+_CHUNK = 1 << 16
 #: Hubs of a document whose bitmaps are looked at, and those it is then compared with. Any numbers are
 #: right, since the last step finds all that is missing.
-_HUBS, _NEAREST = 12, 2
+_HUBS, _NEAREST = 4, 2
 #: Bytes of a document's bitmap.
 _BITMAP = 256
 
@@ -43,13 +46,32 @@ def _least_common(size: int, percent: int) -> int:
     return -(-size * percent // 100)
 
 
+def _order(counts: DataFrame) -> np.ndarray:
+    """From arrays of counts for each chunk of cells, how common each cell is: eight steps for each doubling."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for chunk, data in zip(batch["cell"].to_pylist(), batch["bits"].to_pylist()):
+                totals[chunk] = totals.get(chunk, 0) + np.frombuffer(zlib.decompress(data), np.uint32).astype(np.int64)
+        for chunk, total in totals.items():
+            steps = (8 * np.log2(total + 1)).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int32()), pa.array([steps.tobytes()], pa.binary())], ["cell", "bits"])
+
+    order = np.zeros((_CELLS // _CHUNK, _CHUNK), np.uint8)
+    summed = counts.repartition("cell").mapInArrow(add_up, "cell int, bits binary").toArrow()
+    for chunk, steps in zip(summed["cell"].to_pylist(), summed["bits"].to_pylist()):
+        order[chunk] = np.frombuffer(steps, np.uint8)
+    return order.ravel()
+
+
 def _sets(documents: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
-    """Each document's set size, a digest of the set and its bitmap; and how many sets hold n-grams of each cell."""
+    """Each document's set size, a digest of the set and its bitmap; and how common the n-grams of each cell are."""
     ready_for_texts(documents.sparkSession)
     target = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("digest", pa.int64()), ("bits", pa.binary()), ("cell", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(_CELLS, np.int64)
+        cells = np.zeros(_CELLS, np.uint32)
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
                 part = batch.slice(at, SLICE)
@@ -60,15 +82,13 @@ def _sets(documents: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
                     sizes.append(len(grams)), digests.append(int(words.mix(grams).sum().astype(np.int64))), bits.append(_bitmap(grams))
                 columns = [part["doc_id"], sizes, digests, bits, [None] * len(sizes)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, target.types)], schema=target)
-        used = np.flatnonzero(cells)
-        columns = [pa.nulls(len(used), target.types[0]), cells[used], *(pa.nulls(len(used), t) for t in target.types[2:4]), used]
+        chunks = [zlib.compress(chunk.tobytes(), 1) for chunk in cells.reshape(-1, _CHUNK)]
+        nothing = [None] * len(chunks)
+        columns = [nothing, nothing, nothing, chunks, range(len(chunks))]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, target.types)], schema=target)
 
     rows = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, from_arrow_schema(target)), "ngram-sets")
-    counted = rows.where("cell IS NOT NULL").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    order = np.zeros(_CELLS, np.int64)
-    order[counted["cell"].to_numpy()] = counted["n"].to_numpy()
-    return rows.where("cell IS NULL").drop("cell"), order
+    return rows.where("cell IS NULL").drop("cell"), _order(rows.where("cell IS NOT NULL").select("cell", "bits"))
 
 
 def _prefixes(documents: DataFrame, order: np.ndarray, width: int, percent: int) -> DataFrame:
@@ -76,7 +96,7 @@ def _prefixes(documents: DataFrame, order: np.ndarray, width: int, percent: int)
 
     Documents with the same set as an earlier one in the task are left out; their digests link them.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(order.astype(np.int32))
+    shared = documents.sparkSession.sparkContext.broadcast(order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order, seen = shared.value, set()

@@ -108,3 +108,19 @@ def test_revisits_take_the_latest_earlier_response(spark):
     got = {r.record_id: r for r in revisits.resolve_revisits(records.withColumn("fetched_at", F.to_timestamp("t"))).collect()}
     assert {i: (r.refers_to, r.outcome) for i, r in got.items()} == {4: (1, "resolved"), 5: (2, "changed"), 6: (None, "missing"), 7: (None, "missing")}
     assert got[4].headers == {"etag": "W/v1", "content-type": "text/html", "date": "2"} and got[4].payload_length == 3
+
+
+def test_quality_scores_do_not_depend_on_how_rows_are_stored(spark):
+    # Made-up texts: good ones are sentences, bad ones repeat a mark.
+    rows = [(i, small_corpus.sentence(i, 40).capitalize() + "." if i % 4 else "buy $$$ now!! " * (i % 7 + 3)) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    trusted = docs.where("doc_id % 4 = 1").select("doc_id")
+    one, other = (quality.train(docs.repartition(parts), trusted, most=100) for parts in (3, 16))
+    assert (one.weights == other.weights).all() and (one.bias, one.prior) == (other.bias, other.prior)
+
+
+def test_code_points_beyond_all_letters_have_no_language(spark):
+    docs = spark.createDataFrame([(1, "the house on the river", "en"), (2, "das Haus an dem Fluss", "de")] * 2, "doc_id int, text string, lang string")
+    flags = spark.createDataFrame([(1, "\U0001F3F4\U000E0067\U000E0062\U000E007F 12"), (2, "\U000F0001"), (3, "das Haus")], "doc_id int, text string")
+    found = language.label_languages(flags, language.train(docs)).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["und", "und", "de"]

@@ -125,3 +125,15 @@ def test_top_products_equal_brute_force(spark, monkeypatch, shard):
 def test_hashes_follow_the_words():
     one, two = (words.word_hashes(t)[0] for t in ("A b\tc", "x a  B\nc"))
     assert (one == two[1:]).all() and len(words.word_hashes(None)[0]) == 0
+
+
+def test_short_and_partial_benchmark_passages_are_found():
+    question, item = "What is the capital of Burkina Faso?", " ".join(f"word{i} {small_corpus.sentence(i, 3)}" for i in range(60))
+    index = leaks.PassageIndex.build(["question", "tiny", "long", "none"], [question, "Is it 7?", item, " ?! "], 0.1, 40)
+    assert [(h["item_id"], h["start"], h["end"]) for h in index.search("Hm, what is the CAPITAL of Burkina Faso now")] == [("question", 4, 39)]
+    assert [h["item_id"] for h in index.search("so is it 7 or 8")] == ["tiny"]
+    assert not index.search("Xwhat is the capital of Burkina Faso") and not index.search("this it 7") and not index.search("") and not index.search(None)
+    part = item[300:800]
+    (hit,) = index.search(f"{small_corpus.sentence(900, 40)} {part} {small_corpus.sentence(901, 40)}")
+    assert hit["item_id"] == "long" and hit["end"] - hit["start"] > 300
+    assert [h["edits"] for h in index.search(f"before {item} after")] == [0]
