@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,11 @@ def ready_for_texts(spark: SparkSession) -> None:
         spark.conf.set(rows, str(SLICE))
 
 
+def open_folder(folder: str) -> tuple[pa.fs.FileSystem, str]:
+    """A file system that any executor can open, and the folder's path there."""
+    return pa.fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+
+
 def in_fold(key: str, folds: int, fold: int) -> Column:
     """Whether crc32 of the key as text leaves remainder ``fold``; a null key is in no fold."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds == fold, F.lit(False))

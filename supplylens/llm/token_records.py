@@ -15,7 +15,6 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,17 +22,12 @@ from pyspark.sql import functions as F
 
 from supplylens.llm.byte_pairs import WordMemory
 from supplylens.llm.checksums import masked_crc32c
-from supplylens.llm.texts import SLICE, ready_for_texts
+from supplylens.llm.texts import SLICE, open_folder, ready_for_texts
 
 #: Bytes read from a record file at a time, at least.
 _READ = 4 << 20
 
 
-def _open(folder: str) -> tuple[pa.fs.FileSystem, str]:
-    """A file system that any executor can open, and the folder's path there."""
-    return pa.fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-
-
 def frame(sequences: list[bytes]) -> list[bytes]:
     """Each sequence as a record."""
     sizes = [len(s).to_bytes(8, "little") for s in sequences]
@@ -41,6 +35,15 @@ def frame(sequences: list[bytes]) -> list[bytes]:
     return [n + h.tobytes() + s + b.tobytes() for n, h, s, b in zip(sizes, heads, sequences, bodies)]
 
 
+def _bodies(records: list[bytes]) -> list[bytes]:
+    """The sequences of whole records; raises ValueError where a checksum differs."""
+    sizes, bodies = [r[:8] for r in records], [r[12:-4] for r in records]
+    for parts, found in ((sizes, [r[8:12] for r in records]), (bodies, [r[-4:] for r in records])):
+        if masked_crc32c(parts).astype("<u4").tobytes() != b"".join(found):
+            raise ValueError("a record's checksum differs")
+    return bodies
+
+
 def unframe(source) -> Iterator[list[bytes]]:
     """The sequences of an open record file, some at a time; raises ValueError where a checksum differs."""
     rest = b""
@@ -53,11 +56,7 @@ def unframe(source) -> Iterator[list[bytes]]:
                 break
             records.append(rest[at:end])
             at = end
-        sizes, bodies = [r[:8] for r in records], [r[12:-4] for r in records]
-        for parts, found in ((sizes, [r[8:12] for r in records]), (bodies, [r[-4:] for r in records])):
-            if masked_crc32c(parts).astype("<u4").tobytes() != b"".join(found):
-                raise ValueError("a record's checksum differs")
-        yield bodies
+        yield _bodies(records)
         rest = rest[at:]
     if rest:
         raise ValueError("the last record is cut off or its length is damaged")
@@ -97,7 +96,7 @@ def write_records(documents: DataFrame, tokenizer: str, end_id: int, folder: str
     ready_for_texts(documents.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        context, store = TaskContext.get(), _open(folder)
+        context, store = TaskContext.get(), open_folder(folder)
         encode, words = _encoder(tokenizer)
         width = "<u2" if max(words - 1, end_id) < 1 << 16 else "<u4"
         name = f"part-{context.partitionId():06d}"
@@ -140,7 +139,7 @@ def read_records(spark: SparkSession, folder: str, doc_id: str = "long") -> Data
     files = files.select("part", "width", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _open(folder)
+        store, path = open_folder(folder)
         for batch in batches:
             for row in batch.to_pylist():
                 ids = pq.read_table(f"{path}/{row['part']}.index.parquet", columns=["doc_id"], filesystem=store)["doc_id"]
@@ -156,3 +155,37 @@ def read_records(spark: SparkSession, folder: str, doc_id: str = "long") -> Data
 
     spread = files.repartition(spark.sparkContext.defaultParallelism * 4, "part")
     return spread.mapInArrow(read, f"doc_id {doc_id}, start long, ids binary")
+
+
+def read_shuffled(spark: SparkSession, folder: str, seed: int = 0, doc_ids: DataFrame | None = None) -> DataFrame:
+    """Reads records in an order drawn by ``seed``, each at its offset: doc_id, ids (32-bit, binary).
+
+    Only the index is shuffled and sorted, never the ids. With ``doc_ids`` (doc_id), only the records of
+    those documents are read. Repeated rows each have a record; a null doc_id matches none of ``doc_ids``.
+    """
+    ready_for_texts(spark)
+    widths = spark.read.parquet(f"{folder}/files").select("part", "width")
+    index = spark.read.parquet(f"{folder}/*.index.parquet").withColumn("part", F.regexp_extract("_metadata.file_name", r"^(part-\d+)", 1))
+    if doc_ids is not None:
+        index = index.join(doc_ids.select("doc_id"), "doc_id", "left_semi")
+    kind = index.schema["doc_id"].dataType.simpleString()
+    drawn = index.join(widths, "part").withColumn("place", F.xxhash64(F.lit(seed), "part", "offset"))
+    drawn = drawn.repartitionByRange("place").sortWithinPartitions("place").select("doc_id", "part", "width", "offset", "n_tokens")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = open_folder(folder)
+        for batch in batches:
+            for first in range(0, batch.num_rows, SLICE):
+                part = batch.slice(first, SLICE)
+                rows, records = part.to_pylist(), [b""] * part.num_rows
+                source, name = None, None
+                for at in sorted(range(len(rows)), key=lambda i: (rows[i]["part"], rows[i]["offset"])):
+                    row = rows[at]
+                    if row["part"] != name:
+                        name = row["part"]
+                        source = store.open_input_file(f"{path}/{name}.records")
+                    records[at] = source.read_at(16 + row["n_tokens"] * np.dtype(row["width"]).itemsize, row["offset"])
+                ids = [np.frombuffer(b, r["width"]).astype("<u4").tobytes() for b, r in zip(_bodies(records), rows)]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    return drawn.mapInArrow(read, f"doc_id {kind}, ids binary")

@@ -1,25 +1,35 @@
 """Exact search for the largest inner products, by ball-tree branch and bound on each shard.
 
-Vectors are spread over shards of bounded size, and each shard gets one tree. Queries go in blocks.
-Every block first searches one shard. The k-th score found there is shared with the searches of all
-other shards, which skip every ball that cannot reach it.
+Vectors that point the same way are sorted into shards of about equal size, and each shard gets one
+tree. Queries go in blocks. Every block first searches one shard. The k-th score found there is shared
+with the searches of the other shards: a shard whose outermost ball cannot reach it is not searched at
+all, and elsewhere every such ball is skipped. Trees and blocks stay in storage, where the tasks that
+search them read them; only their numbers are shuffled.
 """
 
 from __future__ import annotations
 
 import heapq
 import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplylens.llm.components import stored
-from supplylens.llm.texts import map_columns
+from supplylens.llm.texts import map_columns, open_folder, ready_for_texts
+from supplylens.session import run_folder
 
 #: Vectors in a shard and queries in a block, about, and vectors in a leaf, at most.
 _SHARD, _BLOCK, _LEAF = 1 << 14, 1 << 12, 256
+#: Planes that tell by their sides which way a vector points.
+_PLANES = 16
 
 
 @dataclass
@@ -100,46 +110,107 @@ def _fit(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.pad(x, ((0, 0), (0, wide - x.shape[1]))) for x in (a, b))
 
 
+def _direction(vectors: list) -> list[int]:
+    """A number for each vector that is mostly the same for vectors pointing the same way."""
+    _, matrix = _packed(range(len(vectors)), vectors)
+    planes = np.random.default_rng(0).normal(size=(matrix.shape[1], _PLANES))
+    return ((matrix @ planes > 0) @ (1 << np.arange(_PLANES))).tolist()
+
+
+def within_reach(queries: np.ndarray, bounds: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """For each ball, whether any query can have an inner product of its bound or more with a vector inside."""
+    queries, centres = _fit(queries, centres)
+    length = np.sqrt((queries**2).sum(1))
+    most = queries @ centres.T + length[:, None] * radii * (1 + 1e-9) + 1e-6
+    return (most >= bounds[:, None]).any(0)
+
+
+def _grow_trees(vectors: DataFrame, folder: str, balls: str) -> None:
+    """Writes a tree for each shard into ``folder``, and their outermost balls (shard, centre, radius) into ``balls``."""
+    shards = vectors.count() // _SHARD + 1
+    schema = pa.schema([("shard", pa.int64()), ("centre", pa.list_(pa.float64())), ("radius", pa.float64()), ("tree", pa.binary())])
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, rows = [], []
+        for batch in batches:
+            ids += batch["vec_id"].to_pylist()
+            rows += map(np.array, batch["vector"].to_pylist())
+        if ids:
+            tree = BallTree.build(*_packed(ids, rows))
+            columns = [TaskContext.get().partitionId()], [tree.centre[1].tolist()], [float(tree.radius[1])], [pickle.dumps(tree)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
+
+    placed = map_columns(vectors, lambda ids, rows: [ids, rows, _direction(rows)], "vec_id long, vector array<double>, direction long")
+    # A popular direction is spread over several shards by the ids.
+    sharded = placed.repartitionByRange(shards, "direction", "vec_id").select("vec_id", "vector")
+    kinds = "shard long, centre array<double>, radius double"
+    sharded.mapInArrow(grow, f"{kinds}, tree binary").write.partitionBy("shard").parquet(folder)
+    vectors.sparkSession.read.schema(kinds).parquet(folder).select("shard", "centre", "radius").write.parquet(balls)
+
+
+def _shards_to_search(blocks: DataFrame, balls: str, home: bool) -> DataFrame:
+    """Pairs (block, shard): one shard for each block of queries, or all others within its reach."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = open_folder(balls)
+        outer = pq.read_table(path, filesystem=store).sort_by("shard")
+        shards = outer["shard"].to_numpy()
+        _, centres = _packed(shards, outer["centre"].to_pylist())
+        for batch in batches:
+            for block, ids, rows, bounds in zip(*(c.to_pylist() for c in batch.columns)):
+                own = np.arange(len(shards)) == block % max(1, len(shards))
+                found = shards[own if home else ~own & within_reach(_packed(ids, rows)[1], np.array(bounds), centres, outer["radius"].to_numpy())]
+                yield pa.RecordBatch.from_pydict({"block": np.full(len(found), block, np.int64), "shard": found.astype(np.int64)})
+
+    return blocks.select("block", "vec_ids", "vectors", "bounds").mapInArrow(run, "block long, shard long")
+
+
+def _search(pairs: DataFrame, blocks: str, trees: str, k: int) -> DataFrame:
+    """Searches trees for blocks of queries, both read from their folders: query_id, vec_id, score."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def read(folder: str, part: str, columns: list[str]) -> dict:
+            store, path = open_folder(folder)
+            return pq.read_table(f"{path}/{part}", columns=columns, filesystem=store).to_pylist()[0]
+
+        tree_of = lru_cache(1)(lambda shard: pickle.loads(read(trees, f"shard={shard}", ["tree"])["tree"]))
+        for batch in batches:
+            for block, shard in zip(batch["block"].to_pylist(), batch["shard"].to_pylist()):
+                tree, block = tree_of(shard), read(blocks, f"block={block}", ["vec_ids", "vectors", "bounds"])
+                own, rows = _packed(block["vec_ids"], block["vectors"])
+                tree.vectors, rows = _fit(tree.vectors, rows)
+                tree.centre = _fit(tree.centre, rows)[0]
+                at, found, scores = tree.search(own, rows, k, np.array(block["bounds"]))
+                yield pa.RecordBatch.from_pydict({"query_id": own[at], "vec_id": found, "score": scores.astype(np.int64)})
+
+    # Tasks take the blocks of one shard together, at most 64, so that its tree is read once for them.
+    spread = pairs.repartition("shard", F.floor(F.col("block") / 64)).sortWithinPartitions("shard")
+    return spread.mapInArrow(run, "query_id long, vec_id long, score long")
+
+
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The k largest inner products of each query with the other ``vectors``.
 
     Both tables have vec_id (long) and vector (array of double). Returns query_id, rank (from 1),
     vec_id and score; equal scores go to the smaller vec_id. Vectors that are null, or hold a null or
     an infinite or missing number, take no part. A vector with fewer numbers counts as followed by
-    zeros. Repeated rows count each. Sums are exact for whole numbers below 2^53.
+    zeros. Repeated rows of ``vectors`` count each. Sums are exact for whole numbers below 2^53.
     """
+    spark = vectors.sparkSession
+    ready_for_texts(spark)
     whole = "vec_id IS NOT NULL AND vector IS NOT NULL AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf'))"
     vectors, queries = (t.select("vec_id", F.col("vector").cast("array<double>").alias("vector")).where(whole) for t in (vectors, queries))
-    shards, blocks = (t.count() // size + 1 for t, size in ((vectors, _SHARD), (queries, _BLOCK)))
-
-    part = lambda parts: F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts))
-
-    def gathered(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-        return rows.groupBy(name).agg(*(F.collect_list(c).alias(f"{c}s") for c in ("vec_id", "vector", *columns)))
-
-    def grow(shard: list, ids: list, vectors: list) -> list:
-        return [shard, [pickle.dumps(BallTree.build(*_packed(i, v))) for i, v in zip(ids, vectors)]]
-
-    trees = map_columns(gathered(vectors.withColumn("shard", part(shards)), "shard"), grow, "shard long, tree binary")
-    trees, queries = stored(trees, "ball-trees"), stored(queries.withColumn("block", part(blocks)), "queries")
-
-    def search(trees: list, ids: list, vectors: list, bounds: list) -> list:
-        out: list[list] = [[], [], []]
-        for data, own, rows, bound in zip(trees, ids, vectors, bounds):
-            tree, (own, rows) = pickle.loads(data), _packed(own, rows)
-            tree.vectors, rows = _fit(tree.vectors, rows)
-            tree.centre = _fit(tree.centre, rows)[0]
-            at, found, scores = tree.search(own, rows, k, np.array(bound))
-            for column, value in zip(out, (own[at], found, scores.astype(np.int64))):
-                column += value.tolist()
-        return out
+    trees, balls = run_folder(spark, "ball-trees"), run_folder(spark, "outer-balls")
+    _grow_trees(vectors, trees, balls)
+    block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(queries.count() // _BLOCK + 1))
+    queries = stored(queries.withColumn("block", block), "queries")
 
     def searched(queries: DataFrame, home: bool) -> DataFrame:
-        """Each block of queries against its own shard, or against all others."""
-        own = F.col("shard") == F.pmod(F.col("block"), F.lit(shards))
-        tasks = gathered(queries, "block", "bound").join(trees, own if home else ~own)
-        spread = tasks.select("tree", "vec_ids", "vectors", "bounds").repartition(min(shards * blocks, 10_000))
-        return map_columns(spread, search, "query_id long, vec_id long, score long")
+        folder = run_folder(spark, "query-blocks")
+        gathered = queries.groupBy("block").agg(*(F.collect_list(c).alias(f"{c}s") for c in ("vec_id", "vector", "bound")))
+        gathered.write.partitionBy("block").parquet(folder)
+        blocks = spark.read.schema(gathered.schema).parquet(folder)
+        return _search(stored(_shards_to_search(blocks, balls, home), "searches"), folder, trees, k)
 
     first = stored(searched(queries.withColumn("bound", F.lit(float("-inf"))), True), "top-scores")
     kth = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).cast("double").alias("bound"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplylens.llm import words
@@ -169,17 +169,22 @@ def _calibrate(model: ToxicityModel, logits: np.ndarray, groups: np.ndarray, tox
             model.shift[group] = target - _threshold(logits[own], toxic[own], weights[own])
 
 
-def train(documents: DataFrame, labels: DataFrame, most: int = 4000) -> ToxicityModel | None:
+def train(documents: DataFrame, labels: DataFrame, most: int = 4000, most_letters: int = 1 << 25) -> ToxicityModel | None:
     """Learns from ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
-    At most ``most`` toxic and ``most`` other documents are used, whole; their word
-    buckets reach the driver. Each kind weighs as much as all its labelled documents, so the thresholds
-    don't depend on ``most``. Returns None when either kind is missing.
+    At most ``most`` toxic and ``most`` other documents are used, whole, and of each kind no more than fit
+    into ``most_letters``, shorter ones first; their word buckets reach the driver. Each kind weighs as much as all its
+    labelled documents, so the thresholds don't depend on these bounds. Returns None when either kind is missing.
     """
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     chosen = sampled(known.where("toxic = 1"), "doc_id", most).union(sampled(known.where("toxic = 0"), "doc_id", most))
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
+    shorter = Window.partitionBy("toxic").orderBy("letters", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    lengths = texts.select("doc_id", "toxic", F.coalesce(F.length("text"), F.lit(0)).alias("letters")).withColumn("total", F.sum("letters").over(shorter))
+    too_long = lengths.groupBy("toxic").agg(F.min(F.when(F.col("total") > most_letters, F.col("letters"))).alias("letters")).dropna().collect()
+    for row in too_long:
+        texts = texts.where((F.col("toxic") != row.toxic) | F.col("text").isNull() | (F.length("text") < row.letters))
 
     def run(ids: list, texts: list, toxic: list) -> list:
         coded = [encode(t) for t in texts]
@@ -191,7 +196,7 @@ def train(documents: DataFrame, labels: DataFrame, most: int = 4000) -> Toxicity
     if not toxic.any() or toxic.all():
         return None
     coded = [np.asarray(x.values, np.int64).reshape(-1, 1 + len(_HEADS)) for x in rows.column("buckets")]
-    weights = np.where(toxic, *(max(1, counts[kind] / most) for kind in (1, 0)))
+    weights = np.where(toxic, *(max(1, counts[kind] / (toxic == kind).sum()) for kind in (1, 0)))
     return fit(coded, rows.column("language").to_numpy(), toxic, weights / weights.mean())
 
 

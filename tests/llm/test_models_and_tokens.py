@@ -84,6 +84,32 @@ def test_records_hold_every_document_in_order(spark, documents, nothing, texts,
     assert token_records.read_records(spark, f"{scratch}/none").count() == 0
 
 
+@needs_tokenizers
+def test_records_are_read_in_any_order_by_their_offsets(spark, documents, scratch):
+    path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    twice = documents.union(documents.where("doc_id < 3"))
+    token_records.write_records(twice, path, 2, f"{scratch}/records")
+    whole = [(r.doc_id, r.ids) for r in token_records.read_records(spark, f"{scratch}/records").collect()]
+    one, again, other = ([(r.doc_id, r.ids) for r in token_records.read_shuffled(spark, f"{scratch}/records", seed).collect()] for seed in (1, 1, 2))
+    assert sorted(one) == sorted(other) == sorted(whole) and one == again and one != other != sorted(whole)
+    some = token_records.read_shuffled(spark, f"{scratch}/records", doc_ids=documents.where("doc_id IN (2, 9)")).collect()
+    assert sorted((r.doc_id, r.ids) for r in some) == sorted(x for x in whole if x[0] in (2, 9))
+
+
+def test_toxicity_sample_is_bounded_by_its_letters(spark):
+    rows = [(i, "some calm words here" if i % 2 else "vile awful words here", i % 2 ^ 1) for i in range(60)] + [(60, "vile calm " * 50_000, 1), (61, None, 0)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    seen = []
+    fit, toxicity.fit = toxicity.fit, lambda coded, *rest: seen.append(sorted(map(len, coded))) or fit(coded, *rest)
+    try:
+        model = toxicity.train(table.select("doc_id", "text"), table.select("doc_id", "toxic"), most_letters=10_000)
+    finally:
+        toxicity.fit = fit
+    assert len(seen[0]) == 61 and seen[0][-1] == 4
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(table, model).collect()}
+    assert len(scores) == 62 and all(0 <= x <= 1 for x in scores.values())
+
+
 def test_damaged_records_are_noticed():
     import io
 

@@ -122,6 +122,21 @@ def test_top_products_equal_brute_force(spark, monkeypatch, shard):
     assert not got
 
 
+def test_shards_out_of_reach_are_not_searched():
+    queries, bounds = np.array([[1.0, 0.0], [0.0, 2.0]]), np.array([5.0, 5.0])
+    centres, radii = np.array([[4.0, 0.0], [4.5, 0.0], [0.0, -9.0], [-3.0, 2.0]]), np.array([0.5, 0.5, 1.0, 0.4])
+    assert top_products.within_reach(queries, bounds, centres, radii).tolist() == [False, True, False, False]
+    assert top_products.within_reach(queries, bounds - 1, centres, radii).tolist() == [True, True, False, True]
+
+
+def test_repeated_vectors_count_each_and_no_vectors_give_no_rows(spark):
+    # Extra columns of the caller don't matter.
+    rows = spark.createDataFrame([(1, [2.0], 7), (1, [2.0], 7), (2, [3.0, 1.0], 7), (3, [], 7)], "vec_id long, vector array<double>, shard int")
+    got = top_products.top_products(rows, rows.where("vec_id = 2"), 5).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(1, 6), (1, 6), (3, 0)]
+    assert top_products.top_products(rows.limit(0), rows, 5).count() == top_products.top_products(rows, rows.limit(0), 5).count() == 0
+
+
 def test_hashes_follow_the_words():
     one, two = (words.word_hashes(t)[0] for t in ("A b\tc", "x a  B\nc"))
     assert (one == two[1:]).all() and len(words.word_hashes(None)[0]) == 0
