@@ -73,6 +73,25 @@ def test_a_passage_is_reported_wherever_it_stands(spark):
     assert [s.start // 60 for s in found.spans] == [1, 3]
 
 
+def test_removals_are_clustered_and_repeated_ids_have_one_text(spark):
+    one, two, *others = (small_corpus.sentence(5000 + i, 60) for i in range(6))
+    rows = [(1, one), (2, f"{others[0]} {one} {others[1]} {two}"), (3, f"{two} {others[2]}"), (3, None), (3, f"z {others[3]}"), (None, one), (4, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: (r.first_doc_ids, r.component_id) for r in passages.repeated_passages(table).collect()} == {2: ([1], 1), 3: ([2], 1)}
+
+
+def test_passages_are_cut_from_documents_with_clashing_columns(spark):
+    # Made-up columns that bear the names of the search's own.
+    passage, *others = (small_corpus.sentence(6000 + i, 60) for i in range(4))
+    rows = [(1, passage, "a", 1), (2, f"{others[0]} {passage}", "b", 2), (2, f"~ {others[1]}", "c", 3), (None, None, "d", 4)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, spans string, text_hash int")
+    got = corpus_pipeline.cut_repeated_passages(spark, table, "")
+    assert got.columns == table.columns
+    texts = {r.spans: r.text for r in got.collect()}
+    assert texts.keys() == set("abcd") and [texts[x] for x in "acd"] == [rows[0][1], rows[2][1], None]
+    assert texts["b"].strip() == others[0]
+
+
 def test_repeats_are_cut_to_their_ends(spark):
     names = iter(range(10_000))
     sides, shared = ([" ".join(f"w{next(names)}" for _ in range(50)) for _ in range(n)] for n in (80, 20))
@@ -93,6 +112,18 @@ def test_any_shared_fifty_words_hold_a_common_paragraph():
         assert cut[0] & cut[1]
 
 
+def test_similar_paragraphs_always_collide_in_a_band():
+    chance, start = np.random.default_rng(6), np.zeros(1, np.int64)
+    for changed in itertools.product((0, 1, 22, 23, None), repeat=2):
+        for _ in range(40):
+            one = chance.integers(1, 1 << 62, passages.PARAGRAPH, dtype=np.uint64)
+            other = one.copy()
+            other[[c for c in changed if c is not None]] = chance.integers(1, 1 << 62)
+            x, y = (set(words.shingle_hashes(p, 5).tolist()) for p in (one, other))
+            if 4 * len(x & y) >= 3 * len(x | y):
+                assert np.isin(passages.bands(one, start), passages.bands(other, start)).any()
+
+
 def test_leaks_are_found_with_edits(spark, documents, texts, nothing):
     passage = " ".join(texts[10].split()[10:50])
     letters = list(passage)
