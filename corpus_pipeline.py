@@ -43,10 +43,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts passages out of all documents but the first that holds them. Documents stay, and n_chars follows the text."""
-    found = stored(passages.repeated_passages(docs).select("doc_id", F.col("spans").alias("passage_spans")), "passage-spans")
+    """Cuts passages out of all documents but the first that holds them. Documents stay, and n_chars follows the text.
+
+    Where texts differ under one doc_id, only the least of them is cut.
+    """
+    found = stored(passages.repeated_passages(docs).select("doc_id", "text_hash", "spans"), "passage-spans")
     ids = stored(found.select("doc_id"), "ids")
-    changed = having_ids(docs, ids).join(found, "doc_id").select(*docs.columns, "passage_spans")
+    # The documents' own columns travel as one, so that their names clash with none of the spans' columns.
+    rows = having_ids(docs, ids).select("doc_id", F.struct("*").alias("row")).join(found, "doc_id")
+    spans = F.when(F.xxhash64("row.text") == F.col("text_hash"), F.col("spans"))
+    changed = rows.select(*(F.col("row")[c].alias(f"c{i}") for i, c in enumerate(docs.columns)), spans.alias("spans"))
     place = docs.columns.index("text")
 
     def cut(*columns: list) -> list:
@@ -58,7 +64,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     shorter = map_columns(changed, cut, schema)
     if "n_chars" in docs.columns:
         shorter = shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return having_ids(docs, ids, "left_anti").union(shorter)
+    return having_ids(docs, ids, "left_anti").select(*docs.columns).union(shorter)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
