@@ -71,6 +71,16 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each run of ``width`` words, none for fewer; for wide runs, this takes fewer steps than shingles."""
+    out, have = words, 1
+    while have < width:
+        step = min(have, width - have)
+        out = mix(out[: max(len(out) - step, 0)] * np.uint64(_BASE) + out[step:])
+        have += step
+    return out
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The least value of each run of ``width`` values."""
     out, have = values, 1

@@ -121,7 +121,7 @@ def test_similar_paragraphs_always_collide_in_a_band():
             other[[c for c in changed if c is not None]] = chance.integers(1, 1 << 62)
             x, y = (set(words.shingle_hashes(p, 5).tolist()) for p in (one, other))
             if 4 * len(x & y) >= 3 * len(x | y):
-                assert np.isin(passages.bands(one, start), passages.bands(other, start)).any()
+                assert np.isin(passages.bands(one, start)[0], passages.bands(other, start)[0]).any()
 
 
 def test_leaks_are_found_with_edits(spark, documents, texts, nothing):
