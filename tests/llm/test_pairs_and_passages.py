@@ -124,6 +124,20 @@ def test_similar_paragraphs_always_collide_in_a_band():
                 assert np.isin(passages.bands(one, start)[0], passages.bands(other, start)[0]).any()
 
 
+def test_texts_hashed_together_give_the_same_bands_as_alone():
+    chance = np.random.default_rng(7)
+    sizes = [0, 1, 23, 24, 25, 26, 27, 0, 300, 2, 24, 90, 26, 500, 0]
+    texts = [chance.integers(1, 1 << 62, n, dtype=np.uint64) for n in sizes]
+    together, first = np.concatenate(texts), np.cumsum([0, *sizes])
+    starts = passages.paragraphs(together, sizes)
+    owner = np.searchsorted(first[1:], starts, side="right")
+    keys, owners = passages.bands(together, starts, owner)
+    for i, text in enumerate(texts):
+        alone = passages.paragraphs(text)
+        assert (starts[owner == i] - first[i]).tolist() == alone.tolist()
+        assert len(alone) == 0 or sorted(keys[owners == i]) == sorted(passages.bands(text, alone)[0])
+
+
 def test_leaks_are_found_with_edits(spark, documents, texts, nothing):
     passage = " ".join(texts[10].split()[10:50])
     letters = list(passage)
