@@ -9,6 +9,10 @@ Jaccard similarity of 0.75 or more share 18 of their 20 shingles, so the two lea
 the four least of both: every such pair collides in a band. Documents with colliding paragraphs are
 then compared exactly. For 24 words, 0.75 means 22 equal words in a row, as each changed word further
 inside costs up to five shingles.
+
+Each document is only compared with the earliest of a band, which may share no more than two phrases with it.
+A paragraph's three runs of 22 words are therefore keys as well: all documents of such a key hold the same words,
+so that comparing them with the earliest loses no similar pair.
 """
 
 from __future__ import annotations
@@ -62,12 +66,14 @@ def paragraphs(hashes: np.ndarray, sizes: list[int] | None = None) -> np.ndarray
 
 
 def bands(hashes: np.ndarray, starts: np.ndarray, texts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct band keys of each text's paragraphs at ``starts``, and the number of the text that each key is from."""
+    """The distinct keys (bands and runs) of each text's paragraphs at ``starts``, and the number of the text that each is from."""
     texts = np.zeros(len(starts), np.int64) if texts is None else texts
     shingles = words.shingle_hashes(hashes, SHINGLE)[starts[:, None] + np.arange(PARAGRAPH - SHINGLE + 1)]
     _, distinct = np.unique(words.mix(shingles.sum(axis=1)) + texts.astype(np.uint64), return_index=True)
     least = np.sort(np.partition(shingles[distinct], SKETCH, axis=1)[:, :SKETCH], axis=1)
-    keys = np.concatenate([words.mix(least[:, a] * np.uint64(3) + least[:, b]) for a, b in combinations(range(SKETCH), 2)])
+    keys = [words.mix(least[:, a] * np.uint64(3) + least[:, b]) for a, b in combinations(range(SKETCH), 2)]
+    runs = words.run_hashes(hashes, RUN)
+    keys = np.concatenate([*keys, *(runs[starts[distinct] + i] for i in range(PARAGRAPH - RUN + 1))])
     texts = np.resize(texts[distinct], len(keys))
     _, distinct = np.unique(keys + texts.astype(np.uint64), return_index=True)
     return keys[distinct], texts[distinct]
@@ -86,7 +92,7 @@ def _groups(texts: list[str]) -> Iterator[tuple[int, int]]:
 
 
 def _band_keys(documents: DataFrame) -> DataFrame:
-    """The band keys of each document's paragraphs: key, doc_id."""
+    """The keys of each document's paragraphs: key, doc_id."""
     ready_for_texts(documents.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -66,6 +66,17 @@ def test_every_similar_paragraph_is_found(spark):
     assert len(similar) > 10 and similar <= {r.doc_id for r in found}
 
 
+def test_a_passage_is_found_behind_edited_copies_of_it(spark):
+    # Made-up edits: each earlier document changes every 22nd word, so it shares phrases with the passage but no 22 words in a row.
+    passage = [f"w9-{i}" for i in range(50)]
+    edited = [" ".join(f"x{k}-{i}" if i % 22 == k else w for i, w in enumerate(passage)) for k in range(22)]
+    sides = [small_corpus.sentence(7000 + i, 60) for i in range(4)]
+    copies = [f"{sides[i]} {' '.join(passage)} {sides[i + 2]}" for i in range(2)]
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(edited + copies)), "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.first_doc_ids, r.component_id) for r in found] == [(23, [22], 22)]
+    assert [tuple(x) for x in found[0].spans] == [(60, 110)]
+
+
 def test_a_passage_is_reported_wherever_it_stands(spark):
     passage, *others = (small_corpus.sentence(4000 + i, 60) for i in range(4))
     rows = [(1, passage), (2, " ".join((others[0], passage, others[1], passage, others[2])))]
