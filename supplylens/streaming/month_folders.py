@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from ..operators import anti_join, restrict_to_values
+from ..operators import restrict_to_values
+
+#: Parts that a month's records are dealt to, so that a large month is written by many tasks.
+SHARES = 64
 
 
 def month_key():
@@ -22,11 +25,25 @@ def month_key():
     return F.coalesce(F.concat(F.lit("m"), F.col("period")), F.lit("none"))
 
 
+def merge_records(rows: DataFrame, columns: Sequence[str], *aggregations: Column) -> DataFrame:
+    """One row for each distinct record (``month`` and ``columns``, NULL equal to NULL) with its aggregations.
+
+    Wide records seldom repeat, so they are not collected before the shuffle, where they would outgrow memory.
+    The one shuffle also brings the records of a month to few tasks.
+    """
+    dealt = rows.withColumn("share", F.pmod(F.xxhash64(*columns), F.lit(SHARES))).repartition("month", "share")
+    return dealt.groupBy("month", "share", *columns).agg(*aggregations).drop("share")
+
+
+def by_month(rows: DataFrame) -> DataFrame:
+    """Brings the rows of a month to few tasks."""
+    return rows.hint("rebalance", F.col("month"))
+
+
 def write_months(rows: DataFrame, folder: str, *keys: str) -> None:
-    """Replace the folders (``month`` and ``keys``) that ``rows`` hold; rows of one month go to few files."""
+    """Replace the folders (``month`` and ``keys``) that ``rows`` hold; each task writes a file for each of its months."""
     (
-        rows.hint("rebalance", F.col("month"))
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month", *keys)
         .parquet(folder)
@@ -51,10 +68,11 @@ def add_unseen(rows: DataFrame, fields: Sequence[T.StructField], folder: str, ba
     """
     spark, columns = rows.sparkSession, [f.name for f in fields]
     schema = T.StructType([*fields, T.StructField("month", T.StringType()), T.StructField("batch_id", T.LongType())])
-    distinct = rows.select(*columns).distinct().withColumn("month", month_key())
     earlier = read_months(spark, folder, schema).filter(F.col("batch_id") < batch_id)
     earlier = restrict_to_values(earlier, "month", rows.select(month_key().alias("month")), "month")
-    unseen = anti_join(distinct, earlier, ["month", *columns])
+    new = rows.select(*columns, month_key().alias("month"), F.lit(True).alias("new"))
+    both = new.unionByName(earlier.select(*columns, "month", F.lit(False).alias("new")))
+    unseen = merge_records(both, columns, F.min("new").alias("new")).where("new").drop("new")
     write_months(unseen.withColumn("batch_id", F.lit(batch_id).cast("long")), folder, "batch_id")
     return read_months(spark, folder, schema).filter(F.col("batch_id") == batch_id).select(*columns)
 

@@ -88,7 +88,8 @@ def _update_reporting_counts(out_dir: str):
         # recomputed from the replayable source.
         narrow = batch.select("country", "period", "facility").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            new = add_unseen(narrow, PRESENCE_FIELDS, f"{out_dir}/presence", batch_id)
+            # Facilities repeat in many rows, so these are collapsed before they are compared.
+            new = add_unseen(narrow.distinct(), PRESENCE_FIELDS, f"{out_dir}/presence", batch_id)
             none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
             totals = (
                 read_published(batch.sparkSession, f"{out_dir}/counts", COUNTS_SCHEMA, before=batch_id)

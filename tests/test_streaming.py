@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from supplylens import schemas
 from supplylens.plans import demand, reporting
 from supplylens.sources import tables
-from supplylens.streaming import incremental_merge, shipments_stream, stock_streams
+from supplylens.streaming import incremental_merge, month_folders, shipments_stream, stock_streams
 
 
 def _land(df, path):
@@ -181,3 +181,21 @@ def test_streams_read_tables_stored_as_folders(spark, scratch):
         assert _multiset(query(spark, scratch)) == _multiset(batch(spark, folder("odd")))
     counts = catalog.stock_stream_reporting_counts(spark, scratch)
     assert _multiset(counts) == _multiset(catalog.facilities_reporting_long(spark, folder("odd")).select(counts.columns))
+
+
+def test_records_are_merged_in_one_shuffle(spark):
+    rows = spark.createDataFrame([("m1", "a", 0.0, 1), ("m1", "a", -0.0, 2), ("m1", None, None, 3), ("m1", None, None, 4), ("m2", "a", 0.0, 5)], "month string, name string, soh double, copies long")
+    merged = month_folders.merge_records(rows, ["name", "soh"], F.sum("copies").alias("copies"))
+    assert _multiset(merged) == {("m1", "a", 0.0, 3): 1, ("m1", None, None, 7): 1, ("m2", "a", 0.0, 5): 1}
+    plan = merged._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")
+    assert (plan[2] or plan[0]).count("Exchange") == 1
+
+
+def test_new_records_are_stored_after_one_shuffle(spark, scratch, monkeypatch):
+    stock, plans = tables.load(spark, folder("odd"), "stock"), []
+    write = month_folders.write_months
+    monkeypatch.setattr(month_folders, "write_months", lambda rows, *at: (plans.append(rows._jdf.queryExecution().executedPlan().toString()), write(rows, *at)))
+    for batch_id in (0, 1):
+        new = month_folders.add_unseen(stock, schemas.STOCK.fields, scratch, batch_id)
+        assert new.count() == (0 if batch_id else stock.distinct().count())
+    assert all(plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan for plan in plans)
