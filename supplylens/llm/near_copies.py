@@ -30,6 +30,8 @@ _CHUNK = 1 << 16
 _HUBS, _NEAREST = 4, 2
 #: Bytes of a document's bitmap.
 _BITMAP = 256
+#: Columns that hold a document's parities, 64 in each.
+_PARITIES = ["odd0", "odd1", "odd2", "odd3"]
 
 
 def ngrams(text: str | None, width: int) -> np.ndarray:
@@ -65,26 +67,33 @@ def _order(counts: DataFrame) -> np.ndarray:
     return order.ravel()
 
 
+def _parities(grams: np.ndarray) -> np.ndarray:
+    """Whether the number of n-grams in each of 256 cells is odd; two sets differ in at least as many n-grams as parities."""
+    odd = np.bincount((grams >> np.uint64(8)).astype(np.int64) & 255, minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sets(documents: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
-    """Each document's set size, a digest of the set and its bitmap; and how common the n-grams of each cell are."""
+    """Each document's set size, a digest of the set, its bitmap and parities; and how common the n-grams of each cell are."""
     ready_for_texts(documents.sparkSession)
-    target = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("digest", pa.int64()), ("bits", pa.binary()), ("cell", pa.int32())])
+    target = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("digest", pa.int64()), ("bits", pa.binary()), ("cell", pa.int32()), *((c, pa.int64()) for c in _PARITIES)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(_CELLS, np.uint32)
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
                 part = batch.slice(at, SLICE)
-                sizes, digests, bits = [], [], []
-                for text in part["text"].to_pylist():
+                sizes, digests, bits, odd = [], [], [], np.zeros((part.num_rows, len(_PARITIES)), np.int64)
+                for i, text in enumerate(part["text"].to_pylist()):
                     grams = ngrams(text, width)
                     np.add.at(cells, _cell(grams), 1)
+                    odd[i] = _parities(grams)
                     sizes.append(len(grams)), digests.append(int(words.mix(grams).sum().astype(np.int64))), bits.append(_bitmap(grams))
-                columns = [part["doc_id"], sizes, digests, bits, [None] * len(sizes)]
+                columns = [part["doc_id"], sizes, digests, bits, [None] * len(sizes), *odd.T]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, target.types)], schema=target)
         chunks = [zlib.compress(chunk.tobytes(), 1) for chunk in cells.reshape(-1, _CHUNK)]
         nothing = [None] * len(chunks)
-        columns = [nothing, nothing, nothing, chunks, range(len(chunks))]
+        columns = [nothing, nothing, nothing, chunks, range(len(chunks)), *[nothing] * len(_PARITIES)]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, target.types)], schema=target)
 
     rows = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, from_arrow_schema(target)), "ngram-sets")
@@ -92,9 +101,9 @@ def _sets(documents: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
 
 
 def _prefixes(documents: DataFrame, order: np.ndarray, width: int, percent: int) -> DataFrame:
-    """The first n-grams of each document in the common order: gram, doc_id, n, at.
+    """The first n-grams of each document in the common order: gram, doc_id, n, at, reach.
 
-    Documents with the same set as an earlier one in the task are left out; their digests link them.
+    ``reach`` tells how far in that order the document's first n-grams go. Documents with the same set as an earlier one in the task are left out; their digests link them.
     """
     shared = documents.sparkSession.sparkContext.broadcast(order)
 
@@ -103,7 +112,7 @@ def _prefixes(documents: DataFrame, order: np.ndarray, width: int, percent: int)
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
                 part = batch.slice(at, SLICE)
-                out: list[list] = [[], [], [], []]
+                out: list[list] = [[], [], [], [], []]
                 for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
                     grams = ngrams(text, width)
                     digest = int(words.mix(grams).sum())
@@ -113,13 +122,14 @@ def _prefixes(documents: DataFrame, order: np.ndarray, width: int, percent: int)
                     n = len(grams)
                     count = order[_cell(grams)]
                     first = grams[np.lexsort((grams, count))][: n - _least_common(n, percent) + 1]
-                    for column, value in zip(out, (first.view(np.int64), np.full(len(first), doc_id), np.full(len(first), n), np.arange(len(first)))):
+                    reach = int(order[_cell(first[-1:])][0]) << 8 | int(first[-1]) >> 56
+                    for column, value in zip(out, (first.view(np.int64), np.full(len(first), doc_id), np.full(len(first), n), np.arange(len(first)), np.full(len(first), reach))):
                         column.append(value)
                 if out[0]:
-                    gram, doc, n, place = map(np.concatenate, out)
-                    yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(doc.astype(np.int64)), pa.array(n.astype(np.int32)), pa.array(place.astype(np.int32))], ["gram", "doc_id", "n", "at"])
+                    gram, doc, *small = map(np.concatenate, out)
+                    yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(doc.astype(np.int64)), *(pa.array(x.astype(np.int32)) for x in small)], ["gram", "doc_id", "n", "at", "reach"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "gram long, doc_id long, n int, at int")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "gram long, doc_id long, n int, at int, reach int")
 
 
 def _bitmap(grams: np.ndarray) -> bytes:
@@ -180,6 +190,18 @@ def _near(percent: int, before: str) -> str:
         AND (100 + {percent}) * ({before} + 1 + {_AFTER}) >= {percent} * (x.n + y.n)"""
 
 
+def _unlike(percent: int) -> str:
+    """Whether parities or n-grams that only one of x and y can have rule out that they are similar.
+
+    ``open`` counts a document's first n-grams that other components have too. If y's first n-grams reach
+    farther than x's, y has none of x's others.
+    """
+    differ = " + ".join(f"bit_count(x.{c} ^ y.{c})" for c in _PARITIES)
+    most = (f"{a}.n - if({a}.reach < {b}.reach, greatest({a}.n - ({a}.n * {percent}L + 99) div 100 + 1 - {a}.open, 0), 0)" for a, b in ("xy", "yx"))
+    return f"""(100 + {percent}) * ({differ}) > (100 - {percent}) * (x.n + y.n)
+        OR (100 + {percent}) * least({', '.join(most)}) < {percent} * (x.n + y.n)"""
+
+
 def _met(both: DataFrame) -> DataFrame:
     """Pairs (a, na, b, nb) of x and y, the number of n-grams shared, and how many can follow the last."""
     pair = (F.col(c).alias(name) for c, name in (("x.doc_id", "a"), ("x.n", "na"), ("y.doc_id", "b"), ("y.n", "nb")))
@@ -202,7 +224,7 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 75) -> Data
     empty text has no n-grams and no links. A repeated row is its own document with the same id; a
     null doc_id keeps its row and has no component.
 
-    Equal sets are linked by their digests. Among the rest, each shared n-gram proposes one
+    Equal sets are linked by their digests, and one document stands for all of them. Among the rest, each shared n-gram proposes one
     hub to all who have it, and every document is compared with the likeliest of its hubs. That
     connects most of a large group. Then only documents in different components are compared,
     which finds every missing connection without all pairs of a group.
@@ -212,12 +234,15 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 75) -> Data
     first = alike.groupBy("n", "digest").agg(F.min("doc_id").alias("b"))
     same = alike.join(first, ["n", "digest"]).select(F.col("doc_id").alias("a"), "b")
     bitmaps = sets.select("doc_id", "bits")
+    # An id may repeat with other text. It only stays out if another document stands for each of its texts.
+    copies = stored(same.groupBy(F.col("a").alias("doc_id")).agg(F.min(F.col("a") != F.col("b")).alias("all")).where("all").select("doc_id"), "copies")
+    singles = having_ids(documents.select(F.col("doc_id").cast("long"), "text"), copies, "left_anti")
 
     # One shuffle finds the n-grams that several documents have, and a hub for each of them. Without the
     # repartition, Spark would add what the hubs are chosen by to the rows before it shuffles them.
     of_gram = Window.partitionBy("gram")
     hub = F.min_by(F.struct("doc_id", "n", "at"), F.col("doc_id").bitwiseXOR(F.xxhash64("gram"))).over(of_gram)
-    prefixes = _prefixes(documents, order, width, percent).repartition("gram").select("*", F.count("*").over(of_gram).alias("documents"), hub.alias("x"))
+    prefixes = _prefixes(singles, order, width, percent).repartition("gram").select("*", F.count("*").over(of_gram).alias("documents"), hub.alias("x"))
     grams = stored(prefixes.where("documents > 1").drop("documents"), "shared-ngrams")
 
     def first_of(pairs: DataFrame, order: list, most: int) -> DataFrame:
@@ -229,14 +254,15 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 75) -> Data
     likely = likely.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = stored(same.union(_linked(likely, documents, width, percent)), "links")
     found = components(links)
-    placed = grams.drop("x").join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    placed = stored(placed, "shared-ngrams")
-    sizes = placed.groupBy("gram", "component").count()
-    main = sizes.groupBy("gram").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    mixed = placed.join(main, "gram")
+    placed = grams.drop("x").join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).repartition("gram")
+    placed = placed.withColumn("size", F.count("*").over(Window.partitionBy("gram", "component")))
+    main, least, most = F.max_by("component", F.struct("size", "component")), F.min("component"), F.max("component")
+    mixed = placed.select("*", *(f.over(of_gram).alias(c) for f, c in ((main, "main"), (least, "least"), (most, "most")))).where("least < most")
+    mixed = stored(mixed.select("gram", "doc_id", "n", "at", "reach", "component", "main"), "mixed-ngrams")
+    mixed = mixed.withColumn("open", F.count("*").over(Window.partitionBy("doc_id"))).join(sets.select("doc_id", *_PARITIES), "doc_id")
     # Similar documents meet at the first n-gram that they share, so nothing is shared before it. From there on
     # all shared n-grams are counted up to the last that can be such a first one.
-    apart = mixed.where("component <> main").alias("x").join(mixed.alias("y"), (F.col("x.gram") == F.col("y.gram")) & F.expr(f"x.component <> y.component AND {_near(percent, '0')}"))
+    apart = mixed.where("component <> main").alias("x").join(mixed.alias("y"), (F.col("x.gram") == F.col("y.gram")) & F.expr(f"x.component <> y.component AND {_near(percent, '0')} AND NOT ({_unlike(percent)})"))
     apart = _once(_met(apart)).where((100 + percent) * (F.col("shared") + F.col("rest")) >= percent * (F.col("na") + F.col("nb")))
     more = _linked(_possible(apart, bitmaps, percent), documents, width, percent)
     found = components(links.union(more))
