@@ -35,11 +35,6 @@ def merge_records(rows: DataFrame, columns: Sequence[str], *aggregations: Column
     return dealt.groupBy("month", "share", *columns).agg(*aggregations).drop("share")
 
 
-def by_month(rows: DataFrame) -> DataFrame:
-    """Brings the rows of a month to few tasks."""
-    return rows.hint("rebalance", F.col("month"))
-
-
 def write_months(rows: DataFrame, folder: str, *keys: str) -> None:
     """Replace the folders (``month`` and ``keys``) that ``rows`` hold; each task writes a file for each of its months."""
     (

@@ -145,6 +145,19 @@ def test_merge_reads_only_touched_periods(spark, scratch):
     assert periods == {"2023-02"}
 
 
+def test_merge_leaves_other_batches_files_alone(spark, scratch):
+    stock = tables.load(spark, folder("odd"), "stock").filter("period in ('2023-01', '2023-02')")
+    curated = f"{scratch}/curated"
+    stored = lambda: {os.path.join(at, f) for at, _, files in os.walk(curated) for f in files if f.endswith(".parquet")}
+    january = stock.filter("period = '2023-01'")
+    incremental_merge.merge_stock_batch(spark, stock, "first", curated)
+    before = stored()
+    incremental_merge.merge_stock_batch(spark, january, "second", curated)
+    assert before < stored() and all("batch=second" in f for f in stored() - before)
+    got = incremental_merge.read_curated(spark, curated, touched_by="second")
+    assert _multiset(got) == _multiset(january.unionByName(january).groupBy(*schemas.STOCK.fieldNames()).count())
+
+
 def test_corrected_extract_replaces_its_months(spark, scratch):
     """The extracts are made up from a few stock rows, some with an empty or missing month."""
     stock = tables.load(spark, folder("odd"), "stock").filter("period = '2023-01'").limit(40)
@@ -154,7 +167,7 @@ def test_corrected_extract_replaces_its_months(spark, scratch):
     incremental_merge.merge_stock_batch(spark, first, "january", curated)
     counted = lambda df: _multiset(df.groupBy(*schemas.STOCK.fieldNames()).count())
     assert _multiset(incremental_merge.read_curated(spark, curated)) == counted(first)
-    assert sum(f.endswith(".parquet") for _, _, files in os.walk(f"{curated}/table") for f in files) <= 3
+    assert sum(f.endswith(".parquet") for _, _, files in os.walk(f"{curated}/contributions") for f in files) <= 3
     incremental_merge.merge_stock_batch(spark, empty, "january", curated)
     assert _multiset(incremental_merge.read_curated(spark, curated)) == counted(empty)
 
