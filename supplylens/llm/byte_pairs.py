@@ -38,28 +38,30 @@ class WordMemory:
     """Encodes whole texts by words, and remembers the ids of short words.
 
     Texts are cut before single spaces, where no piece can span the cut. A text with runs of
-    white space around a space is one word.
+    white space around a space is one word. Words that recur outlive those seen only long ago.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]) -> None:
         self.encode = encode
+        #: Ids of words with the space before them, by the word alone: of late, and from before that.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
-        cut = []
+        firsts, rests = [], []
         for text in texts:
             text = text or ""
-            if _INSIDE.search(text):
-                cut.append([text])
-            else:
-                first, *rest = text.split(" ")
-                cut.append([first, *(" " + w for w in rest)])
-        known = self.known
-        if len(known) > _REMEMBERED:
-            known.clear()
-        new = [w for w in set().union(*cut) if w not in known]
-        known.update(zip(new, self.encode(new)))
-        out = [b"".join([known[w] for w in words]) for words in cut]
+            first, space, rest = (text, "", "") if _INSIDE.search(text) else text.partition(" ")
+            firsts.append(first), rests.append(rest.split(" ") if space else [])
+        if len(self.known) > _REMEMBERED // 2:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        new = set().union(*rests).difference(known)
+        again = new.intersection(older)
+        known.update((w, older[w]) for w in again)
+        new = list(new - again)
+        known.update(zip(new, self.encode([" " + w for w in new])))
+        out = [first + b"".join(map(known.__getitem__, rest)) for first, rest in zip(self.encode(firsts), rests)]
         for word in new:
             if len(word) > _SHORT:
                 del known[word]

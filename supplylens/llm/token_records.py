@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from supplylens.llm.texts import SLICE, open_folder, ready_for_texts
 
 #: Bytes read from a record file at a time, at least.
 _READ = 4 << 20
+#: Words encoded as one text; each call costs more than a word.
+_JOINED = 500
 
 
 def frame(sequences: list[bytes]) -> list[bytes]:
@@ -62,6 +65,25 @@ def unframe(source) -> Iterator[list[bytes]]:
         raise ValueError("the last record is cut off or its length is damaged")
 
 
+def _in_one_text(words: list[str], encode: Callable[[list[str]], list[np.ndarray]], sizes: np.ndarray) -> list[bytes]:
+    """Encodes words that each start with a space, many in one text, and cuts the ids apart by the bytes they stand for.
+
+    ``sizes`` has the bytes of each id. A word with white space elsewhere at its ends could join its neighbour, so it is encoded alone.
+    """
+    plain = [w[:1] == " " and w[1:2].strip() != "" and w[-1:].strip() != "" for w in words]
+    joined = [w for w, p in zip(words, plain) if p]
+    alone = iter(encode([w for w, p in zip(words, plain) if not p]))
+    if joined:
+        ids = np.concatenate(encode(["".join(joined[at : at + _JOINED]) for at in range(0, len(joined), _JOINED)]))
+        reach, ends = np.cumsum(sizes[ids]), np.cumsum([len(w.encode()) for w in joined])
+        cuts = np.searchsorted(reach, ends)
+        if cuts[-1] != len(ids) - 1 or (reach[cuts] != ends).any():
+            return [x.tobytes() for x in encode(words)]
+        data, cuts = ids.tobytes(), [0, *((cuts + 1) * ids.itemsize).tolist()]
+        parts = iter([data[start:end] for start, end in pairwise(cuts)])
+    return [next(parts) if p else next(alone).tobytes() for p in plain]
+
+
 @cache
 def _encoder(path: str):
     """Encodes texts with the tokenizers library, as little-endian unsigned 32-bit ids.
@@ -74,16 +96,19 @@ def _encoder(path: str):
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
 
-    def encode(texts: list[str]) -> list[bytes]:
-        coded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in coded]
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     described = json.loads(tokenizer.to_str())
     split = described["pre_tokenizer"] or {}
     plain = split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
     if plain and not described["normalizer"] and not described["truncation"] and not described["padding"]:
-        return WordMemory(encode), tokenizer.get_vocab_size()
-    return lambda texts: encode([t or "" for t in texts]), tokenizer.get_vocab_size()
+        # A byte-level token has a character for each byte.
+        vocabulary = tokenizer.get_vocab()
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        return WordMemory(lambda words: _in_one_text(words, encode, sizes)), tokenizer.get_vocab_size()
+    return lambda texts: [x.tobytes() for x in encode([t or "" for t in texts])], tokenizer.get_vocab_size()
 
 
 def write_records(documents: DataFrame, tokenizer: str, end_id: int, folder: str) -> DataFrame:

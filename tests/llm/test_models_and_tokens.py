@@ -150,3 +150,34 @@ def test_code_points_beyond_all_letters_have_no_language(spark):
     flags = spark.createDataFrame([(1, "\U0001F3F4\U000E0067\U000E0062\U000E007F 12"), (2, "\U000F0001"), (3, "das Haus")], "doc_id int, text string")
     found = language.label_languages(flags, language.train(docs)).orderBy("doc_id").collect()
     assert [r.lang_pred for r in found] == ["und", "und", "de"]
+
+
+def test_recurring_words_are_encoded_once(monkeypatch):
+    from collections import Counter
+
+    from supplylens.llm import byte_pairs
+
+    monkeypatch.setattr(byte_pairs, "_REMEMBERED", 8)
+    encoded = Counter()
+    memory = byte_pairs.WordMemory(lambda words: encoded.update(words) or [w.encode() for w in words])
+    for i in range(20):
+        text = f"start often new{i} newer{i}"
+        assert memory([text]) == [text.encode()]
+    assert encoded[" often"] == 1
+
+
+def test_new_words_are_encoded_in_one_text():
+    import numpy as np
+
+    from supplylens.llm import token_records
+
+    asked = []
+
+    def encode(texts):
+        asked.append(texts)
+        return [np.frombuffer(t.encode(), np.uint8).astype("<u4") for t in texts]
+
+    words = [" one", " ", " tw\u00f6", " x\n", " three"]
+    found = token_records._in_one_text(words, encode, np.ones(256, np.int64))
+    assert found == [np.frombuffer(w.encode(), np.uint8).astype("<u4").tobytes() for w in words]
+    assert asked == [[" ", " x\n"], [" one tw\u00f6 three"]]
