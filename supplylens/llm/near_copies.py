@@ -239,9 +239,10 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 75) -> Data
     singles = having_ids(documents.select(F.col("doc_id").cast("long"), "text"), copies, "left_anti")
 
     # One shuffle finds the n-grams that several documents have, and a hub for each of them. Without the
-    # repartition, Spark would add what the hubs are chosen by to the rows before it shuffles them.
+    # repartition, Spark would add what the hubs are chosen by to the rows before it shuffles them. The hub is the
+    # document with the fewest rare n-grams: of a group of near copies the one closest to all others.
     of_gram = Window.partitionBy("gram")
-    hub = F.min_by(F.struct("doc_id", "n", "at"), F.col("doc_id").bitwiseXOR(F.xxhash64("gram"))).over(of_gram)
+    hub = F.max_by(F.struct("doc_id", "n", "at"), F.struct("reach", F.bitwise_not("doc_id"))).over(of_gram)
     prefixes = _prefixes(singles, order, width, percent).repartition("gram").select("*", F.count("*").over(of_gram).alias("documents"), hub.alias("x"))
     grams = stored(prefixes.where("documents > 1").drop("documents"), "shared-ngrams")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 import numpy as np
 import pytest
@@ -33,6 +34,20 @@ def test_near_copies_equal_brute_force(documents, texts, nothing):
     assert near_copies.near_copies(nothing).count() == 0
 
 
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    # Made-up edits: up to three words of one text are changed, so that only some of the copies are similar to each other.
+    base, texts = [f"w{i}" for i in range(146)], []
+    for i in range(400):
+        draw = random.Random(i)
+        edits = {draw.randrange(146): f"x{i}-{k}" for k in range(i % 4)}
+        texts.append(" ".join(edits.get(at, w) for at, w in enumerate(base)))
+    compared, possible = [], near_copies._possible
+    monkeypatch.setattr(near_copies, "_possible", lambda pairs, *rest: compared.append(pairs.count()) or possible(pairs, *rest))
+    found = near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0}
+    assert sum(compared) <= 5 * len(texts)
+
+
 def test_repeated_rows_stay_once(spark):
     one, two = small_corpus.sentence(1, 40), small_corpus.sentence(2, 40)
     docs = spark.createDataFrame([(one, 1), (one, 1), (one, 2), (two, None), (two, None), (one + " end", 3), (two[::-1], 4)], "text string, doc_id long")
