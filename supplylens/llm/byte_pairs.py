@@ -13,6 +13,8 @@ import re
 from collections.abc import Callable, Iterable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from supplylens.llm.texts import map_columns
@@ -38,11 +40,12 @@ class WordMemory:
     """Encodes whole texts by words, and remembers the ids of short words.
 
     Texts are cut before single spaces, where no piece can span the cut. A text with runs of
-    white space around a space is one word. Words that recur outlive those seen only long ago.
+    white space around a space is one word. Words that recur outlive those seen only long ago;
+    about ``most`` are remembered.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]) -> None:
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], most: int | None = None) -> None:
+        self.encode, self.most = encode, most or _REMEMBERED
         #: Ids of words with the space before them, by the word alone: of late, and from before that.
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -52,16 +55,24 @@ class WordMemory:
         for text in texts:
             text = text or ""
             first, space, rest = (text, "", "") if _INSIDE.search(text) else text.partition(" ")
-            firsts.append(first), rests.append(rest.split(" ") if space else [])
-        if len(self.known) > _REMEMBERED // 2:
+            firsts.append(first), rests.append(rest if space else None)
+        split = pc.split_pattern(pa.array(rests, pa.large_string()), " ")
+        coded = split.flatten().dictionary_encode()
+        ids = pa.array(self._ids_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices)), pa.scalar(b"", pa.large_binary()))
+        return [first + rest for first, rest in zip(self.encode(firsts), joined.to_pylist())]
+
+    def _ids_of(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words, each with a space before it."""
+        if len(self.known) > self.most // 2:
             self.known, self.older = {}, self.known
         known, older = self.known, self.older
-        new = set().union(*rests).difference(known)
+        new = set(words).difference(known)
         again = new.intersection(older)
         known.update((w, older[w]) for w in again)
         new = list(new - again)
         known.update(zip(new, self.encode([" " + w for w in new])))
-        out = [first + b"".join(map(known.__getitem__, rest)) for first, rest in zip(self.encode(firsts), rests)]
+        out = [known[w] for w in words]
         for word in new:
             if len(word) > _SHORT:
                 del known[word]

@@ -29,6 +29,8 @@ from supplylens.llm.texts import SLICE, open_folder, ready_for_texts
 _READ = 4 << 20
 #: Words encoded as one text; each call costs more than a word.
 _JOINED = 500
+#: Words remembered by a worker.
+_REMEMBERED = 800_000
 
 
 def frame(sequences: list[bytes]) -> list[bytes]:
@@ -70,7 +72,7 @@ def _in_one_text(words: list[str], encode: Callable[[list[str]], list[np.ndarray
 
     ``sizes`` has the bytes of each id. A word with white space elsewhere at its ends could join its neighbour, so it is encoded alone.
     """
-    plain = [w[:1] == " " and w[1:2].strip() != "" and w[-1:].strip() != "" for w in words]
+    plain = [w[:1] == " " and w.strip() == w[1:] != "" for w in words]
     joined = [w for w, p in zip(words, plain) if p]
     alone = iter(encode([w for w, p in zip(words, plain) if not p]))
     if joined:
@@ -107,7 +109,7 @@ def _encoder(path: str):
         vocabulary = tokenizer.get_vocab()
         sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        return WordMemory(lambda words: _in_one_text(words, encode, sizes)), tokenizer.get_vocab_size()
+        return WordMemory(lambda words: _in_one_text(words, encode, sizes), _REMEMBERED), tokenizer.get_vocab_size()
     return lambda texts: [x.tobytes() for x in encode([t or "" for t in texts])], tokenizer.get_vocab_size()
 
 

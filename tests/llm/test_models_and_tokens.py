@@ -181,3 +181,18 @@ def test_new_words_are_encoded_in_one_text():
     found = token_records._in_one_text(words, encode, np.ones(256, np.int64))
     assert found == [np.frombuffer(w.encode(), np.uint8).astype("<u4").tobytes() for w in words]
     assert asked == [[" ", " x\n"], [" one tw\u00f6 three"]]
+
+
+def test_each_distinct_word_is_looked_up_once():
+    class Counted(dict):
+        lookups = 0
+
+        def __getitem__(self, word):
+            self.lookups += 1
+            return super().__getitem__(word)
+
+    memory = byte_pairs.WordMemory(lambda words: [w.encode() for w in words])
+    memory.known = known = Counted()
+    texts = ["start" + " often tw\u00f6  more" * 50, None, "", " ", "one", "often often ", "a \n b"]
+    assert memory(texts) == [(t or "").encode() for t in texts]
+    assert known.lookups == len(known)
