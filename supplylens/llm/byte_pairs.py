@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import weakref
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -23,9 +24,9 @@ from supplylens.llm.texts import map_columns
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NONE = np.int64(1 << 40)
 #: Shorter pieces are merged side by side, as many at a time as fill this many leaves.
-_SHORT, _LEAVES = 64, 1 << 20
-#: Words remembered by a worker before it starts afresh.
-_REMEMBERED = 800_000
+_SHORT, _LEAVES = 64, 1 << 17
+#: Words remembered by a worker that encodes by ranks. They take about 160 bytes each.
+_REMEMBERED = 400_000
 #: A space that has white space on both sides, or is the last of several: no safe place to cut.
 _INSIDE = re.compile(r"\s (?:\s|\Z)")
 
@@ -80,7 +81,11 @@ class WordMemory:
 
 
 class BytePairs:
-    """Encodes pieces by ranks, where a token's rank is its id."""
+    """Encodes pieces by ranks, where a token's rank is its id.
+
+    Workers get it as a broadcast: it keeps its words from task to task, and its memory is free again once
+    a worker goes on with work that doesn't use it.
+    """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         import regex
@@ -100,7 +105,16 @@ class BytePairs:
         self.keys = np.array(sorted(pairs) + [1 << 60], np.int64)
         self.values = np.array([pairs[int(k)] for k in self.keys[:-1]] + [int(_NONE)], np.int64)
         self.pieces = regex.compile(PATTERN).findall
-        self.encode = WordMemory(self._encode_words)
+        # Not a cycle of references, which would outlive the last use.
+        own = weakref.proxy(self)
+        self.memory = WordMemory(lambda words: own._encode_words(words))
+
+    def __reduce__(self) -> tuple:
+        return BytePairs, (self.ranks,)
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Each whole text's ids as little-endian unsigned 32-bit integers."""
+        return self.memory(texts)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Ranks of pairs of ids; an id below 0 forms none."""
@@ -215,10 +229,10 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame
 
 def decode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Turns ids (binary) back into text: doc_id, text. Null ids give null; broken UTF-8 is replaced."""
-    shared = documents.sparkSession.sparkContext.broadcast(ranks)
+    shared = documents.sparkSession.sparkContext.broadcast(BytePairs(ranks))
 
     def run(doc_ids: list, ids: list) -> list:
-        coder = _coder(shared.value)
+        coder = shared.value
         return [doc_ids, [None if x is None else coder.decode(x).decode("utf-8", "replace") for x in ids]]
 
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -235,22 +249,12 @@ def digest_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame
 
 
 def _encoded(documents: DataFrame, ranks: dict[bytes, int], schema: str, keep) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(ranks)
+    shared = documents.sparkSession.sparkContext.broadcast(BytePairs(ranks))
 
     def run(ids: list, texts: list) -> list:
-        coder = _coder(shared.value)
+        coder = shared.value
         rows = [keep(coder, x) for x in coder.encode(texts)]
         return [ids, *map(list, zip(*rows))]
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return map_columns(documents.select("doc_id", "text"), run, f"doc_id {kind}, {schema}")
-
-
-_latest: list[BytePairs] = []
-
-
-def _coder(ranks: dict[bytes, int]) -> BytePairs:
-    """The worker's encoder for these ranks, kept so that its words outlive a batch."""
-    if not _latest or _latest[0].ranks is not ranks:
-        _latest[:] = [BytePairs(ranks)]
-    return _latest[0]

@@ -39,7 +39,7 @@ SHINGLE = 5
 #: Least hashes of a paragraph whose pairs are its bands: two more than a band has, for the two shingles that may differ.
 SKETCH = 4
 #: Characters whose words are hashed at a time.
-LETTERS = 1 << 20
+LETTERS = 1 << 18
 
 
 def paragraphs(hashes: np.ndarray, sizes: list[int] | None = None) -> np.ndarray:

@@ -196,3 +196,17 @@ def test_each_distinct_word_is_looked_up_once():
     texts = ["start" + " often tw\u00f6  more" * 50, None, "", " ", "one", "often often ", "a \n b"]
     assert memory(texts) == [(t or "").encode() for t in texts]
     assert known.lookups == len(known)
+
+
+def test_workers_free_the_encoder_with_its_last_use(spark):
+    import gc
+
+    def encoders(batches):
+        for batch in batches:
+            found = sum(type(x).__name__ == "BytePairs" for x in gc.get_objects())
+            yield batch.from_pydict({"found": [found]})
+
+    ranks = {bytes([b]): b for b in range(256)}
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(40)], "doc_id long, text string").repartition(4)
+    assert byte_pairs.encode_documents(docs, ranks).where("length(ids) = 4 * length(concat('text ', doc_id))").count() == 40
+    assert {r.found for r in docs.mapInArrow(encoders, "found long").collect()} == {0}
